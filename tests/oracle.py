@@ -1,0 +1,51 @@
+"""Compare a Spark result with the same query stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ("account_extracts", "ledger_entries", "fx_rates", "seed_lines", "orders", "customer", "lineitem",
+          "nation", "region", "events")
+
+
+def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def as_counter(rows, cols, keep):
+    idx = [cols.index(c) for c in keep]
+    return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
+
+
+def assert_same(spark_df, sql: str, folder: str, columns=None):
+    cols = columns or spark_df.columns
+    got = as_counter([tuple(r) for r in spark_df.collect()], spark_df.columns, cols)
+    dcols, drows = duck_rows(sql, folder)
+    want = as_counter(drows, dcols, cols)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
+        f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}")
