@@ -41,15 +41,20 @@ def split_valid_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> tupl
     return valid, quarantined
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int, max_keys: int = 10_000) -> DataFrame | None:
-    """Keys holding more than ``rows_per_task`` rows, with the salt count each needs.
+def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None, max_keys: int = 10_000,
+             min_hot_rows: int = 1_000) -> DataFrame | None:
+    """Keys holding more rows than one task should take, with the salt count each needs.
 
-    The count is map-side combined, so even a key with a third of all rows
-    costs one partial row per input partition.  The result has at most
-    ``total_rows / rows_per_task`` rows; it is returned only when it also stays
-    under ``max_keys`` (checked), so it is safe to broadcast.
+    The per-key count is map-side combined, so even a key with a third of all
+    rows costs one partial row per input partition.  Without ``rows_per_task``
+    a task's share is the total over twice the default parallelism.  At most
+    ``total / rows_per_task`` keys qualify; the result is returned only when it
+    also stays under ``max_keys`` (checked), so it is safe to broadcast.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    if rows_per_task is None:
+        total = counts.agg(F.sum("__rows")).first()[0] or 0
+        rows_per_task = max(min_hot_rows, total // (2 * df.sparkSession.sparkContext.defaultParallelism))
     hot = counts.where(F.col("__rows") > rows_per_task).select(
         key, F.ceil(F.col("__rows") / F.lit(rows_per_task)).cast("int").alias("__salts"))
     n = hot.count()
@@ -60,7 +65,7 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int, max_keys: int = 10_000
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                    condition: Column | None = None, salt_by: Sequence[str] | None = None,
-                   rows_per_task: int = 2_000_000, max_hot_keys: int = 10_000) -> DataFrame:
+                   rows_per_task: int | None = None, max_hot_keys: int = 10_000) -> DataFrame:
     """Equi-join on ``key`` (plus an optional residual ``condition``) that splits hot keys.
 
     Rows of a hot left key are spread over several salts by a deterministic

@@ -23,10 +23,6 @@ def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime):
@@ -34,18 +30,41 @@ def _norm(v):
     return v
 
 
-def as_counter(rows, cols, keep):
-    idx = [cols.index(c) for c in keep]
-    return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
+def _split(row):
+    """Exact part (everything but floats) and float part of a row."""
+    exact = tuple("<f>" if isinstance(v, float) else _norm(v) for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b):
+    return all((x is None and y is None) or (x is not None and y is not None and
+               (math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(x) and math.isnan(y))))
+               for x, y in zip(a, b))
 
 
 def assert_same(spark_df, sql: str, folder: str, columns=None):
+    """Both sides hold the same multiset of rows; floats compare with a relative tolerance."""
     cols = columns or spark_df.columns
-    got = as_counter([tuple(r) for r in spark_df.collect()], spark_df.columns, cols)
+    got_rows = [tuple(r) for r in spark_df.select(*cols).collect()]
     dcols, drows = duck_rows(sql, folder)
-    want = as_counter(drows, dcols, cols)
-    missing = want - got
-    extra = got - want
+    idx = [dcols.index(c) for c in cols]
+    want_rows = [tuple(r[i] for i in idx) for r in drows]
+    groups = {}
+    for r in want_rows:
+        e, f = _split(r)
+        groups.setdefault(e, []).append(f)
+    extra = []
+    for r in got_rows:
+        e, f = _split(r)
+        cands = groups.get(e, [])
+        for i, c in enumerate(cands):
+            if _close(f, c):
+                cands.pop(i)
+                break
+        else:
+            extra.append(r)
+    missing = [(e, f) for e, fs in groups.items() for f in fs]
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}")
+        f"{len(missing)} rows missing, {len(extra)} unexpected; "
+        f"missing e.g. {missing[:3]}, unexpected e.g. {extra[:3]}")
