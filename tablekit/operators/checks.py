@@ -162,7 +162,7 @@ def catalog_report(ws: Workspace) -> DataFrame:
         if t.isTemporary or t.name.endswith(("__stage", "__backup")):
             continue
         kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
-        for i, c in enumerate(spark.catalog.listColumns(t.name, ws.database)):
+        for i, c in enumerate(spark.catalog.listColumns(f"{ws.database}.{t.name}")):
             rows.append(("spark_catalog", ws.database, t.name, kind, t.description, owner,
                          c.name, i, c.dataType, c.description))
     schema = ("table_database string, table_schema string, table_name string, table_type string, "

@@ -71,17 +71,23 @@ def append_new(ws: Workspace, name: str, batch: DataFrame, order_col: str,
     return ws.table(name)
 
 
-def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layout | None = None) -> DataFrame:
+def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layout | None = None,
+                       frozen: bool = False) -> DataFrame:
     """Replace the partitions present in the batch and keep the rest.
 
     An unpartitioned table is replaced whole.  Uses dynamic partition
-    overwrite, so untouched partitions keep their files.
+    overwrite, so untouched partitions keep their files.  The batch is staged
+    first unless the caller says it is already ``frozen`` (built from staged
+    rows and the target itself).
     """
     layout = layout or NO_LAYOUT
     if not ws.exists(name):
         return publish_table(ws, name, batch, layout)
     if not ws.partition_columns(name):
         return publish_table(ws, name, batch, layout)
+    if frozen:
+        insert_into(ws, name, _cast_partitions(batch, layout), overwrite=True, dynamic=True)
+        return ws.table(name)
     staged = stage(ws, name + "__batch", _cast_partitions(batch, layout))
     try:
         insert_into(ws, name, staged, overwrite=True, dynamic=True)
@@ -90,17 +96,26 @@ def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layou
     return ws.table(name)
 
 
-def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str) -> DataFrame:
-    """Stage a merge batch, counting NULL keys during the write; refuse them."""
+def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str,
+                 parts: Sequence[str] = ()) -> tuple[DataFrame, list[dict]]:
+    """Stage a merge batch; refuse NULL keys.
+
+    The NULL-key count and the batch's partition values are observed while
+    the batch is written, so neither costs another pass.
+    """
     obs = Observation(f"batch_{unique_suffix()}")
     tmp = name + "__batch"
     ws.drop(tmp)
     create_table(ws, tmp, batch.schema)
-    insert_into(ws, tmp, batch, observe=obs, checks={"null_keys": F.count_if(F.col(key).isNull())})
-    if obs.get["null_keys"]:
+    checks = {"null_keys": F.count_if(F.col(key).isNull())}
+    if parts:
+        checks["parts"] = F.collect_set(F.struct(*parts))
+    insert_into(ws, tmp, batch, observe=obs, checks=checks)
+    got = obs.get
+    if got["null_keys"]:
         ws.drop(tmp)
-        raise NullKeyRejected(f"{obs.get['null_keys']} rows with a NULL {key} in the batch for {name}")
-    return ws.table(tmp)
+        raise NullKeyRejected(f"{got['null_keys']} rows with a NULL {key} in the batch for {name}")
+    return ws.table(tmp), [r.asDict() for r in got.get("parts", [])]
 
 
 def _choose(target: DataFrame, batch: DataFrame, key: str, newer_than: str | None) -> DataFrame:
@@ -141,25 +156,24 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
         return publish_table(ws, name, batch, layout, stop_after=stop_after)
     target = ws.table(name)
     parts = ws.partition_columns(name)
-    staged = _stage_batch(ws, name, _cast_partitions(batch, layout) if parts else batch, key)
+    staged, batch_parts = _stage_batch(ws, name, _cast_partitions(batch, layout) if parts else batch, key, parts)
     try:
         if not parts:
             merged = _choose(target, staged, key, newer_than)
             return publish_table(ws, name, merged, layout, stop_after=stop_after)
         old = target.select(key, *parts).join(staged.select(key), key, "left_semi")
-        affected = _distinct_partitions(old.select(*parts).unionByName(staged.select(*parts)), parts)
+        affected = _distinct_partitions(old.select(*parts), parts)
+        affected += [p for p in batch_parts if p not in affected]
         if not affected:
             return target
-        scope = target.where(partition_match(affected, parts))
-        merged = _choose(scope, staged, key, newer_than)
-        rewrite = stage(ws, name + "__rewrite", merged)
-        try:
-            insert_into(ws, name, rewrite, overwrite=True, dynamic=True)
-            kept = _distinct_partitions(rewrite, parts)
-            emptied = [p for p in affected if p not in kept]
-            drop_partitions(ws, name, emptied)
-        finally:
-            ws.drop(name + "__rewrite")
+        merged = _choose(target.where(partition_match(affected, parts)), staged, key, newer_than)
+        # A dynamic overwrite may read the partitions it replaces: tasks read
+        # the old files before the job commits and swaps partition folders.
+        obs = Observation(f"kept_{unique_suffix()}")
+        insert_into(ws, name, merged, overwrite=True, dynamic=True, observe=obs,
+                    checks={"parts": F.collect_set(F.struct(*parts))})
+        kept = [r.asDict() for r in obs.get["parts"]]
+        drop_partitions(ws, name, [p for p in affected if p not in kept])
         return ws.table(name)
     finally:
         ws.drop(name + "__batch")

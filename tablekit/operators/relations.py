@@ -115,7 +115,7 @@ class Workspace:
 
     def kind(self, name: str) -> str | None:
         """``TABLE``, ``VIEW`` or None when nothing of that name exists."""
-        if not self.spark.catalog.tableExists(name, self.database):
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
             return None
         t = self.spark.catalog.getTable(f"{self.database}.{name}")
         return "VIEW" if t.tableType in ("VIEW", "TEMPORARY") else "TABLE"
@@ -127,7 +127,7 @@ class Workspace:
         return self.spark.table(self.qualify(name))
 
     def columns(self, name: str):
-        return self.spark.catalog.listColumns(name, self.database)
+        return self.spark.catalog.listColumns(f"{self.database}.{name}")
 
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.columns(name) if c.isPartition]
@@ -284,6 +284,8 @@ def insert_into(ws: Workspace, name: str, df: DataFrame, overwrite: bool = False
         rows = _layout_rows(rows, layout)
     if observe is not None and checks:
         rows = rows.observe(observe, *[c.alias(k) for k, c in checks.items()])
+    elif observe is not None:
+        raise ValueError("an observation needs checks to observe")
     mode = "dynamic" if dynamic else "static"
     with scoped_settings(ws.spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
         rows.write.insertInto(ws.qualify(name), overwrite=overwrite)

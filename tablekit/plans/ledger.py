@@ -49,6 +49,17 @@ def day_batch(rows: DataFrame, day: str) -> DataFrame:
     return rows.where(F.col("load_date") == F.lit(day))
 
 
+def landing_table(ws: Workspace, rows: DataFrame, name: str = "ledger_landing") -> DataFrame:
+    """The landed rows as a table partitioned by ``load_date``, exactly as received.
+
+    Incremental runs read one landing day each; with this layout that read
+    touches one partition instead of scanning every landed file.
+    """
+    if not ws.exists(name):
+        publish_table(ws, name, rows, BY_LOAD_DATE)
+    return ws.table(name)
+
+
 # ---------------------------------------------------------------------------
 # landing
 # ---------------------------------------------------------------------------
@@ -115,7 +126,7 @@ def ledger_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     The last day is offered twice to show a replay adds nothing.
     """
     ws = job_workspace(spark, "ledger_app")
-    rows = ledger(spark, folder)
+    rows = landing_table(ws, ledger(spark, folder))
     days = landing_days(rows)
     for day in days + days[-1:]:
         append_new(ws, "ledger", day_batch(rows, day), "loaded_at")
@@ -137,7 +148,7 @@ def overwrite_event_days(ws: Workspace, name: str, batch: DataFrame) -> DataFram
         days = frozen.select("entry_date").distinct()
         stored = ws.table(name).join(days, "entry_date", "left_semi")
         rebuilt = current_entries(stored.unionByName(frozen))
-        return replace_partitions(ws, name, rebuilt, BY_ENTRY_DATE)
+        return replace_partitions(ws, name, rebuilt, BY_ENTRY_DATE, frozen=True)
     finally:
         ws.drop(name + "__landed")
 
@@ -145,7 +156,7 @@ def overwrite_event_days(ws: Workspace, name: str, batch: DataFrame) -> DataFram
 def ledger_insert_overwrite_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger partitioned by event day, kept current by overwriting only touched days."""
     ws = job_workspace(spark, "ledger_iod")
-    rows = ledger(spark, folder)
+    rows = landing_table(ws, ledger(spark, folder))
     for day in landing_days(rows):
         overwrite_event_days(ws, "ledger_by_day", day_batch(rows, day))
     return ws.table("ledger_by_day").select(*LEDGER_COLUMNS, "entry_date")
@@ -165,7 +176,7 @@ def ledger_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     left empty are dropped.
     """
     ws = job_workspace(spark, "ledger_mrg")
-    rows = ledger(spark, folder)
+    rows = landing_table(ws, ledger(spark, folder))
     for day in landing_days(rows):
         merge_day(ws, "ledger_latest", rows, day, BY_LOAD_DATE)
     return ws.table("ledger_latest").select(*LEDGER_COLUMNS)
@@ -179,7 +190,7 @@ def ledger_full_refresh(ws: Workspace, name: str, rows: DataFrame, layout: Layou
 def incremental_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run a few incremental merges, then rebuild the table from the whole source on request."""
     ws = job_workspace(spark, "ledger_fr")
-    rows = ledger(spark, folder)
+    rows = landing_table(ws, ledger(spark, folder))
     for day in landing_days(rows)[:3]:
         merge_day(ws, "ledger_latest", rows, day, BY_LOAD_DATE)
     return ledger_full_refresh(ws, "ledger_latest", rows, BY_LOAD_DATE).select(*LEDGER_COLUMNS)
@@ -227,7 +238,7 @@ CATCHUP_BUILT_UNTIL = "2026-03-10"
 def incremental_catchup_batches(spark: SparkSession, folder: str, built_until: str = CATCHUP_BUILT_UNTIL) -> DataFrame:
     """A target built up to one landing day catches up one merge per missing day."""
     ws = job_workspace(spark, "ledger_cu")
-    rows = ledger(spark, folder)
+    rows = landing_table(ws, ledger(spark, folder))
     publish_table(ws, "ledger_latest", current_entries(rows.where(F.col("load_date") <= F.lit(built_until))))
     record_loaded_day(ws, "ledger_latest", built_until)
     catch_up(ws, "ledger_latest", rows)
@@ -237,7 +248,7 @@ def incremental_catchup_batches(spark: SparkSession, folder: str, built_until: s
 def incremental_restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Stop one merge run after it moved the target aside, then run the remaining days again."""
     ws = job_workspace(spark, "ledger_rs")
-    rows = ledger(spark, folder)
+    rows = landing_table(ws, ledger(spark, folder))
     days = landing_days(rows)
     stop = len(days) // 2
     for day in days[:stop]:
