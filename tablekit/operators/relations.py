@@ -92,15 +92,16 @@ NO_LAYOUT = Layout()
 class Workspace:
     """A database with its own location below the shared scratch root."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self.location = location
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> "Workspace":
         loc = f" LOCATION {_sql_str(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{loc}")
-        return cls(spark, database)
+        return cls(spark, database, location)
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "tk", root: str | None = None) -> "Workspace":
@@ -109,6 +110,12 @@ class Workspace:
         base = root or shared_root(spark)
         return cls.open(spark, name, f"{base}/tablekit/{name}")
 
+    def path(self, *parts: str) -> str:
+        """A folder below the workspace location, for stream sinks, checkpoints and landing files."""
+        if not self.location:
+            raise ValueError(f"workspace {self.database} was opened without a location")
+        return "/".join([self.location.rstrip("/"), *parts])
+
     # names and kinds -------------------------------------------------
     def qualify(self, name: str) -> str:
         return f"{_q(self.database)}.{_q(name)}"
@@ -140,7 +147,7 @@ class Workspace:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualify(name)}").collect()
         return {r[0]: r[1] for r in rows}
 
-    def location(self, name: str) -> str:
+    def table_location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualify(name)}").collect()
         for r in rows:
             if r[0] == "Location":

@@ -68,7 +68,8 @@ def applied_runs(ws: Workspace, name: str) -> set:
     return {r[0] for r in ws.table(log).select("run_ts").distinct().collect()}
 
 
-def _record_run(ws: Workspace, name: str, run_ts: dt.datetime) -> None:
+def record_run(ws: Workspace, name: str, run_ts: dt.datetime) -> None:
+    """Log that the run for ``run_ts`` has been applied to history ``name``."""
     log = _run_log(ws, name)
     row = ws.spark.createDataFrame([(run_ts,)], "run_ts timestamp_ntz")
     if not ws.exists(log):
@@ -93,7 +94,7 @@ def replay_history(ws: Workspace, name: str, rows: DataFrame, strategy: Strategy
             continue
         snapshot_run(ws, name, account_dump(rows, t), KEY, strategy, t, layout=layout,
                      partition_exprs=partition_exprs, stop_after="backed_up" if t == stop_at else None)
-        _record_run(ws, name, t)
+        record_run(ws, name, t)
     return ws.table(name)
 
 

@@ -52,3 +52,13 @@ FROM (SELECT regexp_extract_all(line || ',', '("([^"]|"")*"|[^,]*),') AS raw FRO
      LATERAL (SELECT list_transform(raw, lambda x: nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-3], '""', '"')
                                                           ELSE x[1:-2] END, '')) AS p)
 """
+
+SEED_FULL_REFRESH_SQL = """
+WITH f AS (SELECT line_no, line FROM seed_lines WHERE file_name = 'tier_limits.csv'),
+d AS (SELECT line FROM f WHERE line_no > (SELECT min(line_no) FROM f))
+SELECT p[1] AS tier, CAST(p[2] AS BIGINT) AS daily_limit, CAST(p[3] AS DOUBLE) AS monthly_fee,
+       CAST(p[4] AS BOOLEAN) AS is_public, CAST(p[5] AS TIMESTAMP) AS effective_from
+FROM (SELECT regexp_extract_all(line || ',', '("([^"]|"")*"|[^,]*),') AS raw FROM d) t,
+     LATERAL (SELECT list_transform(raw, lambda x: nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-3], '""', '"')
+                                                               ELSE x[1:-2] END, '')) AS p)
+"""
