@@ -21,6 +21,7 @@ from tablekit.session import scoped_settings, shared_root, unique_suffix
 STAGE_SUFFIX = "__stage"
 BACKUP_SUFFIX = "__backup"
 DEFAULT_BUCKETS = 64
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 STAGING_LIFECYCLE_DAYS = 1
 
 
@@ -54,6 +55,8 @@ class Layout:
     ``partitioned_by`` columns go last; their type defaults to ``string``.
     Hash clustering (``clustered_by``) wins over range clustering; the bucket
     count applies only to hash clustering, and ``sorted_by`` alone is ignored.
+    ``files`` fixes the number of range-clustered files; by default it follows
+    the planner's size estimate at about ``TARGET_FILE_BYTES`` per file.
     """
 
     partitioned_by: tuple[PartitionColumn, ...] = ()
@@ -61,6 +64,7 @@ class Layout:
     sorted_by: tuple[str, ...] = ()
     buckets: int | None = None
     range_clustered_by: tuple[str, ...] = ()
+    files: int | None = None
     comment: str | None = None
     column_comments: Mapping[str, str] = dataclasses.field(default_factory=dict)
     properties: Mapping[str, str] = dataclasses.field(default_factory=dict)
@@ -249,7 +253,7 @@ def _layout_rows(df: DataFrame, layout: Layout) -> DataFrame:
             out = out.sortWithinPartitions(*layout.sorted_by)
         return out
     if layout.range_clustered_by:
-        out = df.repartitionByRange(*layout.range_clustered_by)
+        out = df.repartitionByRange(layout.files or _files_for(df), *layout.range_clustered_by)
         order = list(layout.sorted_by) or list(layout.range_clustered_by)
         return out.sortWithinPartitions(*order)
     if layout.partitioned_by:
@@ -257,6 +261,15 @@ def _layout_rows(df: DataFrame, layout: Layout) -> DataFrame:
     return df
 
 
+def _files_for(df: DataFrame) -> int:
+    """Output files for ``df`` from the optimizer's size estimate (at least one)."""
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(100_000, -(-size // TARGET_FILE_BYTES)))
+
+
 def _target_columns(ws: Workspace, name: str) -> list[str]:
     kind = ws.kind(name)
     if kind is None:
@@ -451,11 +464,15 @@ def staging_table(ws: Workspace, name: str, df: DataFrame, layout: Layout | None
         ws.drop(name)
 
 
-def stage(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` to a scratch table (replacing a leftover) and read it back."""
+def stage(ws: Workspace, name: str, df: DataFrame, observe: Observation | None = None,
+          checks: Mapping[str, Column] | None = None) -> DataFrame:
+    """Write ``df`` to a scratch table (replacing a leftover) and read it back.
+
+    ``checks`` aggregates are observed during the write (no extra pass).
+    """
     ws.drop(name)
     create_table(ws, name, df.schema, Layout(lifecycle=STAGING_LIFECYCLE_DAYS))
-    insert_into(ws, name, df)
+    insert_into(ws, name, df, observe=observe, checks=checks)
     return ws.table(name)
 
 

@@ -22,7 +22,7 @@ import dataclasses
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ from tablekit.operators.relations import (
     stage,
 )
 from tablekit.operators.rows import split_valid_keys
+from tablekit.session import unique_suffix
 
 SCD_UPDATED_AT = "scd_updated_at"
 SCD_VALID_FROM = "scd_valid_from"
@@ -329,10 +330,13 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
 
     valid, quarantined = split_valid_keys(src, key)
     tagged = valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
-    frozen = stage(ws, name + "__source", tagged)
+    obs = Observation(f"source_{unique_suffix()}")
+    frozen = stage(ws, name + "__source", tagged, observe=obs,
+                   checks={"quarantined": F.count_if(F.col("reason").isNotNull())})
     try:
-        q = frozen.where(F.col("reason").isNotNull()).withColumn("run_ts", _run_lit(run_ts))
-        append_evolving(ws, name + "__quarantine", q)
+        if obs.get["quarantined"]:
+            q = frozen.where(F.col("reason").isNotNull()).withColumn("run_ts", _run_lit(run_ts))
+            append_evolving(ws, name + "__quarantine", q)
         valid = frozen.where(F.col("reason").isNull()).drop("reason")
         held = frozen.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(key).distinct()
 
