@@ -96,26 +96,37 @@ def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layou
     return ws.table(name)
 
 
-def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str,
-                 parts: Sequence[str] = ()) -> tuple[DataFrame, list[dict]]:
+def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str, parts: Sequence[str] = (),
+                 target: DataFrame | None = None) -> tuple[DataFrame, list[dict], list[dict]]:
     """Stage a merge batch; refuse NULL keys.
 
-    The NULL-key count and the batch's partition values are observed while
-    the batch is written, so neither costs another pass.
+    The NULL-key count, the batch's partition values and, when ``target`` is
+    given, the current partitions of the batch's keys in the target (a join
+    on the key with just the key and partition columns) are observed while
+    the batch is written, so none of them costs another pass.
     """
     obs = Observation(f"batch_{unique_suffix()}")
     tmp = name + "__batch"
     ws.drop(tmp)
-    create_table(ws, tmp, batch.schema)
+    rows = batch
     checks = {"null_keys": F.count_if(F.col(key).isNull())}
     if parts:
         checks["parts"] = F.collect_set(F.struct(*parts))
-    insert_into(ws, tmp, batch, observe=obs, checks=checks)
+    extra = []
+    if parts and target is not None:
+        old = target.select(key, F.lit(True).alias("__matched"), *[F.col(p).alias("__old_" + p) for p in parts])
+        rows = batch.join(old, key, "left")
+        checks["old_parts"] = F.collect_set(F.when(F.col("__matched"),
+                                                   F.struct(*[F.col("__old_" + p).alias(p) for p in parts])))
+        extra = ["__matched"] + ["__old_" + p for p in parts]
+    create_table(ws, tmp, rows.schema)
+    insert_into(ws, tmp, rows, observe=obs, checks=checks)
     got = obs.get
     if got["null_keys"]:
         ws.drop(tmp)
         raise NullKeyRejected(f"{got['null_keys']} rows with a NULL {key} in the batch for {name}")
-    return ws.table(tmp), [r.asDict() for r in got.get("parts", [])]
+    staged = ws.table(tmp).drop(*extra)
+    return staged, [r.asDict() for r in got.get("parts", [])], [r.asDict() for r in got.get("old_parts", [])]
 
 
 def _choose(target: DataFrame, batch: DataFrame, key: str, newer_than: str | None) -> DataFrame:
@@ -156,14 +167,13 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
         return publish_table(ws, name, batch, layout, stop_after=stop_after)
     target = ws.table(name)
     parts = ws.partition_columns(name)
-    staged, batch_parts = _stage_batch(ws, name, _cast_partitions(batch, layout) if parts else batch, key, parts)
+    rows = _cast_partitions(batch, layout) if parts else batch
+    staged, batch_parts, old_parts = _stage_batch(ws, name, rows, key, parts, target if parts else None)
     try:
         if not parts:
             merged = _choose(target, staged, key, newer_than)
             return publish_table(ws, name, merged, layout, stop_after=stop_after)
-        old = target.select(key, *parts).join(staged.select(key), key, "left_semi")
-        affected = _distinct_partitions(old.select(*parts), parts)
-        affected += [p for p in batch_parts if p not in affected]
+        affected = list(old_parts) + [p for p in batch_parts if p not in old_parts]
         if not affected:
             return target
         merged = _choose(target.where(partition_match(affected, parts)), staged, key, newer_than)

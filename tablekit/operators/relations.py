@@ -21,7 +21,6 @@ from tablekit.session import scoped_settings, shared_root, unique_suffix
 STAGE_SUFFIX = "__stage"
 BACKUP_SUFFIX = "__backup"
 DEFAULT_BUCKETS = 64
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 STAGING_LIFECYCLE_DAYS = 1
 
 
@@ -55,8 +54,8 @@ class Layout:
     ``partitioned_by`` columns go last; their type defaults to ``string``.
     Hash clustering (``clustered_by``) wins over range clustering; the bucket
     count applies only to hash clustering, and ``sorted_by`` alone is ignored.
-    ``files`` fixes the number of range-clustered files; by default it follows
-    the planner's size estimate at about ``TARGET_FILE_BYTES`` per file.
+    ``files`` fixes the number of range-clustered files; by default adaptive
+    execution sizes them from the shuffle settings.
     """
 
     partitioned_by: tuple[PartitionColumn, ...] = ()
@@ -244,7 +243,8 @@ def _layout_rows(df: DataFrame, layout: Layout) -> DataFrame:
 
     Hash clustering: one task per bucket, so each bucket is one file.  Range
     clustering: range partitions sorted inside, so files cover disjoint ranges.
-    Partitioning: group rows of a partition into few tasks.
+    Partitioning: rebalanced by partition value, hot values split by adaptive
+    execution.
     """
     if layout.clustered_by:
         n = layout.buckets or DEFAULT_BUCKETS
@@ -253,23 +253,20 @@ def _layout_rows(df: DataFrame, layout: Layout) -> DataFrame:
             out = out.sortWithinPartitions(*layout.sorted_by)
         return out
     if layout.range_clustered_by:
-        out = df.repartitionByRange(layout.files or _files_for(df), *layout.range_clustered_by)
+        if layout.files:
+            out = df.repartitionByRange(layout.files, *layout.range_clustered_by)
+        else:
+            out = df.repartitionByRange(*layout.range_clustered_by)
         order = list(layout.sorted_by) or list(layout.range_clustered_by)
         return out.sortWithinPartitions(*order)
     if layout.partitioned_by:
-        return df.repartition(*layout.partition_names)
+        # Rebalance by the partition columns: adaptive execution splits a hot
+        # partition value over several tasks and merges small ones, so each
+        # task writes about one file of the advisory size.
+        return df.hint("rebalance", *layout.partition_names)
     return df
 
 
-def _files_for(df: DataFrame) -> int:
-    """Output files for ``df`` from the optimizer's size estimate (at least one)."""
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(100_000, -(-size // TARGET_FILE_BYTES)))
-
-
 def _target_columns(ws: Workspace, name: str) -> list[str]:
     kind = ws.kind(name)
     if kind is None:

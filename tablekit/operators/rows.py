@@ -20,6 +20,9 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: str | Sequ
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+NULL_KEY_SPREAD = 1024
+
+
 def split_valid_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split rows into valid ones and quarantined ones, per the key rules.
 
@@ -27,12 +30,19 @@ def split_valid_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> tupl
     ``null_key``; every distinct row of a key carrying two or more distinct
     rows (within the same ``scope`` values, such as one dump) is quarantined
     with reason ``conflicting_key``.  Valid rows hold one row per key and
-    scope.  The distinct and the per-key count share one shuffle, because hash
-    partitioning on the key also clusters whole rows.
+    scope.
+
+    The distinct is an aggregate with map-side combining, so a key repeated
+    a million times costs one row per input partition before the shuffle.
+    Rows with a NULL key are spread by a hash of the row for the per-key
+    count, so they never meet in one task.
     """
     group = [*scope, key]
-    distinct = df.repartition(*group).dropDuplicates()
-    counted = distinct.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    distinct = df.dropDuplicates()
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    counted = (distinct.withColumn("__spread", spread)
+               .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*group, "__spread")))
+               .drop("__spread"))
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
               .when(F.col("__n") > 1, F.lit("conflicting_key")))
     tagged = counted.withColumn("reason", reason).drop("__n")

@@ -56,25 +56,26 @@ CHECK_TIER_EMAIL = check_strategy(["tier", "email"])
 CHECK_ALL = check_strategy()
 
 
-def _run_log(ws: Workspace, name: str) -> str:
-    return name + "__runs"
+LAST_RUN_PROPERTY = "tablekit.last_run"
 
 
-def applied_runs(ws: Workspace, name: str) -> set:
-    """Run times already applied to a history table, from its run log."""
-    log = _run_log(ws, name)
-    if not ws.exists(log):
-        return set()
-    return {r[0] for r in ws.table(log).select("run_ts").distinct().collect()}
+def last_applied_run(ws: Workspace, name: str) -> dt.datetime | None:
+    """The latest run applied to history ``name``, kept as a table property."""
+    if not ws.exists(name):
+        return None
+    value = ws.properties(name).get(LAST_RUN_PROPERTY)
+    return dt.datetime.fromisoformat(value) if value else None
+
+
+def applied_runs(ws: Workspace, name: str):
+    """A test for run times already applied (runs are applied in time order)."""
+    last = last_applied_run(ws, name)
+    return (lambda t: False) if last is None else (lambda t: t <= last)
 
 
 def record_run(ws: Workspace, name: str, run_ts: dt.datetime) -> None:
-    """Log that the run for ``run_ts`` has been applied to history ``name``."""
-    log = _run_log(ws, name)
-    row = ws.spark.createDataFrame([(run_ts,)], "run_ts timestamp_ntz")
-    if not ws.exists(log):
-        create_table(ws, log, row.schema)
-    insert_into(ws, log, row)
+    """Log that the run for ``run_ts`` has been applied to history ``name`` (metadata only)."""
+    ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} SET TBLPROPERTIES ('{LAST_RUN_PROPERTY}' = '{run_ts.isoformat()}')")
 
 
 def replay_history(ws: Workspace, name: str, rows: DataFrame, strategy: Strategy,
@@ -83,14 +84,14 @@ def replay_history(ws: Workspace, name: str, rows: DataFrame, strategy: Strategy
     """Apply account dumps in order as snapshot runs, skipping runs already logged.
 
     A leftover backup from a stopped run is restored first.  Each finished run
-    is recorded in ``<name>__runs``, so a restarted job resumes at the first
+    is recorded on the history table, so a restarted job resumes at the first
     dump not applied yet.  ``stop_at`` stops the run for that dump after it has
     moved history aside, as a crash during publishing would.
     """
     restore_leftover(ws, name)
     done = applied_runs(ws, name)
     for t in dumps if dumps is not None else dump_times(rows):
-        if t in done:
+        if done(t):
             continue
         snapshot_run(ws, name, account_dump(rows, t), KEY, strategy, t, layout=layout,
                      partition_exprs=partition_exprs, stop_after="backed_up" if t == stop_at else None)
@@ -264,17 +265,12 @@ def land_dumps(ws: Workspace, rows: DataFrame, name: str = "account_staging") ->
     dumps present in ``rows`` (dynamic partition overwrite).
     """
     valid, quarantined = split_valid_keys(rows, KEY, scope=["extracted_at"])
-    tagged = stage(ws, name + "__batch", valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined))
-    try:
-        data_cols = [c for c in EXTRACT_COLUMNS if c != "extracted_at"] + ["extracted_at"]
-        for target, cond, cols in ((name, F.col("reason").isNull(), data_cols),
-                                   (name + "__quarantine", F.col("reason").isNotNull(), data_cols[:-1] + ["reason", "extracted_at"])):
-            part = tagged.where(cond).select(*cols)
-            if not ws.exists(target):
-                create_table(ws, target, part.schema, STAGING_LAYOUT)
-            insert_into(ws, target, part, overwrite=True, dynamic=True)
-    finally:
-        ws.drop(name + "__batch")
+    data_cols = [c for c in EXTRACT_COLUMNS if c != "extracted_at"] + ["extracted_at"]
+    for target, part in ((name, valid.select(*data_cols)),
+                         (name + "__quarantine", quarantined.select(*data_cols[:-1], "reason", "extracted_at"))):
+        if not ws.exists(target):
+            create_table(ws, target, part.schema, STAGING_LAYOUT)
+        insert_into(ws, target, part, overwrite=True, dynamic=True, layout=STAGING_LAYOUT)
     return ws.table(name)
 
 

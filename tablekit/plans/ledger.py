@@ -80,20 +80,17 @@ def ingest_landing(ws: Workspace, rows: DataFrame, name: str = "ledger") -> Data
     Codes are normalised; rows with a NULL amount or currency go to
     ``<name>__quarantine`` with a reason; every other row is kept, repeats
     included.  Both tables take a dynamic partition overwrite, so loading a
-    landing day again replaces that day instead of adding to it.
+    landing day again replaces that day instead of adding to it.  Landed
+    files never change, so the two writes read them directly.
     """
     tagged = normalise_codes(rows).withColumn("reason", quarantine_reason(rows))
-    batch = stage(ws, name + "__batch", tagged)
-    try:
-        for target, cond, cols in ((name, F.col("reason").isNull(), LEDGER_PARTITIONED_COLUMNS),
-                                   (name + "__quarantine", F.col("reason").isNotNull(),
-                                    LEDGER_PARTITIONED_COLUMNS[:-1] + ["reason", "load_date"])):
-            part = batch.where(cond).select(*cols)
-            if not ws.exists(target):
-                create_table(ws, target, part.schema, BY_LOAD_DATE)
-            insert_into(ws, target, part, overwrite=True, dynamic=True)
-    finally:
-        ws.drop(name + "__batch")
+    for target, cond, cols in ((name, F.col("reason").isNull(), LEDGER_PARTITIONED_COLUMNS),
+                               (name + "__quarantine", F.col("reason").isNotNull(),
+                                LEDGER_PARTITIONED_COLUMNS[:-1] + ["reason", "load_date"])):
+        part = tagged.where(cond).select(*cols)
+        if not ws.exists(target):
+            create_table(ws, target, part.schema, BY_LOAD_DATE)
+        insert_into(ws, target, part, overwrite=True, dynamic=True, layout=BY_LOAD_DATE)
     return ws.table(name)
 
 
@@ -138,19 +135,16 @@ def overwrite_event_days(ws: Workspace, name: str, batch: DataFrame) -> DataFram
 
     A touched day's new contents are the latest row per ``entry_id`` among
     the day's stored rows and the batch; days the batch does not touch keep
-    their files (dynamic partition overwrite).
+    their files (dynamic partition overwrite).  The batch is one partition of
+    the landing table, which never changes, so it is read directly.
     """
     rows = batch.withColumn("entry_date", F.to_date("entry_ts"))
     if not ws.exists(name):
         return publish_table(ws, name, current_entries(rows), BY_ENTRY_DATE)
-    frozen = stage(ws, name + "__landed", rows)
-    try:
-        days = frozen.select("entry_date").distinct()
-        stored = ws.table(name).join(days, "entry_date", "left_semi")
-        rebuilt = current_entries(stored.unionByName(frozen))
-        return replace_partitions(ws, name, rebuilt, BY_ENTRY_DATE, frozen=True)
-    finally:
-        ws.drop(name + "__landed")
+    days = rows.select("entry_date").distinct()
+    stored = ws.table(name).join(days, "entry_date", "left_semi")
+    rebuilt = current_entries(stored.unionByName(rows.select(*stored.columns)))
+    return replace_partitions(ws, name, rebuilt, BY_ENTRY_DATE, frozen=True)
 
 
 def ledger_insert_overwrite_by_day(spark: SparkSession, folder: str) -> DataFrame:

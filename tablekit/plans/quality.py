@@ -233,3 +233,41 @@ BULK_OVERWRITE_SQL = "SELECT * FROM account_extracts WHERE extracted_at = TIMEST
 APPROX_DISTINCT_EXACT_SQL = """
 SELECT CAST(entry_ts AS DATE) AS entry_date, count(DISTINCT account_id) AS approx_accounts FROM ledger_entries GROUP BY 1
 """
+
+
+ORDER_STATUSES = ("F", "O", "P")
+
+
+def order_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Generic tests over orders and line items, passing ones included.
+
+    Line numbers repeat within an order, so the (order, line) uniqueness test
+    is expected to fail; row-level rules on each table share one scan.
+    """
+    orders_df = read_landed(spark, folder, "orders")
+    items = read_landed(spark, folder, "lineitem")
+    return union_results([
+        row_rules(orders_df, {"not_null_orders_custkey": not_null_rule("o_custkey"),
+                              "accepted_values_orders_status": accepted_values_rule("o_orderstatus", ORDER_STATUSES)}),
+        unique_rule("unique_orders_orderkey", orders_df, "o_orderkey"),
+        unique_rule("unique_lineitem_order_line", items.select(
+            F.concat_ws("|", "l_orderkey", "l_linenumber").alias("order_line")), "order_line"),
+        relationships_rule("relationships_lineitem_order", items, "l_orderkey", orders_df, "o_orderkey"),
+        relationships_rule("relationships_orders_customer", orders_df, "o_custkey",
+                           read_landed(spark, folder, "customer"), "c_custkey"),
+    ])
+
+
+ORDER_DATA_TESTS_SQL = """
+WITH t AS (
+  SELECT 'not_null_orders_custkey' AS test_name, count(*) FILTER (WHERE o_custkey IS NULL) AS failures FROM orders
+  UNION ALL SELECT 'accepted_values_orders_status', count(*) FILTER (WHERE o_orderstatus NOT IN ('F', 'O', 'P')) FROM orders
+  UNION ALL SELECT 'unique_orders_orderkey', count(*) FROM (SELECT o_orderkey FROM orders GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'unique_lineitem_order_line', count(*) FROM (
+      SELECT l_orderkey, l_linenumber FROM lineitem GROUP BY 1, 2 HAVING count(*) > 1)
+  UNION ALL SELECT 'relationships_lineitem_order', count(*) FROM lineitem
+      WHERE l_orderkey IS NOT NULL AND l_orderkey NOT IN (SELECT o_orderkey FROM orders WHERE o_orderkey IS NOT NULL)
+  UNION ALL SELECT 'relationships_orders_customer', count(*) FROM orders
+      WHERE o_custkey IS NOT NULL AND o_custkey NOT IN (SELECT c_custkey FROM customer WHERE c_custkey IS NOT NULL))
+SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""

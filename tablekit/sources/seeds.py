@@ -57,19 +57,29 @@ def convert(value: Column, type_name: str) -> Column:
     return value.cast(type_name)
 
 
+def _first_lines(lines: DataFrame):
+    """Header line and its number per file (one row per file)."""
+    return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"),
+                                          F.min("line_no").alias("header_no")).collect()
+
+
 def seed_headers(lines: DataFrame) -> dict[str, list[str]]:
     """Header fields per file.  One line per file reaches the driver."""
-    first = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
     return {r["file_name"]: next(csv.reader([r["header"]], delimiter=",", quotechar='"')) if r["header"] else []
-            for r in first.collect()}
+            for r in _first_lines(lines)}
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Every line but each file's header line."""
-    from pyspark.sql import Window
+    """Every line but each file's header line.
 
-    first = F.min("line_no").over(Window.partitionBy("file_name"))
-    return lines.withColumn("__first", first).where(F.col("line_no") > F.col("__first")).drop("__first")
+    The header line numbers (one per file) become a literal map, so no
+    shuffle groups a large file's lines into one task.
+    """
+    firsts = _first_lines(lines)
+    if not firsts:
+        return lines
+    header_no = F.create_map(*[x for r in firsts for x in (F.lit(r["file_name"]), F.lit(r["header_no"]))])
+    return lines.where(F.col("line_no") > F.element_at(header_no, F.col("file_name")))
 
 
 def parse_fields(lines: DataFrame, width: int) -> DataFrame:

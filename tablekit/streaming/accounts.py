@@ -25,7 +25,7 @@ def snapshot_stream(spark: SparkSession, landing: str, ws: Workspace, name: str,
         times = [r[0] for r in batch.select("extracted_at").distinct().orderBy("extracted_at").collect()]
         done = applied_runs(ws, name)
         for t in times:
-            if t in done:
+            if done(t):
                 continue
             snapshot_run(ws, name, account_dump(batch, t), KEY, strategy, t)
             record_run(ws, name, t)

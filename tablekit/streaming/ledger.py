@@ -87,4 +87,5 @@ def merge_stream(spark: SparkSession, landing: str, ws: Workspace, name: str, ch
 
 def read_sink(spark: SparkSession, path: str, schema=LEDGER_ENTRIES) -> DataFrame:
     """Rows committed by a file sink (its log decides which files count), with the declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)

@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
@@ -6,6 +8,13 @@ from tablekit.operators.relations import Layout, PartitionColumn, publish_table
 from tablekit.plans.ledger import expire_partitions
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def ledgerish(spark, n=4000):
     # made-up rows; account 7 is hot
     return spark.range(n).select(
@@ -26,7 +35,7 @@ def test_buckets_one_file_each_and_no_shuffle_join(spark, ws):
     from tablekit.session import scoped_settings
 
     with scoped_settings(spark, with_broadcast_off):
-        plan = ws.table("a").join(ws.table("b"), "account_id")._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(ws.table("a").join(ws.table("b"), "account_id"))
     assert "Exchange" not in plan
     assert ws.table("a").count() == 4000
 
@@ -45,7 +54,7 @@ def test_partition_filter_reads_only_its_partitions(spark, ws):
     layout = Layout(partitioned_by=(PartitionColumn("entry_date", "date"),))
     publish_table(ws, "p", ledgerish(spark).withColumn("entry_date", F.to_date("entry_ts")), layout)
     q = ws.table("p").where(F.col("entry_date") == F.lit(dt.date(2026, 3, 1)))
-    plan = q._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(q)
     assert "PartitionFilters: [isnotnull(entry_date" in plan
     assert all("entry_date=2026-03-01" in f for f in q.inputFiles())
     assert dict(ws.table("p").dtypes)["entry_date"] == "date"

@@ -57,6 +57,7 @@ CASES = [
     (quality.scd_id_hash, quality.SCD_ID_HASH_SQL),
     (quality.relations_equal_diff, quality.RELATIONS_EQUAL_DIFF_SQL),
     (quality.bulk_overwrite_job, quality.BULK_OVERWRITE_SQL),
+    (quality.order_data_tests, quality.ORDER_DATA_TESTS_SQL),
     (seeds.seed_csv_load, seeds.SEED_CSV_LOAD_SQL),
     (seeds.seed_reload, seeds.SEED_CSV_LOAD_SQL),
 ]

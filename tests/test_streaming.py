@@ -1,6 +1,5 @@
 import datetime as dt
-
-from pyspark.sql import functions as F
+from decimal import Decimal
 
 from tablekit.sources.schemas import LEDGER_ENTRIES
 from tablekit.streaming import ledger as stream
@@ -13,12 +12,11 @@ def landed(spark, day, n, start):
     for i in range(n):
         eid = start + i
         r = (eid, 7, base, base + dt.timedelta(minutes=5), day, " Charge" if i % 7 == 0 else "charge",
-             None if i % 11 == 0 else 1, "usd", "settled", None, None)
+             None if i % 11 == 0 else Decimal("1.00"), "usd", "settled", None, None)
         rows.append(r)
         if i % 10 == 0:
             rows.append(r)
-    df = spark.createDataFrame(rows, LEDGER_ENTRIES.simpleString().replace("struct<", "").rstrip(">").replace(":", " "))
-    return df.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    return spark.createDataFrame(rows, LEDGER_ENTRIES)
 
 
 def test_ingest_survives_restart_without_loss_or_doubles(spark, ws):
