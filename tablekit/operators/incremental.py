@@ -7,6 +7,7 @@ change only what the batch needs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -52,20 +53,59 @@ def full_refresh(ws: Workspace, name: str, rows: DataFrame, layout: Layout | Non
     return publish_table(ws, name, rows, layout)
 
 
+NEWEST_PROPERTY = "tablekit.newest."
+_DECODERS = {
+    "timestamp_ntz": lambda t: dt.datetime.fromisoformat(t),
+    "date": lambda t: dt.date.fromisoformat(t),
+    "bigint": int,
+    "int": int,
+    "string": str,
+}
+
+
+def _newest(ws: Workspace, name: str, order_col: str):
+    """The target's newest ``order_col``: from table metadata, else from one aggregate."""
+    value = ws.properties(name).get(NEWEST_PROPERTY + order_col)
+    if value is not None:
+        type_name, _, text = value.partition("|")
+        return _DECODERS[type_name](text)
+    return ws.table(name).agg(F.max(order_col)).first()[0]
+
+
+def _record_newest(ws: Workspace, name: str, order_col: str, value) -> None:
+    """Remember the newest value as ``<type>|<text>``; types without a decoder are not kept."""
+    type_name = ws.table(name).schema[order_col].dataType.simpleString()
+    if value is None or type_name not in _DECODERS:
+        return
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else (
+        value.isoformat() if isinstance(value, dt.date) else str(value))
+    if "'" in text or "\\" in text:
+        return
+    ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} SET TBLPROPERTIES "
+                 f"('{NEWEST_PROPERTY + order_col}' = '{type_name}|{text}')")
+
+
 def append_new(ws: Workspace, name: str, batch: DataFrame, order_col: str,
                layout: Layout | None = None) -> DataFrame:
     """Append the batch rows later than the newest ``order_col`` already in the target.
 
     Nothing is deduplicated; offering the same rows twice adds nothing.  The
-    target's newest value is one aggregate over a single column.
+    newest value is kept in the target's metadata (observed while each batch
+    is staged), so a run does not scan the target.
     """
+    obs = Observation(f"newest_{unique_suffix()}")
     if not ws.exists(name):
-        return publish_table(ws, name, batch, layout)
-    newest = ws.table(name).agg(F.max(order_col)).first()[0]
+        out = publish_table(ws, name, batch.observe(obs, F.max(order_col).alias("newest")), layout)
+        _record_newest(ws, name, order_col, obs.get["newest"])
+        return out
+    newest = _newest(ws, name, order_col)
     fresh = batch if newest is None else batch.where(F.col(order_col) > F.lit(newest))
-    staged = stage(ws, name + "__batch", fresh)
+    staged = stage(ws, name + "__batch", fresh, observe=obs, checks={"newest": F.max(order_col)})
     try:
         insert_into(ws, name, staged)
+        latest = obs.get["newest"]
+        if latest is not None and (newest is None or latest > newest):
+            _record_newest(ws, name, order_col, latest)
     finally:
         ws.drop(name + "__batch")
     return ws.table(name)
@@ -114,7 +154,10 @@ def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str, parts: Se
         checks["parts"] = F.collect_set(F.struct(*parts))
     extra = []
     if parts and target is not None:
-        old = target.select(key, F.lit(True).alias("__matched"), *[F.col(p).alias("__old_" + p) for p in parts])
+        # The target side is first cut down to the batch's keys (a semi-join
+        # the planner can broadcast the batch into), then attached to the batch.
+        old = (target.select(key, F.lit(True).alias("__matched"), *[F.col(p).alias("__old_" + p) for p in parts])
+               .join(batch.select(key), key, "left_semi"))
         rows = batch.join(old, key, "left")
         checks["old_parts"] = F.collect_set(F.when(F.col("__matched"),
                                                    F.struct(*[F.col("__old_" + p).alias(p) for p in parts])))

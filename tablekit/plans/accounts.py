@@ -410,3 +410,15 @@ PARTITION_MOVE_CLEANUP_SQL = f"""
 SELECT CAST(year(signup_at) AS INTEGER) AS signup_year, count(*) AS n_accounts
 FROM ({ACCOUNT_MERGE_UPSERT_SQL}) GROUP BY 1
 """
+
+ACCOUNT_SNAPSHOT_PARTITIONED_SQL = (
+    f"SELECT *, CAST(year(signup_at) AS INTEGER) AS signup_year FROM ({ACCOUNT_HISTORY_TIMESTAMP_SQL})")
+
+SNAPSHOT_ADD_COLUMNS_SQL = f"""
+SELECT account_id, full_name, email, tier, country_code, balance, signup_at, updated_at, notes,
+       scd_updated_at, scd_valid_from, scd_valid_to, scd_id, referral_code
+FROM ({ACCOUNT_HISTORY_TIMESTAMP_SQL.replace(
+    "FROM account_extracts WHERE account_id IS NOT NULL",
+    "FROM account_extracts WHERE account_id IS NOT NULL"
+    " AND extracted_at <= TIMESTAMP '2026-03-20 02:00:00'")})
+"""

@@ -64,7 +64,7 @@ FROM filled WHERE side = 1
 """
 
 # The same model in plain SQL, with the rate looked up per entry.
-DAILY_REVENUE_ORACLE_SQL = """
+DAILY_REVENUE_PER_ENTRY_RATE_SQL = """
 WITH cur AS (SELECT * FROM ledger_entries QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at DESC) = 1),
 e AS (SELECT CAST(entry_ts AS DATE) AS entry_date, upper(trim(currency)) AS currency, amount FROM cur
       WHERE status = 'settled' AND amount IS NOT NULL AND currency IS NOT NULL),
@@ -281,7 +281,7 @@ WHERE status = 'settled' AND amount IS NOT NULL
 """
 
 ACCOUNT_ACTIVITY_SQL = ACCOUNT_ACTIVITY_VIEW_SQL.format(ledger="ledger_entries")
-ACCOUNT_DAY_TOTALS_ORACLE_SQL = ACCOUNT_DAY_TOTALS_SQL.format(ledger="ledger_entries")
+ACCOUNT_DAY_TOTALS_FROM_LEDGER_SQL = ACCOUNT_DAY_TOTALS_SQL.format(ledger="ledger_entries")
 
 FX_RATES_LATEST_SQL = """
 SELECT * FROM fx_rates QUALIFY row_number() OVER (PARTITION BY currency, rate_date ORDER BY published_at DESC) = 1
@@ -291,3 +291,25 @@ ENFORCE_CONTRACT_SQL = """
 SELECT entry_id, entry_ts, account_id, amount, currency, status FROM ledger_entries
 QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at DESC) = 1
 """
+
+
+def _history_join_sql(select: str, where: str = "", group: str = "") -> str:
+    from tablekit.plans.accounts import ACCOUNT_HISTORY_TIMESTAMP_SQL
+
+    return f"""
+WITH h AS ({ACCOUNT_HISTORY_TIMESTAMP_SQL}),
+c AS (SELECT * FROM ledger_entries QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at DESC) = 1)
+SELECT {select}
+FROM c LEFT JOIN h ON c.account_id = h.account_id AND h.scd_valid_from <= c.entry_ts
+                  AND (h.scd_valid_to IS NULL OR c.entry_ts < h.scd_valid_to)
+{where} {group}
+"""
+
+
+LEDGER_WITH_ACCOUNT_VERSION_SQL = _history_join_sql(
+    "c.entry_id, c.account_id, c.entry_ts, h.scd_id, h.tier, h.country_code")
+
+REVENUE_BY_TIER_ASOF_SQL = _history_join_sql(
+    "CAST(c.entry_ts AS DATE) AS entry_date, lower(trim(h.tier)) AS tier, upper(trim(c.currency)) AS currency,"
+    " count(*) AS n_entries, CAST(sum(c.amount) AS DECIMAL(28,2)) AS amount",
+    "WHERE c.status = 'settled' AND c.amount IS NOT NULL", "GROUP BY 1, 2, 3")

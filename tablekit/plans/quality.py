@@ -271,3 +271,26 @@ WITH t AS (
       WHERE o_custkey IS NOT NULL AND o_custkey NOT IN (SELECT c_custkey FROM customer WHERE c_custkey IS NOT NULL))
 SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
 """
+
+
+def _profile_sql() -> str:
+    """One SELECT per landed table and column, from the declared schemas."""
+    from tablekit.sources.schemas import DECLARED
+
+    parts = []
+    for table in LANDED:
+        for f in DECLARED[table].fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+                         f"count(*) - count({f.name}) AS n_null, count(DISTINCT {f.name}) AS n_distinct FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql()
+
+PERSIST_DOCS_COMMENTS_SQL = """
+SELECT CAST(column_index AS INTEGER) AS column_index, column_name, column_type, column_comment,
+       'Daily reference rates' AS table_comment
+FROM (VALUES (0, 'currency', 'string', 'ISO code'), (1, 'rate_date', 'date', NULL),
+             (2, 'usd_per_unit', 'decimal(18,8)', 'US dollars per unit'), (3, 'provider', 'string', NULL),
+             (4, 'published_at', 'timestamp_ntz', NULL)) t(column_index, column_name, column_type, column_comment)
+"""

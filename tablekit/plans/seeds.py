@@ -62,3 +62,33 @@ FROM (SELECT regexp_extract_all(line || ',', '("([^"]|"")*"|[^,]*),') AS raw FRO
      LATERAL (SELECT list_transform(raw, lambda x: nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-3], '""', '"')
                                                                ELSE x[1:-2] END, '')) AS p)
 """
+
+SEED_COLUMN_OVERRIDES_SQL = (SEED_CSV_LOAD_SQL
+                             .replace("CAST(p[1] AS BIGINT) AS code", "p[1] AS code")
+                             .replace("CAST(p[3] AS DOUBLE) AS discount", "CAST(p[3] AS DECIMAL(10,2)) AS discount"))
+
+# Inferred type per file and header column, with the same rules stated as
+# patterns over every parsed value.
+SEED_TYPE_INFERENCE_SQL = """
+WITH l AS (SELECT file_name, line_no, line, min(line_no) OVER (PARTITION BY file_name) AS h FROM seed_lines),
+p AS (SELECT file_name, line_no = h AS is_header,
+             list_transform(regexp_extract_all(line || ',', '("([^"]|"")*"|[^,]*),'),
+                            lambda x: nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-3], '""', '"') ELSE x[1:-2] END, ''))
+               AS f FROM l),
+cells AS (SELECT file_name, is_header, unnest(f) AS v, unnest(range(len(f))) AS i FROM p),
+header AS (SELECT file_name, CAST(i AS INTEGER) AS column_index, v AS column_name FROM cells WHERE is_header),
+stats AS (
+  SELECT file_name, CAST(i AS INTEGER) AS column_index, count(v) AS n,
+         bool_and(v IS NULL OR lower(v) IN ('true', 'false')) AS is_bool,
+         bool_and(v IS NULL OR (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL)) AS is_bigint,
+         bool_and(v IS NULL OR regexp_full_match(v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS is_double,
+         bool_and(v IS NULL OR (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(v AS DATE) IS NOT NULL)) AS is_date,
+         bool_and(v IS NULL OR (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL)) AS is_ts
+  FROM cells WHERE NOT is_header GROUP BY 1, 2)
+SELECT h.file_name, h.column_index, h.column_name,
+       CASE WHEN s.n IS NULL OR s.n = 0 THEN 'string' WHEN s.is_bool THEN 'boolean' WHEN s.is_bigint THEN 'bigint'
+            WHEN s.is_double THEN 'double' WHEN s.is_date THEN 'date' WHEN s.is_ts THEN 'timestamp_ntz'
+            ELSE 'string' END AS inferred_type
+FROM header h LEFT JOIN stats s USING (file_name, column_index)
+"""

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.incremental import merge_into
-from tablekit.operators.relations import Workspace
+from tablekit.operators.relations import Layout, Workspace
 from tablekit.plans.common import LEDGER_COLUMNS, LEDGER_PARTITIONED_COLUMNS, current_entries
-from tablekit.plans.ledger import normalise_codes, quarantine_reason
+from tablekit.plans.ledger import BY_LOAD_DATE, normalise_codes, quarantine_reason
 from tablekit.sources.schemas import LEDGER_ENTRIES
 
 
@@ -73,12 +73,16 @@ def dedup(spark: SparkSession, landing: str, target: str, checkpoints: str, dela
 
 
 def merge_stream(spark: SparkSession, landing: str, ws: Workspace, name: str, checkpoints: str,
-                 files_per_batch: int = 1) -> None:
-    """Upsert each micro-batch into ``name``: the latest row per entry, replacing only older rows."""
+                 files_per_batch: int = 1, layout: Layout | None = BY_LOAD_DATE) -> None:
+    """Upsert each micro-batch into ``name``: the latest row per entry, replacing only older rows.
+
+    With the default layout the target is partitioned by landing day, so a
+    micro-batch rewrites only the days it touches.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = current_entries(batch.select(*LEDGER_COLUMNS))
-        merge_into(ws, name, latest, "entry_id", newer_than="loaded_at")
+        merge_into(ws, name, latest, "entry_id", layout=layout, newer_than="loaded_at")
 
     q = (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", f"{checkpoints}/merge").trigger(availableNow=True).start())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_same
+from same_rows import assert_same
 from tablekit.plans import accounts, ledger, models, orders, quality, seeds
 
 CASES = [
@@ -39,14 +39,14 @@ CASES = [
     (ledger.top_accounts_by_rows, ledger.TOP_ACCOUNTS_SQL),
     (ledger.run_time_stamp, ledger.RUN_TIME_STAMP_SQL),
     (ledger.timestamp_add_units, ledger.TIMESTAMP_ADD_UNITS_SQL),
-    (models.daily_revenue_model, models.DAILY_REVENUE_ORACLE_SQL),
-    (models.sql_model_scoped_settings, models.DAILY_REVENUE_ORACLE_SQL),
-    (models.materialize_table_job, models.DAILY_REVENUE_ORACLE_SQL),
+    (models.daily_revenue_model, models.DAILY_REVENUE_PER_ENTRY_RATE_SQL),
+    (models.sql_model_scoped_settings, models.DAILY_REVENUE_PER_ENTRY_RATE_SQL),
+    (models.materialize_table_job, models.DAILY_REVENUE_PER_ENTRY_RATE_SQL),
     (models.materialize_view_job, models.ACCOUNT_ACTIVITY_SQL),
     (models.ephemeral_model, models.EPHEMERAL_MODEL_SQL),
     (models.singular_test_ephemeral, models.SINGULAR_TEST_SQL),
     (models.staging_table_job, ledger.LEDGER_CURRENT_SQL),
-    (models.replace_relation_job, models.ACCOUNT_DAY_TOTALS_ORACLE_SQL),
+    (models.replace_relation_job, models.ACCOUNT_DAY_TOTALS_FROM_LEDGER_SQL),
     (models.fx_rates_latest, models.FX_RATES_LATEST_SQL),
     (models.enforce_contract_job, models.ENFORCE_CONTRACT_SQL),
     (quality.data_tests_suite, quality.DATA_TESTS_SUITE_SQL),
@@ -60,6 +60,14 @@ CASES = [
     (quality.order_data_tests, quality.ORDER_DATA_TESTS_SQL),
     (seeds.seed_csv_load, seeds.SEED_CSV_LOAD_SQL),
     (seeds.seed_reload, seeds.SEED_CSV_LOAD_SQL),
+    (seeds.seed_column_overrides, seeds.SEED_COLUMN_OVERRIDES_SQL),
+    (seeds.seed_type_inference, seeds.SEED_TYPE_INFERENCE_SQL),
+    (accounts.account_snapshot_partitioned, accounts.ACCOUNT_SNAPSHOT_PARTITIONED_SQL),
+    (accounts.snapshot_add_columns, accounts.SNAPSHOT_ADD_COLUMNS_SQL),
+    (models.ledger_with_account_version, models.LEDGER_WITH_ACCOUNT_VERSION_SQL),
+    (models.revenue_by_tier_asof, models.REVENUE_BY_TIER_ASOF_SQL),
+    (quality.table_profile, quality.TABLE_PROFILE_SQL),
+    (quality.persist_docs_comments, quality.PERSIST_DOCS_COMMENTS_SQL),
 ]
 
 
