@@ -117,36 +117,45 @@ def relations_equal(left: DataFrame, right: DataFrame) -> bool:
     return relations_diff(left, right).limit(1).count() == 0
 
 
+def _cells(df: DataFrame) -> DataFrame:
+    """Every cell as (column_name, value text); the text form keeps distinct values distinct."""
+    return df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+                                         for c in df.columns])).alias("p")).select("p.*")
+
+
 def profile(df: DataFrame, table: str, exact: bool = True, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Row count, NULL count and distinct count of every column, in one scan.
+    """Row count, NULL count and distinct count of every column.
 
-    ``exact`` counts distinct values exactly; otherwise HyperLogLog++ with
-    relative error ``rsd`` is used, and columns estimated below
-    ``exact_below`` values are counted again exactly in a second, narrow scan
-    of just those columns.
+    ``exact`` counts distinct values exactly in one aggregate over the table.
+    Otherwise the cells are stacked into (column, value) pairs and one
+    HyperLogLog++ estimator per column runs in a single grouped aggregate
+    (relative error ``rsd``); columns estimated below ``exact_below`` values
+    are counted again exactly over just their cells.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}") if exact
-                    else F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
-    agg = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
-    out = agg.selectExpr("__rows", f"stack({len(cols)}, {pairs}) AS (column_name, n_null, n_distinct)")
-    out = out.select(F.lit(table).alias("table_name"), "column_name", F.col("__rows").cast("bigint").alias("n_rows"),
-                     F.col("n_null").cast("bigint").alias("n_null"), F.col("n_distinct").cast("bigint").alias("n_distinct"))
+    counts = [F.count(F.lit(1)).alias("__rows")] + [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
     if exact:
-        return out
-    estimates = {r["column_name"]: r for r in out.collect()}
-    small = [c for c in cols if estimates[c]["n_distinct"] < exact_below]
+        counts += [F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)]
+        agg = df.agg(*counts)
+        pairs = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
+        out = agg.selectExpr("__rows", f"stack({len(cols)}, {pairs}) AS (column_name, n_null, n_distinct)")
+        return out.select(F.lit(table).alias("table_name"), "column_name", F.col("__rows").cast("bigint").alias("n_rows"),
+                          F.col("n_null").cast("bigint").alias("n_null"),
+                          F.col("n_distinct").cast("bigint").alias("n_distinct"))
+    row = df.agg(*counts).first()
+    cells = _cells(df)
+    estimates = {r["column_name"]: r["d"] for r in
+                 cells.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("d")).collect()}
+    small = [c for c in cols if estimates.get(c, 0) < exact_below]
     if small:
-        exact_counts = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first().asDict()
-        fix = F.col("n_distinct")
+        exact_counts = cells.where(F.col("column_name").isin(small)).groupBy("column_name").agg(
+            F.count_distinct("v").alias("d")).collect()
+        estimates.update({r["column_name"]: r["d"] for r in exact_counts})
         for c in small:
-            fix = F.when(F.col("column_name") == c, F.lit(exact_counts[c])).otherwise(fix)
-        out = out.withColumn("n_distinct", fix.cast("bigint"))
-    return out
+            estimates.setdefault(c, 0)
+    rows = [(table, c, row["__rows"], row[f"n{i}"], int(estimates.get(c, 0))) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, n_rows bigint, n_null bigint, n_distinct bigint")
 
 
 def catalog_report(ws: Workspace) -> DataFrame:
