@@ -111,12 +111,13 @@ class Workspace:
         """A new, uniquely named database under ``root`` (default: ``spark.checkpoint.dir``)."""
         name = f"{prefix}_{unique_suffix()}"
         base = root or shared_root(spark)
-        return cls.open(spark, name, f"{base}/tablekit/{name}")
+        return cls.open(spark, name, f"{base}/tablekit/{name}" if base else None)
 
     def path(self, *parts: str) -> str:
         """A folder below the workspace location, for stream sinks, checkpoints and landing files."""
         if not self.location:
-            raise ValueError(f"workspace {self.database} was opened without a location")
+            rows = self.spark.sql(f"DESCRIBE DATABASE {_q(self.database)}").collect()
+            self.location = next(r[1] for r in rows if r[0] == "Location")
         return "/".join([self.location.rstrip("/"), *parts])
 
     # names and kinds -------------------------------------------------

@@ -289,11 +289,14 @@ def upsert_dumps(ws: Workspace, name: str, rows: DataFrame, layout: Layout | Non
     """Upsert each dump's valid rows on ``account_id``, in dump order.
 
     Keys missing from a dump keep their row; NULL and conflicting keys are
-    set aside per dump.  With a partitioned layout, a row whose partition
+    set aside per dump into ``<name>__quarantine`` with their reason.  With a partitioned layout, a row whose partition
     value changes leaves its old partition, and emptied partitions are dropped.
     """
+    from tablekit.operators.snapshot import append_evolving
+
     for t in dump_times(rows):
-        valid, _ = split_valid_keys(rows.where(F.col("extracted_at") == F.lit(t)), KEY)
+        valid, quarantined = split_valid_keys(rows.where(F.col("extracted_at") == F.lit(t)), KEY)
+        append_evolving(ws, name + "__quarantine", quarantined.select(*EXTRACT_COLUMNS, "reason"))
         batch = valid.select(*EXTRACT_COLUMNS)
         if partition_exprs:
             batch = batch.withColumns(dict(partition_exprs))

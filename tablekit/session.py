@@ -28,19 +28,18 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object] | None)
                 spark.conf.set(key, value)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str | None:
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, or None when unset.
 
     Tables made by jobs live below it, so every executor can reach them and a
-    lost executor never takes data with it.
+    lost executor never takes data with it.  Without the setting, databases
+    take the catalog's default location under ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         checkpoint = spark.sparkContext.getCheckpointDir()
         root = checkpoint.rsplit("/", 1)[0] if checkpoint else None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job tables")
-    return root.rstrip("/")
+    return root.rstrip("/") if root else None
 
 
 def unique_suffix() -> str:
