@@ -8,9 +8,9 @@ One run is three lazy plans and a publish:
 1. ``change_set``: one full outer join of the source with the open versions
    on the key gives zero to two change rows per key (``insert``, ``update``,
    ``delete``).
-2. The change set is staged as a table, so the source is read exactly once;
-   rows set aside (NULL or conflicting keys) are staged with it and then
-   appended to ``<name>__quarantine``.
+2. The validated source and the change set are staged as tables, so the
+   source is read exactly once; rows set aside (NULL or conflicting keys) are
+   appended to ``<name>__quarantine`` when there are any.
 3. ``apply_changes``: one full outer join of history with the change set on
    (key, version id) closes matched open versions and adds inserts whose id
    is nowhere in history.  No row is ever removed.
@@ -323,7 +323,6 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
     once.  ``partition_exprs`` derive partition columns from source rows; a
     version stays in the partition it was written to.
     """
-    spark = ws.spark
     layout = layout or NO_LAYOUT
     parts = layout.partition_names
     restore_leftover(ws, name)
@@ -332,43 +331,39 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
     src = src.select(*base_cols, *parts)
 
     valid, quarantined = split_valid_keys(src, key)
-    held = quarantined.where(F.col(key).isNotNull()).select(key).distinct()
-    first_run = not ws.exists(name)
-    if first_run:
-        rows = initial_versions(valid, key, strategy, run_ts)
-        changes = rows.withColumn(CHANGE_TYPE, F.lit("insert"))
-        history = evolved = None
-        added, widened = [], {}
-    else:
-        history = ws.table(name)
-        evolved, added, widened = evolve_history(history, valid, exclude=parts)
-        changes = change_set(evolved, valid, key, strategy, run_ts, held_keys=held, carry=parts)
-    # Quarantined rows travel in the staged change set as their own change
-    # type, so the dump is read and frozen once; their count is observed.
-    tagged = changes.unionByName(quarantined.withColumn(CHANGE_TYPE, F.lit(QUARANTINE)), allowMissingColumns=True)
-    obs = Observation(f"changes_{unique_suffix()}")
-    staged_all = stage(ws, name + "__changes", tagged, observe=obs,
-                       checks={"quarantined": F.count_if(F.col(CHANGE_TYPE) == QUARANTINE)})
+    tagged = valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
+    obs = Observation(f"source_{unique_suffix()}")
+    frozen = stage(ws, name + "__source", tagged, observe=obs,
+                   checks={"quarantined": F.count_if(F.col("reason").isNotNull())})
     try:
         if obs.get["quarantined"]:
-            q = (staged_all.where(F.col(CHANGE_TYPE) == QUARANTINE)
-                 .select(*src.columns, "reason").withColumn("run_ts", _run_lit(run_ts)))
+            q = frozen.where(F.col("reason").isNotNull()).withColumn("run_ts", _run_lit(run_ts))
             append_evolving(ws, name + "__quarantine", q)
-        staged = staged_all.where(F.col(CHANGE_TYPE) != QUARANTINE).drop("reason")
-        if first_run:
-            rows = staged.drop(CHANGE_TYPE)
+        valid = frozen.where(F.col("reason").isNull()).drop("reason")
+        held = frozen.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(key).distinct()
+
+        if not ws.exists(name):
+            rows = initial_versions(valid, key, strategy, run_ts)
             rows = rows.select(*_history_order(rows.columns, parts))
             published = publish_table(ws, name, rows, layout, stop_after=stop_after)
             return RunResult(published, True, [], {})
-        if parts and not widened:
-            rewritten = _rewrite_partitions(ws, name, evolved, staged, key, parts, added, valid.schema)
-            return RunResult(ws.table(name), False, added, widened, rewritten)
-        merged = apply_changes(evolved, staged, key)
-        ordered = _history_order([c for c in merged.columns if c not in SCD_COLUMNS], parts)
-        published = publish_table(ws, name, merged.select(*ordered), layout, stop_after=stop_after)
-        return RunResult(published, False, added, widened)
+
+        history = ws.table(name)
+        evolved, added, widened = evolve_history(history, valid, exclude=parts)
+        changes = change_set(evolved, valid, key, strategy, run_ts, held_keys=held, carry=parts)
+        staged = stage(ws, name + "__changes", changes)
+        try:
+            if parts and not widened:
+                rewritten = _rewrite_partitions(ws, name, evolved, staged, key, parts, added, valid.schema)
+                return RunResult(ws.table(name), False, added, widened, rewritten)
+            merged = apply_changes(evolved, staged, key)
+            ordered = _history_order([c for c in merged.columns if c not in SCD_COLUMNS], parts)
+            published = publish_table(ws, name, merged.select(*ordered), layout, stop_after=stop_after)
+            return RunResult(published, False, added, widened)
+        finally:
+            ws.drop(name + "__changes")
     finally:
-        ws.drop(name + "__changes")
+        ws.drop(name + "__source")
 
 
 def _rewrite_partitions(ws: Workspace, name: str, history: DataFrame, changes: DataFrame, key: str,
