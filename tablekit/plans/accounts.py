@@ -23,7 +23,6 @@ from tablekit.operators.relations import (
     Workspace,
     create_table,
     insert_into,
-    list_partitions,
     publish_table,
     restore_leftover,
     stage,

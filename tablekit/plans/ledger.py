@@ -25,10 +25,7 @@ from tablekit.operators.relations import (
     list_partitions,
     publish_table,
     restore_leftover,
-    select_for,
-    stage,
 )
-from tablekit.operators.rows import latest_per_key
 from tablekit.plans.common import (
     LEDGER_COLUMNS,
     LEDGER_PARTITIONED_COLUMNS,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit.operators.relations import (
-    ContractViolation,
     Layout,
     Workspace,
     enforce_contract,

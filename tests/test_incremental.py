@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablekit.operators.incremental import NullKeyRejected, append_new, merge_into, replace_partitions
 from tablekit.operators.relations import Layout, PartitionColumn, list_partitions
