@@ -142,3 +142,29 @@ def test_scoped_settings_restore_on_failure(spark):
             1 / 0
     assert spark.conf.get(key) == before
     assert spark.conf.get("spark.tablekit.unset.example", None) is None
+
+
+def test_view_reflects_its_source_and_stores_no_data(spark, ws):
+    from tablekit.operators.relations import materialize_view
+
+    publish_table(ws, "src", rows(spark, 3))
+    view = materialize_view(ws, "v", f"SELECT count(*) AS n FROM {ws.qualify('src')}")
+    assert view.first().n == 3
+    insert_into(ws, "src", rows(spark, 2))
+    assert ws.table("v").first().n == 5
+    assert ws.kind("v") == "VIEW"
+    materialize_view(ws, "v", f"SELECT count(*) + 1 AS n FROM {ws.qualify('src')}")
+    assert ws.table("v").first().n == 6
+
+
+def test_catalog_report_lists_columns_of_tables_and_views(spark, ws):
+    from tablekit.operators.checks import catalog_report
+
+    publish_table(ws, "t", rows(spark, 2), Layout(comment="numbers", column_comments={"id": "the id"}))
+    spark.sql(f"CREATE VIEW {ws.qualify('v')} AS SELECT p, id FROM {ws.qualify('t')}")
+    got = {(r.table_name, r.column_index): r for r in catalog_report(ws).collect()}
+    assert set(got) == {("t", 0), ("t", 1), ("v", 0), ("v", 1)}
+    assert got[("t", 0)].column_name == "id" and got[("t", 0)].column_comment == "the id"
+    assert got[("t", 0)].table_comment == "numbers" and got[("t", 1)].column_comment is None
+    assert got[("v", 0)].table_type == "VIEW" and got[("v", 0)].column_name == "p"
+    assert got[("t", 0)].column_type == "bigint" and got[("t", 0)].table_schema == ws.database
