@@ -168,3 +168,17 @@ def test_catalog_report_lists_columns_of_tables_and_views(spark, ws):
     assert got[("t", 0)].table_comment == "numbers" and got[("t", 1)].column_comment is None
     assert got[("v", 0)].table_type == "VIEW" and got[("v", 0)].column_name == "p"
     assert got[("t", 0)].column_type == "bigint" and got[("t", 0)].table_schema == ws.database
+
+
+def test_staged_rows_stay_fixed_when_the_source_changes(spark, ws):
+    publish_table(ws, "src", rows(spark, 3))
+    with staging_table(ws, "frozen", ws.table("src")) as frozen:
+        insert_into(ws, "src", rows(spark, 4))
+        assert frozen.count() == 3 and ws.table("src").count() == 7
+
+
+def test_singular_test_status(spark):
+    from tablekit.plans.models import singular_test
+
+    assert singular_test(rows(spark, 0)) == ("pass", 0)
+    assert singular_test(rows(spark, 2)) == ("fail", 2)
