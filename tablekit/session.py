@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
+
 @contextlib.contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object] | None) -> Iterator[None]:
     """Apply session settings for the duration of a block and restore them afterwards.
@@ -28,18 +31,22 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object] | None)
                 spark.conf.set(key, value)
 
 
-def shared_root(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, or None when unset.
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which driver and executors share.
 
     Tables made by jobs live below it, so every executor can reach them and a
-    lost executor never takes data with it.  Without the setting, databases
-    take the catalog's default location under ``spark.sql.warehouse.dir``.
+    lost executor never takes data with it.  Where the setting is missing, a
+    local session gets a temporary folder of its own; a cluster must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        root = checkpoint.rsplit("/", 1)[0] if checkpoint else None
-    return root.rstrip("/") if root else None
+        context = spark.sparkContext
+        if not context.getCheckpointDir():
+            if not re.match(r"local(\[[^]]*\])?$", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tablekit-"))
+        root = context.getCheckpointDir().rsplit("/", 1)[0]
+    return root.rstrip("/")
 
 
 def unique_suffix() -> str:
