@@ -20,7 +20,7 @@ END_OF_DOCUMENT = 0
 REMEMBERED = 800_000
 #: ``str.split`` also splits at these, which the tokenizer doesn't take for white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-VISIBLE = re.compile("[^\t-\r \x85\xa0  -     　]+")
+VISIBLE = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 class WordTokenizer:
