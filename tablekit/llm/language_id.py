@@ -148,8 +148,8 @@ def train(labelled: DataFrame, vocabulary_path: str, rounds: int = 2, text: str
     language teach nothing.
     """
     split = F.pandas_udf(lambda texts: pd.Series([words_of(t) for t in texts], dtype=object), "array<string>")
-    counts = stored(labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode(split(text)).alias("word"))
-                    .groupBy("lang", "word").count(), "words")
+    counts = stored(labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode_outer(split(text)).alias("word"))
+                    .where("word is not null").groupBy("lang", "word").count(), "words")
     model = PieceModel.uniform(vocabulary(vocabulary_path), sorted(r[0] for r in counts.select("lang").distinct().collect()))
     for _ in range(rounds):
         sums = np.full_like(model.chances, prior)

@@ -151,7 +151,7 @@ def train(docs: DataFrame, text: str = "text") -> SpanClassifier:
     Only counts per combination of votes and features, a few hundred rows
     however many texts there are, reach the estimation.
     """
-    spans = docs.select(F.explode(candidates(F.col(text))).alias("s"))
+    spans = docs.select(F.explode_outer(candidates(F.col(text))).alias("s")).where("s is not null")
     keys = [feature_key(f, F.col("s")).alias(f) for f in FEATURES]
     rows = spans.groupBy("s.form", "s.listed", "s.told", *keys).count().collect()
     votes: dict[tuple[int, ...], float] = {}

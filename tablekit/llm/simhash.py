@@ -94,7 +94,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     def linked(members: pd.Series) -> pd.Series:
         return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(np.asarray(x, np.int64), distance)] for x in members])
 
-    return cells.select(F.explode(linked("members")).alias("link")).select("link.a", "link.b").distinct()
+    return cells.select(F.explode_outer(linked("members")).alias("link")).where("link is not null").select("link.a", "link.b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 3, key: str = "doc_id",
