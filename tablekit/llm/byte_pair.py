@@ -16,11 +16,10 @@ from tablekit.llm.tables import read_table, tokenizer_file
 
 #: The split pattern that the vocabulary was made with.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Stretches that word borders never cross in a longer way: a run of visible characters with the space before it, or white space.
-STRETCH_PATTERN = r" ?\S+|\s+(?!\S)|\s"
-#: Encoded stretches that a Python worker remembers at a time.
-REMEMBERED = 400_000
-NO_MERGE = np.iinfo(np.int64).max
+#: Encoded words that a Python worker remembers at a time.
+REMEMBERED = 300_000
+#: Texts encoded together.
+GROUP = 512
 
 
 def byte_characters() -> list[str]:
@@ -39,7 +38,7 @@ class BytePairCoder:
         vocab, merges = spec["model"]["vocab"], [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.stretch, self.word = regex.compile(STRETCH_PATTERN), regex.compile(WORD_PATTERN)
+        self.word = regex.compile(WORD_PATTERN)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         self.byte_ids = np.array([vocab[c] for c in byte_characters()], np.int64)
         self.pieces = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
@@ -57,11 +56,11 @@ class BytePairCoder:
     def fixed(self) -> dict[str, bytes]:
         return {token: i.to_bytes(4, "little") for token, i in self.special.items()}
 
-    def _rank(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-        """Merge rank and position of adjacent pairs as one sortable number; ``NO_MERGE`` where a pair can't merge."""
-        pair = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
+    def _rank(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int, none: int) -> np.ndarray:
+        """Merge rank and position of adjacent pairs as one sortable number; ``none`` where a pair can't merge."""
+        pair = np.where((left >= 0) & (right >= 0), left.astype(np.int64) * self.size + right, -1)
         i = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[i] == pair, self.ranks[i] * width + at, NO_MERGE)
+        return np.where(self.pairs[i] == pair, self.ranks[i] * width + at, none)
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word (four little-endian bytes each), for words of similar length at once.
@@ -72,67 +71,66 @@ class BytePairCoder:
         a pair that merges.
         """
         n, width = len(words), 1 << max(1, (max(map(len, words)) - 1).bit_length())
+        kind = np.int32 if width * (len(self.pairs) + 1) < 1 << 31 else np.int64
+        none = np.iinfo(kind).max
         lengths = np.array([len(w) for w in words])
         inside = np.arange(width) < lengths[:, None]
-        ids = np.full((n, width + 1), -1, np.int64)  # the last column stands for "no neighbour"
+        ids = np.full((n, width + 1), -1, np.int32)  # the last column stands for "no neighbour"
         ids[:, :width][inside] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        after = np.minimum(np.arange(width) + 1, lengths[:, None])
-        after[after == lengths[:, None]] = width
-        after = np.concatenate([after, np.full((n, 1), width)], axis=1)
-        before = np.tile(np.r_[width, np.arange(width)], (n, 1))
-        tree = np.full((n, 2 * width), NO_MERGE, np.int64)
-        tree[:, width:-1] = self._rank(ids[:, : width - 1], ids[:, 1:width], np.arange(width - 1), width)
+        after = np.tile(np.r_[1 : width + 1, width].astype(np.int32), (n, 1))
+        after[np.arange(n), lengths - 1] = width
+        before = np.tile(np.r_[width, :width].astype(np.int32), (n, 1))
+        tree = np.full((n, 2 * width), none, kind)
+        tree[:, width:-1] = self._rank(ids[:, : width - 1], ids[:, 1:width], np.arange(width - 1), width, none)
         for node in range(width - 1, 0, -1):
             np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
-        rows = np.flatnonzero(tree[:, 1] < NO_MERGE)
+        rows = np.flatnonzero(tree[:, 1] < none)
         while len(rows):
             rank, at = np.divmod(tree[rows, 1], width)
             gone = after[rows, at]
             right, left = after[rows, gone], before[rows, at]
             ids[rows, at], ids[rows, gone] = self.merged[rank], -1
             after[rows, at], before[rows, right] = right, at
-            tree[rows, width + gone] = NO_MERGE
-            tree[rows, width + at] = self._rank(ids[rows, at], ids[rows, right], at, width)
+            tree[rows, width + gone] = none
+            tree[rows, width + at] = self._rank(ids[rows, at], ids[rows, right], at, width, none)
             has_left = left < width
-            tree[rows[has_left], width + left[has_left]] = self._rank(ids[rows, left], ids[rows, at], left, width)[has_left]
+            tree[rows[has_left], width + left[has_left]] = self._rank(ids[rows, left], ids[rows, at], left, width, none)[has_left]
             for leaf in (gone, at, np.where(has_left, left, at)):
                 node = (width + leaf) >> 1
                 while node[0]:
                     tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
                     node >>= 1
-            rows = rows[tree[rows, 1] < NO_MERGE]
+            rows = rows[tree[rows, 1] < none]
         kept = ids[:, :width] >= 0
         packed, ends = ids[:, :width][kept].astype("<i4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
-    def learn(self, stretches: set[str]) -> None:
-        """Encode stretches not met before, each distinct word in them once."""
-        if len(self.known) + len(stretches) > REMEMBERED:
+    def learn(self, words: set[str]) -> None:
+        """Encode words not met before."""
+        if len(self.known) + len(words) > REMEMBERED:
             self.known = self.fixed()
-        new = stretches - self.known.keys()
-        plain = {s for s in new if s.isalpha() or s[0] == " " and s[1:].isalpha()}  # a single word each
-        mixed = {s: self.word.findall(s) for s in new - plain}
-        by_length: dict[int, list[str]] = {}
-        for word in plain.union(*mixed.values()) - self.known.keys():
-            by_length.setdefault((len(word.encode("utf-8", "replace")) - 1).bit_length(), []).append(word)
-        for length, group in by_length.items():
-            step = max(1, (1 << 20) >> length)
+        by_length: dict[int, tuple[list[str], list[bytes]]] = {}
+        for word in words.difference(self.known):
+            data = word.encode("utf-8", "replace")
+            names, group = by_length.setdefault((len(data) - 1).bit_length(), ([], []))
+            names.append(word)
+            group.append(data)
+        for length, (names, group) in by_length.items():
+            step = max(1, (1 << 18) >> length)
             for at in range(0, len(group), step):
-                part = group[at : at + step]
-                self.known.update(zip(part, self.merge([w.encode("utf-8", "replace") for w in part])))
-        for stretch, words in mixed.items():
-            self.known[stretch] = b"".join([self.known[w] for w in words])
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of whole texts."""
-        out: list[np.ndarray] = []
-        for at in range(0, len(texts), 512):
-            parts = [(self.split_special.split(t) if self.split_special else [t]) if t else [] for t in texts[at : at + 512]]
-            stretches = [[[p] if p in self.special else self.stretch.findall(p) for p in ps] for ps in parts]
-            self.learn({s for ps in stretches for p in ps for s in p}.difference(self.special))
-            for ps in stretches:
-                out.append(np.frombuffer(b"".join([self.known[s] for p in ps for s in p]), "<i4"))
-        return out
+                self.known.update(zip(names[at : at + step], self.merge(group[at : at + step])))
+
+    def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+        """Token ids of whole texts, a group of texts at a time."""
+        for at in range(0, len(texts), GROUP):
+            words = []
+            for text in texts[at : at + GROUP]:
+                parts = (self.split_special.split(text) if self.split_special else [text]) if text else []
+                words.append([w for p in parts for w in ([p] if p in self.special else self.word.findall(p))] if len(parts) != 1
+                             else self.word.findall(text))
+            self.learn(set().union(*words))
+            known = self.known
+            yield [np.frombuffer(b"".join([known[w] for w in ws]), "<i4") for ws in words]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -154,7 +152,8 @@ def encode(text: Column, path: str) -> Column:
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(coder(path).encode(batch.tolist()), dtype=object)
+            for group in coder(path).encode(batch.tolist()):
+                yield pd.Series(group, dtype=object)
 
     return ids(text)
 

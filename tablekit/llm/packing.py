@@ -17,7 +17,7 @@ from tablekit.llm.tables import read_table, stored, tokenizer_file
 
 END_OF_DOCUMENT = 0
 #: Encoded words that a Python worker remembers at a time.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: ``str.split`` also splits at these, which the tokenizer doesn't take for white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 VISIBLE = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -59,7 +59,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int, key: str = "doc_id",
     end, step = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
             rows = []
             for name, ids in zip(batch.column(0).to_pylist(), word_tokenizer(path).encode(batch.column(1).to_pylist())):
                 ids += end
