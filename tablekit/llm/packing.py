@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import os
 import re
 from collections.abc import Iterator
 
@@ -17,7 +18,9 @@ from tablekit.llm.tables import read_table, stored, tokenizer_file
 
 END_OF_DOCUMENT = 0
 #: Encoded words that a Python worker remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: Marks that the tokenizer always parts from letters beside them.
+MARKS = '.,;:!?()"|*$%&#'
 #: ``str.split`` also splits at these, which the tokenizer doesn't take for white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 VISIBLE = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -27,19 +30,32 @@ class WordTokenizer:
     """A public tokenizer that drops white space, so the ids of a text are those of its words in a row."""
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already take all cores
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def parts(word: str) -> list[str]:
+        """ASCII letters in lower case and the marks around them, where the word is no more than that."""
+        core = word.strip(MARKS)
+        if not (core.isascii() and core.isalpha()):
+            return [word]
+        start = word.index(core)
+        return [p for p in (word[:start], core.lower(), word[start + len(core) :]) if p]
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, four little-endian bytes each."""
         for at in range(0, len(texts), 512):
             words = [VISIBLE.findall(t) if SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts[at : at + 512])]
-            new = list({w for ws in words for w in ws if w not in self.known})
-            if len(self.known) + len(new) > REMEMBERED:
+            new = set().union(*words).difference(self.known)
+            if len(self.known) + 2 * len(new) > REMEMBERED:
                 self.known.clear()
-                new = list({w for ws in words for w in ws})
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                new = set().union(*words)
+            parts = {w: self.parts(w) for w in new}
+            open_parts = list({p for ps in parts.values() for p in ps if p not in self.known})
+            for part, found in zip(open_parts, self.tokenizer.encode_batch_fast(open_parts, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, "<u4").tobytes()
+            self.known.update({w: b"".join([self.known[p] for p in ps]) for w, ps in parts.items()})
             for ws in words:
                 yield b"".join([self.known[w] for w in ws])
 
