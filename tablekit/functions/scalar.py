@@ -56,8 +56,15 @@ def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
     return run_ts if run_ts is not None else dt.datetime.now().replace(microsecond=0)
 
 
+def constant(value) -> Column:
+    """A literal; date-times become ``timestamp_ntz`` by their text, whatever zones the session and this process are in."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def typed_literal(value, dtype: DataType | str) -> Column:
-    return F.lit(value).cast(dtype)
+    return constant(value).cast(dtype)
 
 
 def numeric_type(dtype: str = "decimal", precision: int | None = None, scale: int | None = None) -> DataType | str:

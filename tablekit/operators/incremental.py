@@ -7,12 +7,12 @@ change only what the batch needs.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablekit.functions.scalar import constant
 from tablekit.operators.relations import (
     NO_LAYOUT,
     Layout,
@@ -21,9 +21,11 @@ from tablekit.operators.relations import (
     create_table,
     drop_partitions,
     insert_into,
+    partition_match,
     publish_table,
     restore_leftover,
     stage,
+    table_layout,
 )
 from tablekit.session import unique_suffix
 
@@ -32,15 +34,14 @@ class NullKeyRejected(ValueError):
     """A merge batch carries rows with a NULL key."""
 
 
-def partition_match(specs: Sequence[dict], cols: Sequence[str]) -> Column:
-    """A predicate true for rows in one of the given partitions (NULL-safe)."""
-    match = F.lit(False)
-    for spec in specs:
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & F.col(c).eqNullSafe(F.lit(spec[c]))
-        match = match | cond
-    return match
+class RepeatedKeyRejected(ValueError):
+    """A merge batch carries several rows with the same key."""
+
+
+def _refuse_repeats(name: str, batch: DataFrame, key: str) -> None:
+    repeated = batch.groupBy(key).count().where("count > 1").select(key).first()
+    if repeated:
+        raise RepeatedKeyRejected(f"several rows with {key} = {repeated[0]} in the batch for {name}")
 
 
 def _distinct_partitions(df: DataFrame, cols: Sequence[str]) -> list[dict]:
@@ -53,59 +54,22 @@ def full_refresh(ws: Workspace, name: str, rows: DataFrame, layout: Layout | Non
     return publish_table(ws, name, rows, layout)
 
 
-NEWEST_PROPERTY = "tablekit.newest."
-_DECODERS = {
-    "timestamp_ntz": lambda t: dt.datetime.fromisoformat(t),
-    "date": lambda t: dt.date.fromisoformat(t),
-    "bigint": int,
-    "int": int,
-    "string": str,
-}
-
-
-def _newest(ws: Workspace, name: str, order_col: str):
-    """The target's newest ``order_col``: from table metadata, else from one aggregate."""
-    value = ws.properties(name).get(NEWEST_PROPERTY + order_col)
-    if value is not None:
-        type_name, _, text = value.partition("|")
-        return _DECODERS[type_name](text)
-    return ws.table(name).agg(F.max(order_col)).first()[0]
-
-
-def _record_newest(ws: Workspace, name: str, order_col: str, value) -> None:
-    """Remember the newest value as ``<type>|<text>``; types without a decoder are not kept."""
-    type_name = ws.table(name).schema[order_col].dataType.simpleString()
-    if value is None or type_name not in _DECODERS:
-        return
-    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else (
-        value.isoformat() if isinstance(value, dt.date) else str(value))
-    if "'" in text or "\\" in text:
-        return
-    ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} SET TBLPROPERTIES "
-                 f"('{NEWEST_PROPERTY + order_col}' = '{type_name}|{text}')")
-
-
 def append_new(ws: Workspace, name: str, batch: DataFrame, order_col: str,
                layout: Layout | None = None) -> DataFrame:
     """Append the batch rows later than the newest ``order_col`` already in the target.
 
     Nothing is deduplicated; offering the same rows twice adds nothing.  The
-    newest value is kept in the target's metadata (observed while each batch
-    is staged), so a run does not scan the target.
+    newest value comes from the target's rows (one narrow column), so a stopped
+    run or another writer can't make it wrong.
     """
-    obs = Observation(f"newest_{unique_suffix()}")
+    restore_leftover(ws, name)
     if not ws.exists(name):
-        out = publish_table(ws, name, batch.observe(obs, F.max(order_col).alias("newest")), layout)
-        _record_newest(ws, name, order_col, obs.get["newest"])
-        return out
-    newest = _newest(ws, name, order_col)
-    fresh = batch if newest is None else batch.where(F.col(order_col) > F.lit(newest))
-    staged = stage(ws, name + "__batch", fresh, observe=obs, checks={"newest": F.max(order_col)})
+        return publish_table(ws, name, batch, layout)
+    newest = ws.table(name).agg(F.max(order_col)).first()[0]
+    fresh = batch if newest is None else batch.where(F.col(order_col) > constant(newest))
+    staged = stage(ws, name + "__batch", fresh)
     try:
-        insert_into(ws, name, staged)
-        latest = obs.get["newest"]
-        if latest is not None and (newest is None or latest > newest):
-            _record_newest(ws, name, order_col, latest)
+        insert_into(ws, name, staged, layout=layout)
     finally:
         ws.drop(name + "__batch")
     return ws.table(name)
@@ -121,6 +85,7 @@ def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layou
     rows and the target itself).
     """
     layout = layout or NO_LAYOUT
+    restore_leftover(ws, name)
     if not ws.exists(name):
         return publish_table(ws, name, batch, layout)
     if not ws.partition_columns(name):
@@ -179,8 +144,8 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
                newer_than: str | None = None, stop_after: str | None = None) -> DataFrame:
     """Upsert ``batch`` into ``name`` on ``key``: matched rows are replaced, others inserted.
 
-    The batch must hold one row per key (collapse it first); NULL keys are
-    refused.  ``newer_than`` replaces a matched row only when the batch row's
+    The batch must hold one row per key (collapse it first); NULL and repeated
+    keys are refused.  ``newer_than`` replaces a matched row only when the batch row's
     value in that column is greater, which makes replays harmless.
 
     Unpartitioned targets are rebuilt and published in place.  Partitioned
@@ -193,11 +158,13 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
     if not ws.exists(name):
         if batch.where(F.col(key).isNull()).limit(1).count():
             raise NullKeyRejected(f"rows with a NULL {key} in the first batch for {name}")
+        _refuse_repeats(name, batch, key)
         return publish_table(ws, name, batch, layout, stop_after=stop_after)
     target = ws.table(name)
     parts = ws.partition_columns(name)
     staged, batch_parts = _stage_batch(ws, name, _cast_partitions(batch, layout) if parts else batch, key, parts)
     try:
+        _refuse_repeats(name, staged, key)
         if not parts:
             merged = _choose(target, staged, key, newer_than)
             return publish_table(ws, name, merged, layout, stop_after=stop_after)
@@ -210,7 +177,7 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
         # A dynamic overwrite may read the partitions it replaces: tasks read
         # the old files before the job commits and swaps partition folders.
         obs = Observation(f"kept_{unique_suffix()}")
-        insert_into(ws, name, merged, overwrite=True, dynamic=True, observe=obs,
+        insert_into(ws, name, merged, overwrite=True, dynamic=True, observe=obs, layout=table_layout(ws, name),
                     checks={"parts": F.collect_set(F.struct(*parts))})
         kept = [r.asDict() for r in obs.get["parts"]]
         drop_partitions(ws, name, [p for p in affected if p not in kept])

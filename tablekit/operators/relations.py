@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablekit.functions.scalar import constant
 from tablekit.session import scoped_settings, shared_root, unique_suffix
 
 STAGE_SUFFIX = "__stage"
@@ -310,8 +311,38 @@ def insert_into(ws: Workspace, name: str, df: DataFrame, overwrite: bool = False
 
 
 def bulk_overwrite(ws: Workspace, name: str, df: DataFrame) -> None:
-    """Replace every row of an existing table, keeping its columns and their order."""
-    insert_into(ws, name, df, overwrite=True)
+    """Replace every row of an existing table, keeping its columns and their order.
+
+    The new rows are computed aside in the table's own types first: a value
+    that doesn't fit, or a source that fails, leaves the old rows in place.
+    """
+    rows = select_for(df, _target_columns(ws, name))
+    types = ws.table(name).schema
+    frozen = stage(ws, name + "__rows", rows.select(*[F.col(c).cast(types[c].dataType).alias(c) for c in rows.columns]))
+    try:
+        insert_into(ws, name, frozen, overwrite=True)
+    finally:
+        ws.drop(name + "__rows")
+
+
+def partition_match(specs: Sequence[Mapping], cols: Sequence[str]) -> Column:
+    """A predicate true for rows in one of the given partitions (NULL-safe), flat enough for thousands of them.
+
+    The values of the first column form one list; several columns add a list
+    of the others for each of its values, joined pairwise.
+    """
+    first, *others = cols
+    groups: dict = {}
+    for spec in specs:
+        groups.setdefault(spec[first], []).append(spec)
+    filled = [constant(v) for v in groups if v is not None]
+    if not others:
+        match = F.col(first).isin(filled) if filled else F.lit(False)
+        return F.coalesce(match, F.lit(False)) | F.col(first).isNull() if None in groups else match
+    terms = [F.col(first).eqNullSafe(constant(v)) & partition_match(part, others) for v, part in groups.items()] or [F.lit(False)]
+    while len(terms) > 1:
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) // 2 * 2 :]
+    return terms[0]
 
 
 def append_rows(ws: Workspace, name: str, df: DataFrame) -> None:
@@ -385,6 +416,16 @@ def _swap_in(ws: Workspace, name: str, stage: str, stop_after: str | None) -> No
     ws.drop(backup)
 
 
+def _with_old_descriptions(ws: Workspace, name: str, layout: Layout, columns: Sequence[str]) -> Layout:
+    """Carry comments and properties of the table that is rebuilt over to the new one; given ones win."""
+    if ws.kind(name) != "TABLE":
+        return layout
+    old = table_layout(ws, name)
+    comments = {c: text for c, text in old.column_comments.items() if c in columns}
+    return layout.with_(comment=layout.comment or old.comment, column_comments={**comments, **layout.column_comments},
+                        properties={**old.properties, **layout.properties}, lifecycle=layout.lifecycle or old.lifecycle)
+
+
 def publish_table(ws: Workspace, name: str, df: DataFrame, layout: Layout | None = None,
                   checks: Mapping[str, Column] | None = None, stop_after: str | None = None) -> DataFrame:
     """Rebuild ``name`` from ``df`` as a table and swap it into place.
@@ -395,7 +436,7 @@ def publish_table(ws: Workspace, name: str, df: DataFrame, layout: Layout | None
     ``"backed_up"``) interrupts the swap on purpose.
     """
     restore_leftover(ws, name)
-    layout = layout or NO_LAYOUT
+    layout = _with_old_descriptions(ws, name, layout or NO_LAYOUT, df.columns)
     stage = name + STAGE_SUFFIX
     rows = _cast_partitions(df, layout)
     create_table(ws, stage, rows.schema, layout)
@@ -428,6 +469,7 @@ def publish_view(ws: Workspace, name: str, sql: str, stop_after: str | None = No
 
 def materialize_table(ws: Workspace, name: str, df: DataFrame, layout: Layout | None = None) -> tuple[DataFrame, bool]:
     """Store a model as a table when absent; an existing table is left as it is."""
+    restore_leftover(ws, name)
     if ws.exists(name):
         return ws.table(name), False
     return publish_table(ws, name, df, layout), True

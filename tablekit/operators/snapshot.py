@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions.scalar import version_id
+from tablekit.functions.scalar import constant, version_id
 from tablekit.operators.relations import (
     NO_LAYOUT,
     Layout,
@@ -36,6 +36,7 @@ from tablekit.operators.relations import (
     _q,
     create_table,
     insert_into,
+    partition_match,
     publish_table,
     restore_leftover,
     stage,
@@ -83,7 +84,7 @@ def check_strategy(check_cols: Sequence[str] | None = None, hard_deletes: bool =
 
 
 def _run_lit(run_ts: dt.datetime) -> Column:
-    return F.lit(run_ts).cast(NTZ)
+    return constant(run_ts)
 
 
 def _version_time(strategy: Strategy, run_ts: dt.datetime, prefix: str = "") -> Column:
@@ -110,7 +111,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
     """Versions valid at ``moment``; half-open intervals, NULL starts never match."""
-    m = F.lit(moment).cast(NTZ)
+    m = constant(moment)
     return history.where((F.col(SCD_VALID_FROM) <= m) & (F.col(SCD_VALID_TO).isNull() | (m < F.col(SCD_VALID_TO))))
 
 
@@ -386,13 +387,7 @@ def _rewrite_partitions(ws: Workspace, name: str, history: DataFrame, changes: D
     if not touched:
         return []
     specs = [r.asDict() for r in touched]
-    match = F.lit(False)
-    for spec in specs:
-        cond = F.lit(True)
-        for k, v in spec.items():
-            cond = cond & F.col(k).eqNullSafe(F.lit(v))
-        match = match | cond
-    in_scope = history.where(match)
+    in_scope = history.where(partition_match(specs, parts))
     closed = apply_changes(in_scope, closures, key)
     new_rows = inserts.select(*[F.col(c) if c in inserts.columns else F.lit(None).cast(history.schema[c].dataType).alias(c)
                                 for c in history.columns])

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.scalar import constant
 from tablekit.operators.incremental import merge_into
 from tablekit.operators.relations import (
     Layout,
@@ -60,6 +61,7 @@ LAST_RUN_PROPERTY = "tablekit.last_run"
 
 def last_applied_run(ws: Workspace, name: str) -> dt.datetime | None:
     """The latest run applied to history ``name``, kept as a table property."""
+    restore_leftover(ws, name)
     if not ws.exists(name):
         return None
     value = ws.properties(name).get(LAST_RUN_PROPERTY)
@@ -267,6 +269,7 @@ def land_dumps(ws: Workspace, rows: DataFrame, name: str = "account_staging") ->
     data_cols = [c for c in EXTRACT_COLUMNS if c != "extracted_at"] + ["extracted_at"]
     for target, part in ((name, valid.select(*data_cols)),
                          (name + "__quarantine", quarantined.select(*data_cols[:-1], "reason", "extracted_at"))):
+        restore_leftover(ws, target)
         if not ws.exists(target):
             create_table(ws, target, part.schema, STAGING_LAYOUT)
         insert_into(ws, target, part, overwrite=True, dynamic=True, layout=STAGING_LAYOUT)
@@ -279,7 +282,7 @@ def account_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     rows = extracts(spark, folder)
     land_dumps(ws, rows)
     last = dump_times(rows)[-1]
-    land_dumps(ws, rows.where(F.col("extracted_at") == F.lit(last)))
+    land_dumps(ws, rows.where(F.col("extracted_at") == constant(last)))
     return ws.table("account_staging").select(*EXTRACT_COLUMNS)
 
 
@@ -294,7 +297,7 @@ def upsert_dumps(ws: Workspace, name: str, rows: DataFrame, layout: Layout | Non
     from tablekit.operators.snapshot import append_evolving
 
     for t in dump_times(rows):
-        valid, quarantined = split_valid_keys(rows.where(F.col("extracted_at") == F.lit(t)), KEY)
+        valid, quarantined = split_valid_keys(rows.where(F.col("extracted_at") == constant(t)), KEY)
         append_evolving(ws, name + "__quarantine", quarantined.select(*EXTRACT_COLUMNS, "reason"))
         batch = valid.select(*EXTRACT_COLUMNS)
         if partition_exprs:

@@ -52,6 +52,7 @@ def landing_table(ws: Workspace, rows: DataFrame, name: str = "ledger_landing")
     Incremental runs read one landing day each; with this layout that read
     touches one partition instead of scanning every landed file.
     """
+    restore_leftover(ws, name)
     if not ws.exists(name):
         publish_table(ws, name, rows, BY_LOAD_DATE)
     return ws.table(name)
@@ -85,6 +86,7 @@ def ingest_landing(ws: Workspace, rows: DataFrame, name: str = "ledger") -> Data
                                (name + "__quarantine", F.col("reason").isNotNull(),
                                 LEDGER_PARTITIONED_COLUMNS[:-1] + ["reason", "load_date"])):
         part = tagged.where(cond).select(*cols)
+        restore_leftover(ws, target)
         if not ws.exists(target):
             create_table(ws, target, part.schema, BY_LOAD_DATE)
         insert_into(ws, target, part, overwrite=True, dynamic=True, layout=BY_LOAD_DATE)
@@ -136,6 +138,7 @@ def overwrite_event_days(ws: Workspace, name: str, batch: DataFrame) -> DataFram
     the landing table, which never changes, so it is read directly.
     """
     rows = batch.withColumn("entry_date", F.to_date("entry_ts"))
+    restore_leftover(ws, name)
     if not ws.exists(name):
         return publish_table(ws, name, current_entries(rows), BY_ENTRY_DATE)
     days = rows.select("entry_date").distinct()

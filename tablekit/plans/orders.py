@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.scalar import constant
 from tablekit.operators.snapshot import SCD_ID, SCD_VALID_FROM, SCD_VALID_TO, snapshot_run, timestamp_strategy
 from tablekit.plans.common import job_workspace
 from tablekit.sources.tables import read_landed
@@ -34,7 +35,7 @@ FROM states
 def order_state(orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """One row per customer with orders before ``cutoff``: order count and latest order time."""
     return (orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull()
-                         & (F.col("o_orderdate") < F.lit(cutoff).cast("timestamp_ntz")))
+                         & (F.col("o_orderdate") < constant(cutoff)))
             .groupBy("o_custkey")
             .agg(F.count(F.lit(1)).alias("n_orders"), F.max("o_orderdate").cast("timestamp_ntz").alias("last_order")))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.scalar import version_id
+from tablekit.functions.scalar import constant, version_id
 from tablekit.operators.checks import (
     accepted_values_rule,
     catalog_report,
@@ -119,7 +119,7 @@ def relations_equal_diff(spark: SparkSession, folder: str) -> DataFrame:
     ext = extracts(spark, folder)
 
     def dump(t):
-        return ext.where(F.col("extracted_at") == F.lit(t)).select(*ACCOUNT_COLUMNS)
+        return ext.where(F.col("extracted_at") == constant(t)).select(*ACCOUNT_COLUMNS)
 
     return relations_diff(dump(DIFF_LEFT), dump(DIFF_RIGHT))
 
@@ -133,8 +133,8 @@ def bulk_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:
     ws = job_workspace(spark, "bulk")
     ext = extracts(spark, folder)
     create_table(ws, "accounts_dump", ACCOUNT_EXTRACTS)
-    insert_into(ws, "accounts_dump", ext.where(F.col("extracted_at") == F.lit(FIRST_DUMP)))
-    last = ext.where(F.col("extracted_at") == F.lit(LAST_DUMP))
+    insert_into(ws, "accounts_dump", ext.where(F.col("extracted_at") == constant(FIRST_DUMP)))
+    last = ext.where(F.col("extracted_at") == constant(LAST_DUMP))
     bulk_overwrite(ws, "accounts_dump", last.select(*reversed(last.columns)))
     return ws.table("accounts_dump").select(*EXTRACT_COLUMNS)
 

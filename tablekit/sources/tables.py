@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.scalar import constant
 from tablekit.sources.schemas import ACCOUNT_COLUMNS_ADDED, DECLARED
 
 
@@ -46,7 +47,7 @@ def account_dump(extracts: DataFrame, extracted_at) -> DataFrame:
     Columns the source did not have yet at that dump are left out, so schema
     evolution is seen by history jobs the way the source went through it.
     """
-    dump = extracts.where(F.col("extracted_at") == F.lit(extracted_at).cast("timestamp_ntz"))
+    dump = extracts.where(F.col("extracted_at") == constant(extracted_at))
     missing = [c for c, since in ACCOUNT_COLUMNS_ADDED.items() if extracted_at < since]
     return dump.drop("extracted_at", *missing)
 
