@@ -18,7 +18,7 @@ from tablekit.llm.tables import labelled_sample, read_table, stored, tokenizer_f
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Word scores that a Python worker remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Letters of a word that are scored at once; only longer runs of letters are taken in parts.
 LONGEST_WORD = 64
 

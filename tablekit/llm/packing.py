@@ -18,7 +18,7 @@ from tablekit.llm.tables import read_table, stored, tokenizer_file
 
 END_OF_DOCUMENT = 0
 #: Encoded words that a Python worker remembers at a time.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 #: Marks that the tokenizer always parts from letters beside them.
 MARKS = '.,;:!?()"|*$%&#'
 #: ``str.split`` also splits at these, which the tokenizer doesn't take for white space.
