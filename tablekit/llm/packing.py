@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,51 +14,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablekit.llm.tables import read_table, stored, tokenizer_file
 
 END_OF_DOCUMENT = 0
 #: Encoded words that a Python worker remembers at a time.
 REMEMBERED = 200_000
-#: Marks that the tokenizer always parts from letters beside them.
-MARKS = '.,;:!?()"|*$%&#'
+#: What the tokenizer parts a word into, where the word holds nothing but these: Latin letters, single digits, marks.
+PLAIN_PARTS = r"""[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+|[0-9]|[.,;:!?()"*$%&#/=+_-]+"""
+PLAIN_PART, PLAIN_WORD = re.compile(PLAIN_PARTS), re.compile(f"(?:{PLAIN_PARTS})+")
 #: ``str.split`` also splits at these, which the tokenizer doesn't take for white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 VISIBLE = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
-class WordTokenizer:
-    """A public tokenizer that drops white space, so the ids of a text are those of its words in a row."""
+class WordTokenizer(dict):
+    """A public tokenizer that drops white space, so the ids of a text are those of its words in a row.
+
+    As a dictionary it holds the ids of words met lately, four little-endian
+    bytes each.  Plain words go straight to the tokenizer's merges, which takes
+    a small part of the time; all others pass its normalizing and splitting.
+    """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already take all cores
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def parts(word: str) -> list[str]:
-        """ASCII letters in lower case and the marks around them, where the word is no more than that."""
-        core = word.strip(MARKS)
-        if not (core.isascii() and core.isalpha()):
-            return [word]
-        start = word.index(core)
-        return [p for p in (word[:start], core.lower(), word[start + len(core) :]) if p]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each whole text, four little-endian bytes each."""
-        for at in range(0, len(texts), 512):
-            words = [VISIBLE.findall(t) if SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts[at : at + 512])]
-            new = set().union(*words).difference(self.known)
-            if len(self.known) + 2 * len(new) > REMEMBERED:
-                self.known.clear()
-                new = set().union(*words)
-            parts = {w: self.parts(w) for w in new}
-            open_parts = list({p for ps in parts.values() for p in ps if p not in self.known})
-            for part, found in zip(open_parts, self.tokenizer.encode_batch_fast(open_parts, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-            self.known.update({w: b"".join([self.known[p] for p in ps]) for w, ps in parts.items()})
-            for ws in words:
-                yield b"".join([self.known[w] for w in ws])
+        self.merges = self.tokenizer.model.tokenize
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_letters = {c: in_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
+
+    def __missing__(self, word: str) -> bytes:
+        if PLAIN_WORD.fullmatch(word):
+            parts = PLAIN_PART.findall(word.lower())
+            ids = [token.id for part in parts for token in self.merges(part.translate(self.byte_letters))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text."""
+        text = text or ""
+        return b"".join(map(self.__getitem__, VISIBLE.findall(text) if SEPARATORS.search(text) else text.split()))
 
 
 @functools.lru_cache(maxsize=2)
@@ -75,10 +77,11 @@ def token_pieces(docs: DataFrame, path: str, capacity: int, key: str = "doc_id",
     end, step = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_tokenizer(path).encode
         for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
             rows = []
-            for name, ids in zip(batch.column(0).to_pylist(), word_tokenizer(path).encode(batch.column(1).to_pylist())):
-                ids += end
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encode(text) + end
                 rows += [(name, n, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step])
                          for n, at in enumerate(range(0, len(ids), step))]
             columns = list(zip(*rows)) or [[]] * 5
