@@ -46,14 +46,17 @@ class WordTokenizer(dict):
         self.byte_letters = {c: in_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN_WORD.fullmatch(word):
-            parts = PLAIN_PART.findall(word.lower())
-            ids = [token.id for part in parts for token in self.merges(part.translate(self.byte_letters))]
+        plain = PLAIN_WORD.fullmatch(word)
+        parts = PLAIN_PART.findall(word.lower()) if plain else [word]
+        if parts != [word]:
+            found = b"".join([self[p] for p in parts])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = [token.id for token in self.merges(word.translate(self.byte_letters))] if plain \
+                else self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
