@@ -1,8 +1,14 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from tablekit.plans.accounts import TIMESTAMP_HARD_DELETES, replay_history
+from tablekit.plans.common import extracts
 from tablekit.sources.schemas import LEDGER_ENTRIES
+from tablekit.sources.tables import dump_times
 from tablekit.streaming import ledger as stream
+from tablekit.streaming.accounts import snapshot_stream
 
 
 def landed(spark, day, n, start):
@@ -42,3 +48,22 @@ def test_dedup_keeps_first_copy_only(spark, ws):
     out = stream.read_sink(spark, target)
     assert out.count() == 60
     assert out.groupBy("entry_id", "loaded_at").count().where("count > 1").count() == 0
+
+
+def test_snapshot_stream_waits_for_all_files_of_a_dump(spark, ws, small):
+    landing, cps = ws.path("landing"), ws.path("cp")
+    rows = extracts(spark, small)
+    times = dump_times(rows)[:3]
+    # every dump lands in three parts; the stream stops and restarts in the middle of the second one
+    part = F.pmod(F.xxhash64("account_id"), F.lit(3))
+    parts = [(t, i) for t in times for i in range(3)]
+    for wave in (parts[:4], parts[4:]):
+        for t, i in wave:
+            rows.where((F.col("extracted_at") == F.lit(t)) & (F.coalesce(part, F.lit(0)) == i)).write.parquet(
+                f"{landing}/{t:%Y%m%d%H%M}-{i}")
+        snapshot_stream(spark, landing, ws, "streamed", TIMESTAMP_HARD_DELETES, cps)
+    snapshot_stream(spark, landing, ws, "streamed", TIMESTAMP_HARD_DELETES, cps, complete_through=times[-1])
+    want = replay_history(ws, "direct", rows, TIMESTAMP_HARD_DELETES, times)
+    got = ws.table("streamed")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(got.columns)).isEmpty()
