@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 import os
 import re
 import struct
@@ -21,6 +23,8 @@ from tablekit.llm.tables import read_table, stored, tokenizer_file
 END_OF_DOCUMENT = 0
 #: Encoded words that a Python worker remembers at a time.
 REMEMBERED = 200_000
+#: Steps that using a pattern counts for in the search for packings, by the time it takes.
+NODE_STEPS = 20
 #: What the tokenizer parts a word into, where the word holds nothing but these: Latin letters, single digits, marks.
 PLAIN_PARTS = r"""[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+|[0-9]|[.,;:!?()"*$%&#/=+_-]+"""
 PLAIN_PART, PLAIN_WORD = re.compile(PLAIN_PARTS), re.compile(f"(?:{PLAIN_PARTS})+")
@@ -135,60 +139,137 @@ def fillings(lengths: list[int], left: np.ndarray, room: int, effort: int) -> It
         open_room += chosen.pop()
 
 
-def bin_completion(counts: np.ndarray, capacity: int, effort: int = 20_000) -> list[tuple[int, list[int]]]:
-    """Patterns of lengths and how often each is used, covering ``counts[length]`` pieces of every length.
+def undominated_fillings(lengths: list[int], left: np.ndarray, room: int, waste: int, sums: list[int], steps: Iterator[int]) -> Iterator[list[int]]:
+    """Every way to fill ``room`` around the largest piece, ``lengths[0]`` of those left, that no other way dominates.
 
-    Branch and bound over sequences: the largest piece left is completed by its
-    undominated fillings in order of waste, and a filling is used as often as
-    pieces last, so the work depends on the number of different lengths, not of
-    pieces.  The first descent is the incumbent; a branch is left once the pieces
-    still open, packed without waste, can't beat it.  ``effort`` bounds the
-    steps of each search; beyond it the incumbent stands.
+    One way dominates another if it holds a piece left out there in place of
+    pieces that together are no longer: what they leave then fits wherever that
+    piece would go.  At most ``waste`` stays free.  Bit x of ``sums[i]`` tells
+    whether pieces from ``lengths[i]`` on can take x, so hopeless branches end early.
     """
-    sizes = np.arange(capacity + 1)
-    bound = -(-int((counts * sizes).sum()) // capacity)
-    best: list[tuple[int, list[int]]] = []
-    fewest, tries = np.inf, 0
+    first = next(i for i, x in enumerate(lengths) if left[x])
+    others = sum(1 << x for x in lengths[first:] if left[x])
+
+    def dominated(chosen: list[int], free: int) -> bool:
+        one, many = 0, 0
+        for size in chosen[1:]:
+            many |= (one | many) << size
+            one |= 1 << size
+        out = others
+        for size in set(chosen):
+            if left[size] == chosen.count(size):
+                out &= ~(1 << size)
+        longer, reached = (1 | one | many) << 1, 1
+        while reached < free:
+            step = min(reached, free - reached)
+            longer, reached = longer | longer << step, reached + step
+        return bool(out & (many | longer if free else many))
+
+    def extended(at: int, free: int, chosen: list[int]) -> Iterator[list[int]]:
+        least = max(free - waste, 0)
+        for i in range(max(at, bisect.bisect_left(lengths, -free, key=int.__neg__)), len(lengths)):
+            if next(steps, None) is None or not sums[i] >> max(least, 1) & (1 << free - max(least, 1) + 1) - 1:
+                break
+            size = lengths[i]
+            for n in range(min(int(left[size]) - chosen.count(size), free // size), 0, -1):
+                yield from extended(i + 1, free - n * size, chosen + [size] * n)
+        if free <= waste and not dominated(chosen, free):
+            yield chosen
+
+    return extended(first, room - lengths[first], [lengths[first]])
+
+
+def completed(counts: np.ndarray, capacity: int, sequences: int, halvings: int, effort: int) -> list[tuple[int, list[int]]] | None:
+    """Patterns that need at most ``sequences``, or None if none were found within ``effort`` steps.
+
+    A pattern is used as often as pieces last, or half as often, and so on
+    ``halvings`` times; down to single uses, every packing can be reached.
+    """
+    lengths = np.flatnonzero(counts)[::-1].tolist()
+    sums, reachable = [0] * len(lengths), 1
+    for i in reversed(range(len(lengths))):
+        copies, taken = min(int(counts[lengths[i]]), capacity // lengths[i]), 1
+        while copies:
+            reachable |= reachable << min(taken, copies) * lengths[i] & (2 << capacity) - 1
+            copies, taken = copies - min(taken, copies), 2 * taken
+        sums[i] = reachable
+    left, free = counts.copy(), sequences * capacity - int(counts @ np.arange(capacity + 1))
+    steps = iter(range(effort + 2 * NODE_STEPS * len(lengths)))  # so that even many lengths can be used up once
+    met: dict[int, int] = {}
+
+    def branches(free: int) -> Iterator[tuple[int, list[int]]]:
+        for halved in range(halvings + 1):
+            for pattern in undominated_fillings(lengths, left, capacity, min(free, capacity), sums, steps):
+                waste = capacity - sum(pattern)
+                most = min(int(left[x]) // pattern.count(x) for x in set(pattern))
+                if times := min(most, free // waste if waste else most) >> halved:
+                    yield times, pattern
 
-    def branches(left: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-        lengths = np.flatnonzero(left)[::-1].tolist()
-        largest = lengths[0]
-        left = left.copy()
-        left[largest] -= 1
-        options = [[largest, *f] for f in fillings(lengths, left, capacity - largest, effort)]
-        left[largest] += 1
-        for pattern in reversed(options):
-            yield int(min(left[x] // pattern.count(x) for x in set(pattern))), pattern
-
-    left, used = counts.copy(), 0
     path: list[tuple[int, list[int]]] = []
-    stack = [branches(left)] if left.any() else []
-    while stack:
-        step = next(stack[-1], None)
-        if step is None or tries > effort // 100 and best:
-            stack.pop()
-            if path:
-                times, pattern = path.pop()
-                used -= times
-                np.add.at(left, pattern, times)
-            if tries > effort // 100 and best:
-                break
-            continue
-        times, pattern = step
-        np.subtract.at(left, pattern, times)
-        used += times
-        if used + -(-int((left * sizes).sum()) // capacity) < fewest:
+    stack = [branches(free)]
+    while stack and next(itertools.islice(steps, NODE_STEPS, None), None) is not None:
+        if step := next(stack[-1], None):
+            times, pattern = step
+            np.subtract.at(left, pattern, times)
+            free -= times * (capacity - sum(pattern))
             path.append(step)
-            if left.any():
-                stack.append(branches(left))
-                continue
-            best, fewest, tries = list(path), used, tries + 1
-            if fewest == bound:
-                break
-            path.pop()
-        tries += 1
-        used -= times
-        np.add.at(left, pattern, times)
+            if not left.any():
+                return path
+            state = hash(left.tobytes())
+            new = met.get(state, -1) < free
+            met[state] = max(free, met.get(state, -1))
+            stack.append(branches(free) if new else iter(()))
+            continue
+        stack.pop()
+        if path:
+            times, pattern = path.pop()
+            np.add.at(left, pattern, times)
+            free += times * (capacity - sum(pattern))
+    return None
+
+
+def fewest_possible(counts: np.ndarray, capacity: int) -> int:
+    """Sequences needed at least: by volume, and as two pieces over half the capacity never share one."""
+    sizes = np.arange(capacity + 1)
+    number, volume = np.cumsum(counts), np.cumsum(counts * sizes)
+    half = capacity // 2
+    small = np.arange(1, half + 1)  # pieces shorter than this are left out of account
+    alone = number[-1] - number[capacity - small]
+    large = number[capacity - small] - number[half]
+    open_room = large * capacity - (volume[capacity - small] - volume[half])
+    more = -(-(volume[half] - volume[small - 1] - open_room) // capacity)
+    return max(-(-int(volume[-1]) // capacity), int((alone + large + np.maximum(more, 0)).max(initial=0)))
+
+
+def bin_completion(counts: np.ndarray, capacity: int, effort: int = 20_000) -> list[tuple[int, list[int]]]:
+    """Patterns of lengths and how often each is used, covering ``counts[length]`` pieces of every length.
+
+    The largest piece left is completed by the filling that wastes least, as
+    often as pieces last, so the work depends on the number of different
+    lengths, not of pieces.  If that takes more sequences than the lower bound,
+    branch and bound over all undominated fillings looks for fewer, halving the
+    range between the bound and the best packing.  ``effort`` limits the steps
+    of each search: if one reaches it, the result can lie above the fewest
+    possible, by no more than its distance from ``fewest_possible``.
+    """
+    left, best = counts.copy(), []
+    while left.any():
+        lengths = np.flatnonzero(left)[::-1].tolist()
+        left[lengths[0]] -= 1
+        *_, filling = fillings(lengths, left, capacity - lengths[0], effort)
+        left[lengths[0]] += 1
+        pattern = [lengths[0], *filling]
+        best.append((int(min(left[x] // pattern.count(x) for x in set(pattern))), pattern))
+        np.subtract.at(left, pattern, best[-1][0])
+    fewest, bound = sum(times for times, _ in best), fewest_possible(counts, capacity)
+    for halvings in range(int(counts.max()).bit_length()):
+        low = bound
+        while low < fewest:
+            middle = (low + fewest) // 2
+            if found := completed(counts, capacity, middle, halvings, effort):
+                best, fewest = found, sum(times for times, _ in found)
+            else:
+                low = middle + 1
     return best
 
 

@@ -119,6 +119,16 @@ def test_bin_completion_is_optimal_for_small_inputs(seed):
     assert sum(times for times, _ in plan) == fewest(items, ())
 
 
+@pytest.mark.parametrize("copies", [1, 3, 10, 1000])
+def test_groups_of_copies_are_packed_without_an_extra_sequence(copies):
+    lengths = [884, 748, 680, 612, 612, 544, 544, 544, 544, 408]
+    counts = np.bincount(lengths, minlength=2049) * copies
+    plan = packing.bin_completion(counts, 2048)
+    assert sum(times for times, _ in plan) == 3 * copies
+    assert all(sum(pattern) <= 2048 for _, pattern in plan)
+    assert (sum(times * np.bincount(pattern, minlength=2049) for times, pattern in plan) == counts).all()
+
+
 def spans_by_scan(text):
     """Valid addresses and numbers found with plain patterns."""
     def luhn(digits):
