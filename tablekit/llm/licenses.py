@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import importlib.resources
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -23,7 +25,37 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this is free and unencumbered software released into the public domain": "public-domain",
+    # usual short wordings, whatever stands around them
+    "mit license": "mit",
+    "mit licence": "mit",
+    "mit licensed": "mit",
+    "licensed under mit": "mit",
+    "license identifier mit": "mit",
+    "apache license": "apache",
+    "apache licence": "apache",
+    "apache licensed": "apache",
+    "apache software license": "apache",
+    "apache 2 0 license": "apache",
+    "license identifier apache 2 0": "apache",
+    "bsd license": "bsd",
+    "bsd licence": "bsd",
+    "bsd licensed": "bsd",
+    "bsd style license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "mozilla public license": "mpl",
+    "mozilla public licence": "mpl",
+    "license identifier mpl 2 0": "mpl",
+    "gnu gpl": "gpl",
+    "gpl license": "gpl",
+    "gpl licensed": "gpl",
+    "under the gpl": "gpl",
+    "released into the public domain": "public-domain",
+    "dedicated to the public domain": "public-domain",
+    "placed in the public domain": "public-domain",
 }
+#: Whole license texts beside this module, without titles and copyright lines; those of the GPL hold its phrase.
+WHOLE_TEXTS = {"mit.txt": "mit", "bsd_2_clause.txt": "bsd", "bsd_3_clause.txt": "bsd", "apache.txt": "apache", "mpl.txt": "mpl"}
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -32,7 +64,7 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Template:
     """Words of a license notice and how many different ones a block must hold."""
 
@@ -41,10 +73,31 @@ class Template:
     in_order: bool
     needed: int
 
+    @functools.cached_property
+    def own(self) -> frozenset[bytes]:
+        return frozenset(self.words)
+
+    def held(self, words: list[bytes], starts: list[int]) -> Iterator[tuple[int, int]]:
+        """How many different words of the template the blocks at ascending ``starts`` hold."""
+        inside: Counter = Counter()
+        low = high = 0
+        for start in starts:
+            end = min(start + len(self.words), len(words))
+            for word in words[low : min(start, high)]:
+                if word in self.own:
+                    inside[word] -= 1
+                    if not inside[word]:
+                        del inside[word]
+            inside.update(filter(self.own.__contains__, words[max(start, high) : end]))
+            low, high = start, end
+            yield start, len(inside)
+
 
 def templates(threshold: float) -> list[Template]:
+    folder = importlib.resources.files("tablekit.llm") / "license_texts"
+    notices = NOTICES | {(folder / name).read_text("utf-8"): label for name, label in WHOLE_TEXTS.items()}
     out = [Template(tuple(words_of(t)), label, True, len(set(words_of(t)))) for t, label in PHRASES.items()]
-    return out + [Template(tuple(words_of(t)), label, False, math.ceil(threshold * len(set(words_of(t))))) for t, label in NOTICES.items()]
+    return out + [Template(tuple(words_of(t)), label, False, math.ceil(threshold * len(set(words_of(t))))) for t, label in notices.items()]
 
 
 def word_counts(docs: DataFrame, text: str, words: set[bytes]) -> Counter:
@@ -68,7 +121,7 @@ class BlockJoin:
     of a template's words must hold one of its first, rarest ones (prefix
     filter), must be long enough (length filter), and what stands from that word
     on in the order must still suffice (positional filter); only the rest is
-    compared.
+    compared, and only where the whole text holds enough of the words.
     """
 
     def __init__(self, wanted: list[Template], counts: Counter) -> None:
@@ -81,23 +134,26 @@ class BlockJoin:
 
     def blocks(self, words: list[bytes]) -> list[tuple[int, int, str, bool, float]]:
         """Start, length, label, whether a phrase, and share of the template's words; of overlapping notices the best."""
-        if self.prefixes.keys().isdisjoint(words):
+        known = set(words)
+        possible: dict[bytes, list[Template]] = {}
+        for word in self.prefixes.keys() & known:
+            if enough := [t for t in self.prefixes[word] if len(t.own & known) >= t.needed]:
+                possible[word] = enough
+        if not possible:
             return []
         candidates: dict[Template, set[int]] = {}
         for at, word in enumerate(words):
-            for template in self.prefixes.get(word, ()):
+            for template in possible.get(word, ()):
                 size = len(template.words)
                 last = len(words) - (size if template.in_order else template.needed)
                 candidates.setdefault(template, set()).update(range(max(0, at - size + 1), min(at, last) + 1))
         found = []
         for template, starts in candidates.items():
-            size, own, best = len(template.words), set(template.words), None
-            for start in sorted(starts):
-                block = words[start : start + size]
-                held = len(own.intersection(block))
-                if held < template.needed or template.in_order and tuple(block) != template.words:
+            size, best = len(template.words), None
+            for start, held in template.held(words, sorted(starts)):
+                if held < template.needed or template.in_order and tuple(words[start : start + size]) != template.words:
                     continue
-                here = (start, size if template.in_order else len(block), template.label, template.in_order, held / len(own))
+                here = (start, min(size, len(words) - start), template.label, template.in_order, held / len(template.own))
                 if template.in_order:
                     found.append(here)
                 elif best is None or start >= best[0] + size:

@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
+import importlib.resources
 import json
 import random
 import re
@@ -68,6 +69,17 @@ def test_license_join_equals_comparing_every_block(spark):
         assert {b["label"] for b in r["blocks"] if not b["phrase"]} == labels
 
 
+def test_usual_wordings_and_whole_licenses_are_found(spark):
+    mit, apache = ((importlib.resources.files("tablekit.llm") / "license_texts" / name).read_text() for name in ("mit.txt", "apache.txt"))
+    cut = apache[apache.index("Definitions") : apache.index("APPENDIX")].replace("Apache", "Our")
+    reworded = mit[mit.index("restriction") :].replace("THE SOFTWARE", "THE PROGRAM")
+    wanted = {"Licensed under the MIT License": {"mit"}, "Licensed under the Apache License": {"apache"}, "code is BSD-3-Clause": {"bsd"},
+              "SPDX-License-Identifier: MPL-2.0": {"mpl"}, "ours " * 50 + reworded: {"mit"}, "ours " * 50 + cut + " end" * 50: {"apache"},
+              "the license of a driver from MIT": set()}
+    found = {r["doc_id"]: {b["label"] for b in r["blocks"]} for r in licenses.license_blocks(frame(spark, list(wanted))).collect()}
+    assert [found[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_quality_is_learned_from_few_labels(spark):
     rng = random.Random(3)
     texts = [sentence(rng, "abcdeft", 30) if i % 3 else " ".join(w.upper() + "!!" for w in sentence(rng, "abcdeft", 30).split()) for i in range(400)]
