@@ -27,9 +27,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so one row stays of several
+    with the same id, and a document without an id stays if its group has no other.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    ranked = rows.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    first = simhash.near_duplicate_groups(ranked, key="_rank").where("_rank <=> component_id").select("_rank._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablekit.llm import bit_slices, byte_pair, components, language_id, licenses, order_minhash, packing, personal_data, quality, simhash, tool_calls
 from tablekit.llm.tables import tokenizer_file
 
@@ -289,3 +290,12 @@ def test_fingerprint_counts_bits_of_shingle_hashes(spark):
     rows = {r["doc_id"]: r for r in simhash.near_duplicate_groups(frame(spark, ODD_TEXTS)).collect()}
     assert [rows[i]["component_id"] for i in (0, 1, 2, 6, 7)] == [0, 0, 0, 6, 6] and rows[0]["fp"] == 0
     assert simhash.near_duplicate_groups(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(10)
+    a, b, c, d = (sentence(rng, "abcdefgh", 40) for _ in range(4))
+    rows = [(3, a), (2, a), (2, a), (None, a), (None, b), (None, c), (None, c), (7, d), (7, d), (7, sentence(rng, "abcdefgh", 40))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS)
+    kept = sorted(((r["doc_id"], r["text"]) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()), key=str)
+    assert kept == sorted([(2, a), (None, b), (None, c), (7, d), rows[-1]], key=str)
