@@ -14,9 +14,13 @@ from tablekit.llm.tables import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the model knows; one without a language gets the predicted one."""
-    found = docs.withColumn("found", language_id.language(F.col("text"), language_id.train_on_documents(docs)))
-    kept = found.where((F.col("found.lang_pred") != language_id.UNDETERMINED) & (F.col("found.score") >= 0.5))
+    """Keep documents in a language that the model knows; one without a language gets the predicted one.
+
+    A short text may fit several languages alike; it stays.
+    """
+    model = language_id.train_on_documents(docs)
+    found = docs.withColumn("found", language_id.language(F.col("text"), model)).withColumn("fits", language_id.fits(F.col("text"), model))
+    kept = found.where((F.col("found.lang_pred") != language_id.UNDETERMINED) & F.col("fits"))
     return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(docs.columns)
 
 

@@ -108,6 +108,14 @@ class PieceModel:
                 scale += np.log(top)
         return alpha, scale
 
+    def letters(self, least: float = 1e-5) -> tuple[set[str], bool]:
+        """Letters that make up at least a share ``least`` of some language, and whether letters without a piece do."""
+        shares: dict[str, np.ndarray] = {}
+        for piece, i in self.pieces.items():
+            for letter in piece.removeprefix("▁"):
+                shares[letter] = shares.get(letter, 0) + self.chances[i]
+        return {x for x, share in shares.items() if (share >= least).any()}, bool((self.chances[-1] >= least).any())
+
     def learn(self, words: set[str]) -> None:
         """Score words not met before."""
         if self.scores is None or len(self.known) + len(words) > REMEMBERED:
@@ -197,6 +205,23 @@ def language(text: Column, model: PieceModel) -> Column:
     return predict(text)
 
 
+def fits(text: Column, model: PieceModel) -> Column:
+    """Whether at least half of a text's letters are in use in some learned language."""
+    usual, others = model.letters()
+    strange = {x for piece in model.pieces for x in piece} - usual
+
+    @F.pandas_udf("boolean")
+    def check(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            found = []
+            for text in batch:
+                counts = [(x in usual or others and x not in strange, n) for x, n in Counter((text or "").lower()).items() if x.isalpha()]
+                found.append(2 * sum(n for known, n in counts if known) >= sum(n for _, n in counts) > 0)
+            yield pd.Series(found, dtype=bool)
+
+    return check(text)
+
+
 def held_out(key: Column) -> Column:
     """Whether a row is kept out of training: one third of all keys."""
     return F.crc32(key.cast("string")) % 3 == 1

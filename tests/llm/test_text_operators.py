@@ -299,3 +299,13 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS)
     kept = sorted(((r["doc_id"], r["text"]) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()), key=str)
     assert kept == sorted([(2, a), (None, b), (None, c), (7, d), rows[-1]], key=str)
+
+
+def test_texts_that_fit_several_languages_stay(spark):
+    rng = random.Random(11)
+    letters = {"aa": "abcdefg", "bb": "defghij", "cc": "efgabij"}
+    rows = [(i, sentence(rng, letters[x], 30), x) for i, x in enumerate(list(letters) * 100)]
+    rows += [(1000 + i, "de", x) for i, x in enumerate(list(letters) * 20)] + [(2000, "日本語の文章", None), (2001, "12 !", "aa"), (2002, None, "aa")]
+    docs = spark.createDataFrame([(i, t, x, "s", len(t or "")) for i, t, x in rows], DOCS)
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {i for i, _, _ in rows if i < 2000}
