@@ -15,6 +15,10 @@ PLACE = (1 << PLACE_BITS) - 1
 #: Hashes of tuples in a fingerprint, four hexadecimal digits each.
 TUPLES = 64
 NEIGHBOUR_PARTS = 8
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Characters of a word beyond which each one counts as a word.
+LONGEST_WORD = 64
 
 
 def points(n: int) -> list[int]:
@@ -23,6 +27,13 @@ def points(n: int) -> list[int]:
     return [x & ~PLACE for x in drawn]
 
 
+def words_of(text: Column) -> Column:
+    """Words between white space; each letter of a script without spaces, and each one far into a very long word, is a word."""
+    cuts = rf"\s+|(?<={UNSPACED})(?=\S)|(?<=\S)(?={UNSPACED})|(?<=\S{{{LONGEST_WORD}}})(?=\S)"
+    text = F.trim(text)
+    return F.when(text.rlike(rf"{UNSPACED}|\S{{{LONGEST_WORD + 1}}}"), F.split(text, cuts)).otherwise(F.split(text, r"\s+"))
+
+
 def with_elements(rows: DataFrame, text: str, words: int) -> DataFrame:
     """Add ``elements``: one long per k-mer of ``words`` words, hash above and place below.
 
@@ -31,7 +42,7 @@ def with_elements(rows: DataFrame, text: str, words: int) -> DataFrame:
     left neighbour, then two steps, then four, leads each to the first of its
     run.  A text with fewer words is a single k-mer.
     """
-    rows = rows.withColumn("w", F.split(F.trim(text), r"\s+"))
+    rows = rows.withColumn("w", words_of(F.col(text)))
     kmer = F.xxhash64
     hashed = F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - words, F.lit(0))), lambda i: kmer(
         *[F.get("w", i + k) for k in range(words)]).bitwiseAND(F.lit(~PLACE)).bitwiseOR(F.pmod(i, F.lit(PLACE + 1)).cast("long")))

@@ -309,3 +309,10 @@ def test_texts_that_fit_several_languages_stay(spark):
     docs = spark.createDataFrame([(i, t, x, "s", len(t or "")) for i, t, x in rows], DOCS)
     kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert kept == {i for i, _, _ in rows if i < 2000}
+
+
+def test_fingerprints_of_texts_without_spaces_follow_edits(spark):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices([chr(c) for c in range(first, first + 40)], k=600)) for first in (0x4E00, 0x3042, 0x0E01, 0x61) for _ in range(5)]
+    near = {r["doc_id"]: r["near_edited"] for r in order_minhash.compare_with_edits(frame(spark, texts)).collect()}
+    assert all(np.mean([near[i] for i in range(first, first + 5)]) > 0.15 for first in range(0, 20, 5))
