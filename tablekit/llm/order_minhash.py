@@ -122,21 +122,21 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     The edited text ends in the start of the next document (descending key, the
     first follows the last) in place of its own second half.  NULL texts count
-    as empty and NULL keys come last; repeated rows count once.  Other columns
-    are not read; an empty table gives an empty result.
+    as empty and NULL keys come last; every row gives a result, repeated ones
+    too.  Other columns are not read; an empty table gives an empty result.
     """
-    rows = with_neighbours(docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")), "key")
-    order = Window.partitionBy("part").orderBy("turn", F.desc_nulls_last("key"), F.xxhash64("text"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = with_neighbours(rows.withColumn("text_hash", F.xxhash64("text")), "key")
+    order = Window.partitionBy("part").orderBy("turn", F.desc_nulls_last("key"), "text_hash", "row")
     rows = rows.withColumn("next", F.coalesce(F.lead("text").over(order), F.lit(""))).withColumn("n_chars", F.length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next", F.lit(1), half))
     rows = rows.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256))
-    keys = ["part", "turn", "copy", "key", "n_chars", "edited_sha256"]
+    keys = ["part", "turn", "copy", "key", "text_hash", "row", "n_chars", "edited_sha256"]
     both = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "text"))
     prints = order_minhash(both, [*keys, "version"], "text")
     pairs = prints.groupBy(*keys).agg(F.max(F.when(F.col("version") == 0, F.col("tuples"))).alias("own"),
                                       F.max(F.when(F.col("version") == 1, F.col("tuples"))).alias("edited"))
-    order = Window.partitionBy("part").orderBy("turn", F.desc_nulls_last("key"), "n_chars", "edited_sha256")
     pairs = pairs.withColumn("next", F.coalesce(F.lead("own").over(order), F.col("own")))
 
     def digits(tuples: str) -> Column:

@@ -316,3 +316,9 @@ def test_fingerprints_of_texts_without_spaces_follow_edits(spark):
     texts = ["".join(rng.choices([chr(c) for c in range(first, first + 40)], k=600)) for first in (0x4E00, 0x3042, 0x0E01, 0x61) for _ in range(5)]
     near = {r["doc_id"]: r["near_edited"] for r in order_minhash.compare_with_edits(frame(spark, texts)).collect()}
     assert all(np.mean([near[i] for i in range(first, first + 5)]) > 0.15 for first in range(0, 20, 5))
+
+
+def test_every_repeated_row_has_a_fingerprint(spark):
+    docs = spark.createDataFrame([(1, "a b c d e")] * 3 + [(2, "")] * 2 + [(None, None)] * 2 + [(3, "x y z")], "doc_id long, text string")
+    rows = order_minhash.compare_with_edits(docs).collect()
+    assert sorted((r["doc_id"] or 0 for r in rows)) == [0, 0, 1, 1, 1, 2, 2, 3]
