@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 
@@ -104,6 +105,16 @@ def levels(calls: DataFrame) -> DataFrame:
     return settled.drop("turn")
 
 
+def told_apart(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``apart``: ``orphan`` for rows without ids, ``repeated`` for all but the first row of an id, else NULL."""
+    keys = ["conv_id", "call_id"]
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    first = rows.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct(*order, "row")).alias("first"))
+    rows = rows.join(first.select("first.row", F.lit(True).alias("leads")), "row", "left")
+    apart = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "orphan").when(F.col("leads").isNull(), "repeated")
+    return rows.withColumn("apart", apart).drop("row", "leads")
+
+
 def linked_records(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Canonical JSON records of conversations, each tool result right after its call.
 
@@ -117,15 +128,16 @@ def linked_records(messages: DataFrame, calls: DataFrame, results: DataFrame, sc
     status: ``ok``; for calls ``unanswered``, ``unordered`` (needs can't be met)
     or the first fault of the arguments; for results ``orphan`` without a call.
     A call or result without ids is an orphan of its own; of several with the
-    same id the first counts, by turn and place, or by content.  NULL texts
-    become null in JSON.  Other columns are not read.
+    same id the first counts, by turn and place, or by content, and the others
+    are ``repeated``.  NULL texts become null in JSON.  Other columns are not read.
     """
     keys = ["conv_id", "call_id"]
-    checked = (calls.groupBy(*keys).agg(F.min(F.struct("turn", "place", "name", "arguments")).alias("c")).select(*keys, "c.*")
-               .withColumn("a", checked_arguments(schemas)("name", "arguments")).drop("arguments").select("*", "a.*").drop("a"))
-    checked = stored(checked, "calls")
+    calls = told_apart(calls.select(*keys, "turn", "place", "name", "arguments"), ["turn", "place", "name", "arguments"])
+    calls = stored(calls.withColumn("a", checked_arguments(schemas)("name", "arguments")).drop("arguments").select("*", "a.*").drop("a"), "calls")
+    results = told_apart(results.select(*keys, "content"), ["content"])
+    checked = calls.where("apart is null").drop("apart")
     ordered = checked.join(levels(checked), keys, "left")
-    answers = results.groupBy(*keys).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    answers = results.where("apart is null").select(*keys, "content", F.lit(True).alias("answered"))
     both = ordered.withColumn("called", F.lit(True)).hint("shuffle_hash").join(answers, keys, "full")
 
     @F.pandas_udf("string")
@@ -149,6 +161,12 @@ def linked_records(messages: DataFrame, calls: DataFrame, results: DataFrame, sc
         both.where("answered").select("conv_id", "turn", "level", "place", F.lit("result").alias("kind"), "call_id",
                                       F.when(F.col("called"), "ok").otherwise("orphan").alias("status"), F.lit("tool").alias("role"),
                                       F.col("content").alias("text"), none.alias("name"), none.alias("arguments")),
+        calls.where("apart is not null").select("conv_id", "turn", F.lit(None).cast("int").alias("level"), "place", F.lit("call").alias("kind"), "call_id",
+                                                F.col("apart").alias("status"), F.lit("call").alias("role"), none.alias("text"), "name", "arguments"),
+        results.where("apart is not null").select("conv_id", F.lit(None).cast("int").alias("turn"), F.lit(None).cast("int").alias("level"),
+                                                  F.lit(None).cast("int").alias("place"), F.lit("result").alias("kind"), "call_id",
+                                                  F.col("apart").alias("status"), F.lit("tool").alias("role"), F.col("content").alias("text"),
+                                                  none.alias("name"), none.alias("arguments")),
     ]
-    return rows[0].unionByName(rows[1]).unionByName(rows[2]).select(
+    return functools.reduce(DataFrame.unionByName, rows).select(
         "conv_id", "turn", "level", "place", "kind", "call_id", "status", record("role", "text", "call_id", "name", "arguments").alias("record"))

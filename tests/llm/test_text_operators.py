@@ -322,3 +322,16 @@ def test_every_repeated_row_has_a_fingerprint(spark):
     docs = spark.createDataFrame([(1, "a b c d e")] * 3 + [(2, "")] * 2 + [(None, None)] * 2 + [(3, "x y z")], "doc_id long, text string")
     rows = order_minhash.compare_with_edits(docs).collect()
     assert sorted((r["doc_id"] or 0 for r in rows)) == [0, 0, 1, 1, 1, 2, 2, 3]
+
+
+def test_calls_and_results_without_or_with_used_ids_stay(spark):
+    # made-up calls and results
+    calls = [(1, 1, 0, None, "add", '{"x": 1}'), (1, 1, 1, None, "add", '{"x": 2}'), (1, 1, 2, "a", "add", '{"x": 3}'), (1, 2, 0, "a", "add", '{"x": 4}')]
+    results = [(1, None, "p"), (1, None, "q"), (1, "a", "r"), (1, "a", "s"), (1, "a", "s")]
+    out = tool_calls.linked_records(
+        spark.createDataFrame([], "conv_id long, turn int, role string, text string"),
+        spark.createDataFrame(calls, "conv_id long, turn int, place int, call_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, content string"), SCHEMAS).collect()
+    assert sorted((r["kind"], r["call_id"] or "", r["status"]) for r in out) == [
+        ("call", "", "orphan"), ("call", "", "orphan"), ("call", "a", "ok"), ("call", "a", "repeated"),
+        ("result", "", "orphan"), ("result", "", "orphan"), ("result", "a", "ok"), ("result", "a", "repeated"), ("result", "a", "repeated")]
