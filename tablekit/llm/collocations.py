@@ -9,10 +9,12 @@ one word form the next longer phrase.  So one step counts phrases of any length.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ SEPARATORS = re.compile(rb"[.,;:!?\n-\r]")
 #: Marks the end of a piece among words; such a byte is never part of UTF-8 text.
 BREAK = b"\xff"
 #: Words that one task counts at a time.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 21
 #: Ids on one side of a tile, and how many pairs a tile needs to be counted by direct addresses.
 TILE, DENSE = 512, 512 * 512 // 4
 
@@ -38,17 +40,32 @@ class Numbering(dict):
         return number
 
 
+def packed(codes: np.ndarray) -> bytes:
+    return zlib.compress(codes.astype(np.int32).tobytes(), 1)
+
+
+def unpacked(codes: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(codes), np.int32)
+
+
 def word_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number the words of each language's texts; gives the words, their counts and the texts as numbers."""
+    """Number the words of each language's texts, in chunks of bounded size.
+
+    A chunk has one row for each of its words (``code`` and its count ``n``)
+    and one row without a code that holds the texts as numbers (``codes``).
+    """
     open_chunks: dict[str, tuple[Numbering, list[np.ndarray]]] = {}
-    size = 0
+    size, chunk = 0, TaskContext.get().partitionId() << 32
 
     def closed() -> Iterator[pd.DataFrame]:
+        nonlocal chunk
         for lang, (numbers, texts) in open_chunks.items():
             codes = np.concatenate(texts)
             counts = np.bincount(codes[codes >= 0], minlength=len(numbers) - 1)
             words = [word.decode() for word in numbers if word != BREAK]
-            yield pd.DataFrame({"lang": [lang], "codes": [codes.tobytes()], "words": [words], "counts": [counts]})
+            yield pd.DataFrame({"chunk": chunk, "lang": lang, "codes": None, "code": range(len(words)), "phrase": words, "n": counts})
+            yield pd.DataFrame({"chunk": [chunk], "lang": lang, "codes": packed(codes), "code": None, "phrase": None, "n": None})
+            chunk += 1
         open_chunks.clear()
 
     for batch in batches:
@@ -95,16 +112,17 @@ def paired_chunk(chunk: pd.DataFrame, ranks: pd.DataFrame) -> pd.DataFrame:
     """Pair the neighbouring frequent phrases of a chunk; ``ranks`` gives the id of each of its frequent numbers."""
     ranks = ranks.sort_values("id")
     ids = ranks["id"].to_numpy()
-    codes = np.frombuffer(chunk["codes"][0], np.int32)
+    codes = unpacked(chunk["codes"][0])
     rank = np.full(codes.max(initial=-1) + 2, -1, np.int64)  # the last cell answers for -1
     rank[ranks["code"].to_numpy()] = np.arange(len(ids))
     codes = rank[codes]
     near = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
     pairs, counts, place = counted_pairs(codes[near], codes[near + 1])
-    # Pairs that don't overlap are set apart by one -1.
-    apart = np.flatnonzero(np.diff(near) > 1) + 1
-    return pd.DataFrame({"lang": chunk["lang"], "codes": [np.insert(place, apart, -1).astype(np.int32).tobytes()],
-                         "first": [ids[pairs >> 32]], "second": [ids[pairs & 0xFFFFFFFF]], "counts": [counts]})
+    apart = np.flatnonzero(np.diff(near) > 1) + 1  # pairs that don't overlap are set apart by one -1
+    name = chunk["chunk"][0]
+    return pd.concat([
+        pd.DataFrame({"chunk": name, "codes": None, "code": range(len(pairs)), "first": ids[pairs >> 32], "second": ids[pairs & 0xFFFFFFFF], "n": counts}),
+        pd.DataFrame({"chunk": [name], "codes": packed(np.insert(place, apart, -1))})])
 
 
 def ranked(phrases: DataFrame, name: str) -> DataFrame:
@@ -121,31 +139,26 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[list[Da
     of the phrases without its last and without its first word.  Also returns
     the number of words of every language.
     """
-    def numbered(chunks: DataFrame, name: str) -> DataFrame:
-        return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), name)
-
-    def entries(chunks: DataFrame, *parts: str) -> DataFrame:
-        return chunks.select("chunk", "lang", F.posexplode(F.arrays_zip(*parts, "counts")).alias("code", "e")).select("chunk", "lang", "code", "e.*")
-
-    chunks = numbered(docs.mapInPandas(word_chunks, "lang string, codes binary, words array<string>, counts array<long>"), "words")
-    words = entries(chunks, "words").withColumnRenamed("words", "phrase")
+    chunks = stored(docs.mapInPandas(word_chunks, "chunk long, lang string, codes binary, code int, phrase string, n long"), "words")
+    words = chunks.where("code is not null")
     none = F.array().cast("array<long>")
-    counts = words.groupBy("lang", "phrase").agg(F.sum("counts").alias("n"))
-    phrases = [ranked(counts.where(F.col("n") >= least).withColumns({"heads": none, "tails": none}), "phrases-1")]
-    totals = words.groupBy("lang").agg(F.sum("counts").alias("total"))
-    known = words.join(phrases[0].select("lang", "phrase", "id"), ["lang", "phrase"]).select(F.col("chunk").alias("of"), "code", "id")
+    counts = words.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    phrases = [ranked(counts.withColumns({"heads": none, "tails": none}), "phrases-1")]
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    known = words.drop("n").join(phrases[0], ["lang", "phrase"])
     for length in range(2, longest + 1):
-        pairs = (chunks.select("chunk", "lang", "codes").groupBy("chunk").cogroup(known.groupBy("of"))
-                 .applyInPandas(paired_chunk, "lang string, codes binary, first array<long>, second array<long>, counts array<long>"))
-        chunks = numbered(pairs, f"pairs-{length}")
-        entry = entries(chunks, "first", "second")
-        counts = entry.groupBy("lang", "first", "second").agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
+        texts = chunks.where("code is null").select("chunk", "codes")
+        pairs = (texts.groupBy("chunk").cogroup(known.select(F.col("chunk").alias("of"), "code", "id").groupBy("of"))
+                 .applyInPandas(paired_chunk, "chunk long, codes binary, code int, first long, second long, n long"))
+        chunks = stored(pairs, f"pairs-{length}")
+        entries = chunks.where("code is not null")
+        counts = entries.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         shorter = phrases[-1]
-        first = shorter.select(F.col("id").alias("first"), F.col("phrase").alias("begin"), F.concat("heads", F.array("n")).alias("heads"))
+        first = shorter.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"), F.concat("heads", F.array("n")).alias("heads"))
         second = shorter.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("end"), F.concat(F.array("n"), "tails").alias("tails"))
         longer = counts.join(first, "first").join(second, "second").withColumn("phrase", F.concat_ws(" ", "begin", "end")).drop("begin", "end")
         phrases.append(ranked(longer, f"phrases-{length}"))
-        known = entry.join(phrases[-1].select("first", "second", "id"), ["first", "second"]).select(F.col("chunk").alias("of"), "code", "id")
+        known = entries.select("chunk", "code", "first", "second").join(phrases[-1].select("first", "second", "id"), ["first", "second"])
     return phrases, totals
 
 
