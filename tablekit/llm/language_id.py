@@ -38,6 +38,8 @@ def stretch_hash(letters: str) -> int:
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters; runs beyond ``LONGEST_WORD`` come in parts, none is left out."""
     words = LETTERS.findall(text.lower()) if text else []
+    if words and not "".join(words).isalpha():  # numerals such as ½ stand among letters here
+        words = "".join(x if x.isalpha() else " " for x in " ".join(words)).split()
     if words and len(max(words, key=len)) > LONGEST_WORD:
         words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
     return words
@@ -205,21 +207,25 @@ def language(text: Column, model: PieceModel) -> Column:
     return predict(text)
 
 
-def fits(text: Column, model: PieceModel) -> Column:
-    """Whether at least half of a text's letters are in use in some learned language."""
+def fitted_language(text: Column, model: PieceModel) -> Column:
+    """As ``language``, with ``fits``: whether at least half of a text's letters are in use in some learned language.
+
+    All three come from one pass; Spark doesn't repeat it where several of them are used.
+    """
     usual, others = model.letters()
     strange = {x for piece in model.pieces for x in piece} - usual
 
-    @F.pandas_udf("boolean")
-    def check(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def fits(text: str | None) -> bool:
+        counts = [(x in usual or others and x not in strange, n) for x, n in Counter((text or "").lower()).items() if x.isalpha()]
+        return 2 * sum(n for known, n in counts if known) >= sum(n for _, n in counts) > 0
+
+    @F.pandas_udf("lang_pred string, score double, fits boolean")
+    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            found = []
-            for text in batch:
-                counts = [(x in usual or others and x not in strange, n) for x, n in Counter((text or "").lower()).items() if x.isalpha()]
-                found.append(2 * sum(n for known, n in counts if known) >= sum(n for _, n in counts) > 0)
-            yield pd.Series(found, dtype=bool)
+            found = [(*guess, fits(text)) for guess, text in zip(model.predict(batch.tolist()), batch)]
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "fits"])
 
-    return check(text)
+    return predict.asNondeterministic()(text)
 
 
 def held_out(key: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from tablekit.llm.tables import stored
 #: An argument of this form stands for the result of another call: {"$result": "<call id>"}.
 REFERENCE = "$result"
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
+#: Schema keywords that are checked, and those that only describe a value; any other is reported, not passed over.
+CHECKED = {"type", "enum", "minimum", "maximum", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
+DESCRIPTIVE = {"title", "description", "default", "examples", "format", "$schema", "$id", "$comment"}
 
 
 def canonical(value: object) -> str:
@@ -26,17 +30,26 @@ def is_reference(value: object) -> bool:
     return isinstance(value, dict) and value.keys() == {REFERENCE} and isinstance(value[REFERENCE], str)
 
 
+def has_type(value: object, kind: str) -> bool:
+    if kind in ("number", "integer"):
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and math.isfinite(value) and (kind == "number" or value == int(value))
+    return kind in TYPES and isinstance(value, TYPES[kind])
+
+
 def fault(value: object, schema: dict, place: str = "arguments") -> str | None:
-    """First way in which a value breaks a JSON schema (type, enum, required, properties, items, bounds), or None."""
+    """First way in which a value breaks a JSON schema, or None; see ``CHECKED`` for the keywords."""
     if is_reference(value):
         return None  # known only once the other call has run
-    kind = schema.get("type")
-    if kind in ("number", "integer"):
-        fits = isinstance(value, (int, float)) and not isinstance(value, bool) and math.isfinite(value) and (kind == "number" or value == int(value))
-    else:
-        fits = kind is None or isinstance(value, TYPES[kind])
-    if not fits:
-        return f"{place}: not {kind}"
+    if unknown := sorted(schema.keys() - CHECKED - DESCRIPTIVE):
+        return f"{place}: the schema's {unknown[0]} can't be checked"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, kind) for kind in kinds):
+        return f"{place}: not {' or '.join(kinds)}"
+    if "anyOf" in schema and all(fault(value, choice, place) for choice in schema["anyOf"]):
+        return f"{place}: fits none of the choices"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        return f"{place}: breaks the pattern"
     if "enum" in schema and value not in schema["enum"]:
         return f"{place}: not among the allowed values"
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -49,7 +62,8 @@ def fault(value: object, schema: dict, place: str = "arguments") -> str | None:
             return f"{place}.{missing[0]}: missing"
         if schema.get("additionalProperties") is False and (extra := sorted(value.keys() - known.keys())):
             return f"{place}.{extra[0]}: unknown"
-        parts = [(x, known.get(k, {}), f"{place}.{k}") for k, x in sorted(value.items())]
+        others = schema.get("additionalProperties", {})
+        parts = [(x, known.get(k, others if isinstance(others, dict) else {}), f"{place}.{k}") for k, x in sorted(value.items())]
     else:
         parts = []
     return next((f for part in parts if (f := fault(*part))), None)
