@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import language_id, packing, personal_data, quality, simhash
-from tablekit.llm.tables import read_table, stored
+from tablekit.llm.tables import read_table, stored, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -19,15 +19,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     A short text may fit several languages alike; it stays.
     """
     model = language_id.train_on_documents(docs)
-    found = docs.withColumn("found", language_id.language(F.col("text"), model)).withColumn("fits", language_id.fits(F.col("text"), model))
-    kept = found.where((F.col("found.lang_pred") != language_id.UNDETERMINED) & F.col("fits"))
-    return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(docs.columns)
+    found = unused(docs, "found")
+    texts = docs.withColumn(found, language_id.fitted_language(F.col("text"), model))
+    kept = texts.where((F.col(f"{found}.lang_pred") != language_id.UNDETERMINED) & F.col(f"{found}.fits"))
+    return kept.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the co-trained classifier takes for good ones."""
     model = quality.train(docs, read_table(spark, folder, "labels"))
-    return docs.withColumn("found", quality.quality(docs, model)).where("found.score >= 0.5").select(docs.columns)
+    found = unused(docs, "found")
+    return docs.withColumn(found, quality.quality(docs, model)).where(F.col(f"{found}.score") >= 0.5).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,16 +38,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     Rows are told apart by a number of their own, so one row stays of several
     with the same id, and a document without an id stays if its group has no other.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    ranked = rows.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    first = simhash.near_duplicate_groups(ranked, key="_rank").where("_rank <=> component_id").select("_rank._row")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    row = unused(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("rank"), "text")
+    first = simhash.near_duplicate_groups(ranked, key="rank").where("rank <=> component_id").select(F.col("rank.row").alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in every text by its kind."""
-    spans = docs.withColumn("spans", personal_data.personal_spans(F.col("text"), personal_data.train(docs)))
-    clean = spans.withColumn("text", personal_data.redacted(F.col("text"), F.col("spans")))
+    spans = unused(docs, "spans")
+    marked = docs.withColumn(spans, personal_data.personal_spans(F.col("text"), personal_data.train(docs)))
+    clean = marked.withColumn("text", personal_data.redacted(F.col("text"), F.col(spans)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
