@@ -23,6 +23,10 @@ STAGE_SUFFIX = "__stage"
 BACKUP_SUFFIX = "__backup"
 DEFAULT_BUCKETS = 64
 STAGING_LIFECYCLE_DAYS = 1
+#: Properties under this prefix say what a run has done to a table's rows, so they don't outlive those rows.
+PROGRESS = "tablekit."
+#: Properties that keep what Spark's own table description can't: range clustering, and sort directions.
+RANGE_CLUSTERED, SORTED = "range_clustered_by", "sorted_by"
 
 
 class RunInterrupted(RuntimeError):
@@ -55,6 +59,7 @@ class Layout:
     ``partitioned_by`` columns go last; their type defaults to ``string``.
     Hash clustering (``clustered_by``) wins over range clustering; the bucket
     count applies only to hash clustering, and ``sorted_by`` alone is ignored.
+    A sort column may carry a direction (``"entry_ts desc"``); it ascends otherwise.
     ``files`` fixes the number of range-clustered files; by default adaptive
     execution sizes them from the shuffle settings.
     """
@@ -86,6 +91,27 @@ class Layout:
     def partition_names(self) -> list[str]:
         return [p.name for p in self.partitioned_by]
 
+    @property
+    def arranged(self) -> bool:
+        """Whether the layout says where rows go, rather than only describing them."""
+        return bool(self.partitioned_by or self.clustered_by or self.range_clustered_by)
+
+    @property
+    def sort_keys(self) -> list[tuple[str, bool]]:
+        """Sort columns, each with whether it descends."""
+        keys = []
+        for text in self.sorted_by:
+            name, _, direction = text.strip().rpartition(" ")
+            if name and direction.lower() in ("asc", "desc"):
+                keys.append((name.strip(), direction.lower() == "desc"))
+            else:
+                keys.append((text.strip(), False))
+        return keys
+
+    @property
+    def sort_order(self) -> list[Column]:
+        return [F.desc(name) if descending else F.asc(name) for name, descending in self.sort_keys]
+
     def with_(self, **kw) -> "Layout":
         return dataclasses.replace(self, **kw)
 
@@ -207,18 +233,24 @@ def table_ddl(ws: Workspace, name: str, schema: StructType, layout: Layout = NO_
             col += f" COMMENT {_sql_str(comment)}"
         cols.append(col)
     ddl = f"CREATE TABLE {ws.qualify(name)} ({', '.join(cols)}) USING parquet"
+    # Spark's own SORTED BY clause only knows ascending columns.
+    descends = any(descending for _, descending in layout.sort_keys)
     if layout.partitioned_by:
         ddl += " PARTITIONED BY (" + ", ".join(_q(p) for p in layout.partition_names) + ")"
     if layout.clustered_by:
         ddl += " CLUSTERED BY (" + ", ".join(_q(c) for c in layout.clustered_by) + ")"
-        if layout.sorted_by:
-            ddl += " SORTED BY (" + ", ".join(_q(c) for c in layout.sorted_by) + ")"
+        if layout.sorted_by and not descends:
+            ddl += " SORTED BY (" + ", ".join(_q(c) for c, _ in layout.sort_keys) + ")"
         ddl += f" INTO {layout.buckets or DEFAULT_BUCKETS} BUCKETS"
     if layout.comment:
         ddl += f" COMMENT {_sql_str(layout.comment)}"
     props = dict(layout.properties)
     if layout.lifecycle is not None:
         props["lifecycle"] = str(layout.lifecycle)
+    if layout.range_clustered_by and not layout.clustered_by:
+        props[RANGE_CLUSTERED] = ",".join(layout.range_clustered_by)
+    if layout.sorted_by and (RANGE_CLUSTERED in props or layout.clustered_by and descends):
+        props[SORTED] = ",".join(layout.sorted_by)
     if props:
         ddl += " TBLPROPERTIES (" + ", ".join(f"{_sql_str(k)}={_sql_str(str(v))}" for k, v in props.items()) + ")"
     return ddl
@@ -252,14 +284,16 @@ def _layout_rows(df: DataFrame, layout: Layout) -> DataFrame:
         n = layout.buckets or DEFAULT_BUCKETS
         out = df.repartition(n, *layout.clustered_by)
         if layout.sorted_by:
-            out = out.sortWithinPartitions(*layout.sorted_by)
+            # The writer wants rows by partition and bucket first; stating that order keeps it from sorting them anew.
+            bucket = F.pmod(F.hash(*layout.clustered_by), F.lit(n))
+            out = out.sortWithinPartitions(*layout.partition_names, bucket, *layout.sort_order)
         return out
     if layout.range_clustered_by:
         if layout.files:
             out = df.repartitionByRange(layout.files, *layout.range_clustered_by)
         else:
             out = df.repartitionByRange(*layout.range_clustered_by)
-        order = list(layout.sorted_by) or list(layout.range_clustered_by)
+        order = layout.sort_order or list(layout.range_clustered_by)
         return out.sortWithinPartitions(*order)
     if layout.partitioned_by:
         # Rebalance by the partition columns: adaptive execution splits a hot
@@ -355,13 +389,23 @@ def table_layout(ws: Workspace, name: str) -> Layout:
     cols = ws.columns(name)
     parts = tuple(PartitionColumn(c.name, c.dataType, c.description) for c in cols if c.isPartition)
     comments = {c.name: c.description for c in cols if c.description and not c.isPartition}
+    described = {r[0]: r[1] for r in ws.spark.sql(f"DESCRIBE TABLE EXTENDED {ws.qualify(name)}").collect()}
     t = ws.spark.catalog.getTable(f"{ws.database}.{name}")
     props = {k: v for k, v in ws.properties(name).items() if not k.startswith("spark.") and k != "transient_lastDdlTime"}
     lifecycle = props.pop("lifecycle", None)
-    return Layout(partitioned_by=parts, comment=t.description, column_comments=comments,
+    ranges, order = (tuple(filter(None, props.pop(k, "").split(","))) for k in (RANGE_CLUSTERED, SORTED))
+    buckets = int(described["Num Buckets"]) if "Num Buckets" in described else None
+    stored_order = _listed(described.get("Sort Columns")) if buckets else ()
+    return Layout(partitioned_by=parts, clustered_by=tuple(c.name for c in cols if c.isBucket), buckets=buckets,
+                  sorted_by=order or stored_order, range_clustered_by=ranges, comment=t.description, column_comments=comments,
                   properties=props, lifecycle=int(lifecycle) if lifecycle else None)
 
 
+def _listed(described: str | None) -> tuple[str, ...]:
+    """Column names as table descriptions list them: ``[`a`, `b`]``."""
+    return tuple(c.strip().strip("`") for c in (described or "").strip("[]").split(",") if c.strip())
+
+
 def create_table_like(ws: Workspace, name: str, source: str, layout: Layout = NO_LAYOUT) -> None:
     """Create an empty table with the columns, types and comments of a source table.
 
@@ -416,14 +460,21 @@ def _swap_in(ws: Workspace, name: str, stage: str, stop_after: str | None) -> No
     ws.drop(backup)
 
 
-def _with_old_descriptions(ws: Workspace, name: str, layout: Layout, columns: Sequence[str]) -> Layout:
-    """Carry comments and properties of the table that is rebuilt over to the new one; given ones win."""
+def _with_old_layout(ws: Workspace, name: str, layout: Layout, columns: Sequence[str]) -> Layout:
+    """Carry the layout and descriptions of the table that is rebuilt over to the new one; given ones win.
+
+    What earlier runs recorded about their progress belongs to the old rows and stays behind.
+    """
     if ws.kind(name) != "TABLE":
         return layout
     old = table_layout(ws, name)
+    if not layout.arranged and {*old.partition_names, *old.clustered_by, *old.range_clustered_by, *(c for c, _ in old.sort_keys)} <= set(columns):
+        layout = layout.with_(partitioned_by=old.partitioned_by, clustered_by=old.clustered_by, buckets=old.buckets,
+                              sorted_by=old.sorted_by, range_clustered_by=old.range_clustered_by)
     comments = {c: text for c, text in old.column_comments.items() if c in columns}
+    properties = {k: v for k, v in old.properties.items() if not k.startswith(PROGRESS)}
     return layout.with_(comment=layout.comment or old.comment, column_comments={**comments, **layout.column_comments},
-                        properties={**old.properties, **layout.properties}, lifecycle=layout.lifecycle or old.lifecycle)
+                        properties={**properties, **layout.properties}, lifecycle=layout.lifecycle or old.lifecycle)
 
 
 def publish_table(ws: Workspace, name: str, df: DataFrame, layout: Layout | None = None,
@@ -436,7 +487,7 @@ def publish_table(ws: Workspace, name: str, df: DataFrame, layout: Layout | None
     ``"backed_up"``) interrupts the swap on purpose.
     """
     restore_leftover(ws, name)
-    layout = _with_old_descriptions(ws, name, layout or NO_LAYOUT, df.columns)
+    layout = _with_old_layout(ws, name, layout or NO_LAYOUT, df.columns)
     stage = name + STAGE_SUFFIX
     rows = _cast_partitions(df, layout)
     create_table(ws, stage, rows.schema, layout)

@@ -16,6 +16,11 @@ One run is three lazy plans and a publish:
    is nowhere in history.  No row is ever removed.
 4. The result is published in place (or, for a partitioned history, only the
    partitions holding a closure or an insert are rewritten).
+
+The time of the last run is written together with its rows, so a history that
+is rebuilt otherwise takes its sources in anew.  New partitions are complete
+in a table of their own before the first old one is replaced; a run that stops
+in between is finished by the next one.
 """
 
 from __future__ import annotations
@@ -31,15 +36,21 @@ from pyspark.sql import types as T
 from tablekit.functions.scalar import constant, version_id
 from tablekit.operators.relations import (
     NO_LAYOUT,
+    PROGRESS,
     Layout,
+    PartitionColumn,
+    RunInterrupted,
     Workspace,
     _q,
+    _sql_str,
     create_table,
+    drop_partitions,
     insert_into,
     partition_match,
     publish_table,
     restore_leftover,
     stage,
+    table_layout,
 )
 from tablekit.operators.rows import split_valid_keys
 from tablekit.session import unique_suffix
@@ -50,7 +61,10 @@ SCD_VALID_TO = "scd_valid_to"
 SCD_ID = "scd_id"
 SCD_COLUMNS = (SCD_UPDATED_AT, SCD_VALID_FROM, SCD_VALID_TO, SCD_ID)
 CHANGE_TYPE = "scd_change_type"
-QUARANTINE = "quarantine"
+LAST_RUN = PROGRESS + "last_run"
+#: Marks new partitions as complete: they replace the old ones, whatever happens to the run that made them.
+COMPLETE = PROGRESS + "complete"
+REWRITE_SUFFIX = "__rewrite"
 NTZ = T.TimestampNTZType()
 
 
@@ -225,38 +239,28 @@ _INTEGRAL = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
 
 def widened_type(history_type: T.DataType, source_type: T.DataType) -> T.DataType | None:
-    """The type a history column must take to hold source values losslessly.
+    """The type a history column must take to follow its source losslessly; None where they are equal.
 
-    None when the history type already holds them.  Allowed: a wider integer,
-    a decimal with more integer digits and no fewer fraction digits, float to
-    double, and text.  Any other change raises ``SchemaChangeRefused``.
+    Allowed: a wider integer, a decimal with more integer digits and no fewer
+    fraction digits, float to double, and longer text.  A narrower type, more
+    fraction digits alone or another kind of type raises ``SchemaChangeRefused``.
     """
     if history_type == source_type:
         return None
-    ht, st = type(history_type), type(source_type)
-    if ht in _INTEGRAL and st in _INTEGRAL:
-        return source_type if _INTEGRAL[st] > _INTEGRAL[ht] else None
-    if isinstance(history_type, T.DecimalType) and isinstance(source_type, T.DecimalType):
-        hi, hs = history_type.precision - history_type.scale, history_type.scale
-        si, ss = source_type.precision - source_type.scale, source_type.scale
-        if si <= hi and ss <= hs:
-            return None
-        digits, scale = max(hi, si), max(hs, ss)
-        if digits + scale > 38:
-            raise SchemaChangeRefused(f"{source_type.simpleString()} does not fit {history_type.simpleString()}")
-        return T.DecimalType(digits + scale, scale)
-    if isinstance(history_type, T.FloatType) and isinstance(source_type, T.DoubleType):
-        return source_type
-    if isinstance(history_type, T.DoubleType) and isinstance(source_type, T.FloatType):
-        return None
-    if isinstance(history_type, T.StringType) and isinstance(source_type, (T.StringType, T.VarcharType, T.CharType)):
-        return None
-    if isinstance(history_type, (T.VarcharType, T.CharType)) and isinstance(source_type, (T.StringType, T.VarcharType)):
-        if isinstance(source_type, T.VarcharType) and source_type.length <= history_type.length:
-            return None
-        return source_type
-    raise SchemaChangeRefused(
-        f"cannot change a history column from {history_type.simpleString()} to {source_type.simpleString()}")
+    old, new = history_type, source_type
+    text = (T.StringType, T.VarcharType, T.CharType)
+    wider = False
+    if type(old) in _INTEGRAL and type(new) in _INTEGRAL:
+        wider = _INTEGRAL[type(new)] > _INTEGRAL[type(old)]
+    elif isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
+        wider = new.precision - new.scale > old.precision - old.scale and new.scale >= old.scale
+    elif isinstance(old, text) and isinstance(new, text):
+        wider = isinstance(new, T.StringType) or not isinstance(old, T.StringType) and new.length >= old.length
+    else:
+        wider = isinstance(old, T.FloatType) and isinstance(new, T.DoubleType)
+    if not wider:
+        raise SchemaChangeRefused(f"cannot change a history column from {old.simpleString()} to {new.simpleString()}")
+    return new
 
 
 def evolve_history(history: DataFrame, source: DataFrame, exclude: Sequence[str] = ()) -> tuple[DataFrame, list[str], dict]:
@@ -296,15 +300,51 @@ class RunResult:
     rewritten_partitions: list[dict] | None = None
 
 
-def append_evolving(ws: Workspace, name: str, rows: DataFrame) -> None:
-    """Append rows by name, creating the table or adding columns it lacks first."""
+def last_run(ws: Workspace, name: str) -> dt.datetime | None:
+    """The latest run applied to history ``name``; finishes or undoes a stopped one first."""
+    settle_stopped_run(ws, name)
+    value = ws.properties(name).get(LAST_RUN) if ws.exists(name) else None
+    return dt.datetime.fromisoformat(value) if value else None
+
+
+def record_run(ws: Workspace, name: str, run_ts: dt.datetime) -> None:
+    """Note that the run for ``run_ts`` has been applied to history ``name`` (metadata only)."""
+    _set_property(ws, name, LAST_RUN, run_ts.isoformat())
+
+
+def _set_property(ws: Workspace, name: str, key: str, value: str) -> None:
+    ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} SET TBLPROPERTIES ({_sql_str(key)} = {_sql_str(value)})")
+
+
+def settle_stopped_run(ws: Workspace, name: str) -> None:
+    """Bring history back to the state between two runs.
+
+    A backup is restored, complete new partitions are put in place and
+    incomplete ones are dropped.
+    """
+    restore_leftover(ws, name)
+    rewrite = name + REWRITE_SUFFIX
+    if ws.exists(rewrite):
+        run = ws.properties(rewrite).get(COMPLETE)
+        if run:
+            insert_into(ws, name, ws.table(rewrite), overwrite=True, dynamic=True, layout=table_layout(ws, name))
+            record_run(ws, name, dt.datetime.fromisoformat(run))
+        ws.drop(rewrite)
+
+
+def set_aside(ws: Workspace, name: str, rows: DataFrame, run: str, run_ts: dt.datetime) -> None:
+    """Keep the rows that a run sets aside, in place of those from an earlier try of the same run.
+
+    ``run`` is the column that holds the run's time; the table is partitioned by it.
+    """
     if not ws.exists(name):
-        create_table(ws, name, rows.schema)
-    else:
-        have = set(ws.table_columns(name))
-        for f in rows.schema.fields:
-            if f.name not in have:
-                ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} ADD COLUMNS ({_q(f.name)} {f.dataType.simpleString()})")
+        data = [f for f in rows.schema.fields if f.name != run]
+        create_table(ws, name, T.StructType([*data, rows.schema[run]]), Layout(partitioned_by=(PartitionColumn(run, "timestamp_ntz"),)))
+    have = set(ws.table_columns(name))
+    for f in rows.schema.fields:
+        if f.name not in have:
+            ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} ADD COLUMNS ({_q(f.name)} {f.dataType.simpleString()})")
+    drop_partitions(ws, name, [{run: run_ts}])
     insert_into(ws, name, rows, fill_missing=True)
 
 
@@ -322,14 +362,19 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
     Rows with a NULL key and keys carrying conflicting rows are written to
     ``<name>__quarantine`` with a reason and held back; exact repeats count
     once.  ``partition_exprs`` derive partition columns from source rows; a
-    version stays in the partition it was written to.
+    version stays in the partition it was written to.  ``stop_after`` stops
+    the run on purpose: while it publishes (see ``publish_table``) or once it
+    has replaced one of several partitions (``"partition"``).
     """
+    latest = max(filter(None, (last_run(ws, name), run_ts)))
     layout = layout or NO_LAYOUT
     parts = layout.partition_names
-    restore_leftover(ws, name)
+    layout = layout.with_(properties={**layout.properties, LAST_RUN: latest.isoformat()})
     src = source.withColumns(dict(partition_exprs)) if partition_exprs else source
     base_cols = [c for c in src.columns if c not in parts]
     src = src.select(*base_cols, *parts)
+    if ws.exists(name):
+        evolve_history(ws.table(name), src, exclude=parts)  # refuses a change of types before anything is written
 
     valid, quarantined = split_valid_keys(src, key)
     tagged = valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
@@ -337,9 +382,9 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
     frozen = stage(ws, name + "__source", tagged, observe=obs,
                    checks={"quarantined": F.count_if(F.col("reason").isNotNull())})
     try:
-        if obs.get["quarantined"]:
-            q = frozen.where(F.col("reason").isNotNull()).withColumn("run_ts", _run_lit(run_ts))
-            append_evolving(ws, name + "__quarantine", q)
+        if obs.get["quarantined"] or ws.exists(name + "__quarantine"):
+            held = frozen.where(F.col("reason").isNotNull()).withColumn("run_ts", _run_lit(run_ts))
+            set_aside(ws, name + "__quarantine", held, "run_ts", run_ts)
         valid = frozen.where(F.col("reason").isNull()).drop("reason")
         held = frozen.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(key).distinct()
 
@@ -355,7 +400,7 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
         staged = stage(ws, name + "__changes", changes)
         try:
             if parts and not widened:
-                rewritten = _rewrite_partitions(ws, name, evolved, staged, key, parts, added, valid.schema)
+                rewritten = _rewrite_partitions(ws, name, staged, key, parts, added, valid.schema, latest, stop_after)
                 return RunResult(ws.table(name), False, added, widened, rewritten)
             merged = apply_changes(evolved, staged, key)
             ordered = _history_order([c for c in merged.columns if c not in SCD_COLUMNS], parts)
@@ -367,8 +412,8 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
         ws.drop(name + "__source")
 
 
-def _rewrite_partitions(ws: Workspace, name: str, history: DataFrame, changes: DataFrame, key: str,
-                        parts: Sequence[str], added: Sequence[str], source_schema: T.StructType) -> list[dict]:
+def _rewrite_partitions(ws: Workspace, name: str, changes: DataFrame, key: str, parts: Sequence[str], added: Sequence[str],
+                        source_schema: T.StructType, run_ts: dt.datetime, stop_after: str | None) -> list[dict]:
     """Rewrite only the history partitions that receive a closure or an insert.
 
     Candidate partitions come from the staged change set (old partitions of
@@ -376,25 +421,25 @@ def _rewrite_partitions(ws: Workspace, name: str, history: DataFrame, changes: D
     version id of history, not only the candidates, so an id in any partition
     blocks a repeat.  Untouched partitions keep their files.
     """
-    spark = ws.spark
     for c in added:
-        spark.sql(f"ALTER TABLE {ws.qualify(name)} ADD COLUMNS ({_q(c)} {source_schema[c].dataType.simpleString()})")
+        ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} ADD COLUMNS ({_q(c)} {source_schema[c].dataType.simpleString()})")
     history = ws.table(name)
     closures = changes.where(F.col(CHANGE_TYPE).isin("update", "delete"))
     inserts = (changes.where(F.col(CHANGE_TYPE) == "insert")
                .join(history.select(key, SCD_ID), [key, SCD_ID], "left_anti"))
     touched = closures.select(*parts).unionByName(inserts.select(*parts)).distinct().collect()
-    if not touched:
-        return []
     specs = [r.asDict() for r in touched]
-    in_scope = history.where(partition_match(specs, parts))
-    closed = apply_changes(in_scope, closures, key)
-    new_rows = inserts.select(*[F.col(c) if c in inserts.columns else F.lit(None).cast(history.schema[c].dataType).alias(c)
-                                for c in history.columns])
-    rows = closed.unionByName(new_rows)
-    frozen = stage(ws, name + "__rewrite", rows)
-    try:
-        insert_into(ws, name, frozen, overwrite=True, dynamic=True)
-    finally:
-        ws.drop(name + "__rewrite")
+    if specs:
+        in_scope = history.where(partition_match(specs, parts))
+        closed = apply_changes(in_scope, closures, key)
+        new_rows = inserts.select(*[F.col(c) if c in inserts.columns else F.lit(None).cast(history.schema[c].dataType).alias(c)
+                                    for c in history.columns])
+        rewritten = stage(ws, name + REWRITE_SUFFIX, closed.unionByName(new_rows))
+        _set_property(ws, name + REWRITE_SUFFIX, COMPLETE, run_ts.isoformat())
+        if stop_after == "partition":
+            insert_into(ws, name, rewritten.where(partition_match(specs[:1], parts)), overwrite=True, dynamic=True)
+            raise RunInterrupted(f"stopped after replacing one of {len(specs)} partitions of {name}")
+        settle_stopped_run(ws, name)
+    else:
+        record_run(ws, name, run_ts)
     return specs

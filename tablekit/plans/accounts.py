@@ -42,6 +42,8 @@ from tablekit.operators.snapshot import (
     check_strategy,
     current_versions,
     evolve_history,
+    last_run,
+    set_aside,
     snapshot_run,
     timestamp_strategy,
 )
@@ -56,47 +58,21 @@ CHECK_TIER_EMAIL = check_strategy(["tier", "email"])
 CHECK_ALL = check_strategy()
 
 
-LAST_RUN_PROPERTY = "tablekit.last_run"
-
-
-def last_applied_run(ws: Workspace, name: str) -> dt.datetime | None:
-    """The latest run applied to history ``name``, kept as a table property."""
-    restore_leftover(ws, name)
-    if not ws.exists(name):
-        return None
-    value = ws.properties(name).get(LAST_RUN_PROPERTY)
-    return dt.datetime.fromisoformat(value) if value else None
-
-
-def applied_runs(ws: Workspace, name: str):
-    """A test for run times already applied (runs are applied in time order)."""
-    last = last_applied_run(ws, name)
-    return (lambda t: False) if last is None else (lambda t: t <= last)
-
-
-def record_run(ws: Workspace, name: str, run_ts: dt.datetime) -> None:
-    """Log that the run for ``run_ts`` has been applied to history ``name`` (metadata only)."""
-    ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} SET TBLPROPERTIES ('{LAST_RUN_PROPERTY}' = '{run_ts.isoformat()}')")
-
 
 def replay_history(ws: Workspace, name: str, rows: DataFrame, strategy: Strategy,
                    dumps: Sequence[dt.datetime] | None = None, layout: Layout | None = None,
-                   partition_exprs=None, stop_at: dt.datetime | None = None) -> DataFrame:
-    """Apply account dumps in order as snapshot runs, skipping runs already logged.
+                   partition_exprs=None, stop_at: dt.datetime | None = None, stop_after: str = "backed_up") -> DataFrame:
+    """Apply account dumps in order as snapshot runs, skipping those that history already holds.
 
-    A leftover backup from a stopped run is restored first.  Each finished run
-    is recorded on the history table, so a restarted job resumes at the first
-    dump not applied yet.  ``stop_at`` stops the run for that dump after it has
-    moved history aside, as a crash during publishing would.
+    A run that was stopped is finished or undone first, so a restarted job
+    resumes at the first dump not applied yet.  ``stop_at`` stops the run for
+    that dump at the point ``stop_after``, as a crash would.
     """
-    restore_leftover(ws, name)
-    done = applied_runs(ws, name)
+    done = last_run(ws, name)
     for t in dumps if dumps is not None else dump_times(rows):
-        if done(t):
-            continue
-        snapshot_run(ws, name, account_dump(rows, t), KEY, strategy, t, layout=layout,
-                     partition_exprs=partition_exprs, stop_after="backed_up" if t == stop_at else None)
-        record_run(ws, name, t)
+        if done is None or t > done:
+            snapshot_run(ws, name, account_dump(rows, t), KEY, strategy, t, layout=layout,
+                         partition_exprs=partition_exprs, stop_after=stop_after if t == stop_at else None)
     return ws.table(name)
 
 
@@ -133,13 +109,28 @@ def account_snapshot_hard_deletes(spark: SparkSession, folder: str) -> DataFrame
     return _history_job(spark, folder, TIMESTAMP_HARD_DELETES, "acct_hd")[3].transform(_out)
 
 
+def by_signup_year() -> dict:
+    """Arguments that keep history partitioned by the year in which an account signed up."""
+    return {"layout": Layout(partitioned_by=(PartitionColumn("signup_year", "int"),)),
+            "partition_exprs": {"signup_year": F.year("signup_at").cast("int")}}
+
+
 def account_snapshot_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Timestamp history partitioned by sign-up year; runs rewrite only partitions they change."""
     ws = job_workspace(spark, "acct_part")
+    history = replay_history(ws, "account_history", extracts(spark, folder), TIMESTAMP, **by_signup_year())
+    return select_for(history, HISTORY_COLUMNS + ["signup_year"], fill_missing=True)
+
+
+def account_history_partitioned_restart(spark: SparkSession, folder: str, stop_at: dt.datetime | None = None) -> DataFrame:
+    """Stop the run for one dump when it has replaced one of its partitions, then start the job again."""
+    ws = job_workspace(spark, "acct_part_restart")
     rows = extracts(spark, folder)
-    layout = Layout(partitioned_by=(PartitionColumn("signup_year", "int"),))
-    history = replay_history(ws, "account_history", rows, TIMESTAMP, layout=layout,
-                             partition_exprs={"signup_year": F.year("signup_at").cast("int")})
+    try:
+        replay_history(ws, "account_history", rows, TIMESTAMP, stop_at=stop_at or RESTART_DUMP, stop_after="partition", **by_signup_year())
+    except RunInterrupted:
+        pass
+    history = replay_history(ws, "account_history", rows, TIMESTAMP, **by_signup_year())
     return select_for(history, HISTORY_COLUMNS + ["signup_year"], fill_missing=True)
 
 
@@ -294,11 +285,9 @@ def upsert_dumps(ws: Workspace, name: str, rows: DataFrame, layout: Layout | Non
     set aside per dump into ``<name>__quarantine`` with their reason.  With a partitioned layout, a row whose partition
     value changes leaves its old partition, and emptied partitions are dropped.
     """
-    from tablekit.operators.snapshot import append_evolving
-
     for t in dump_times(rows):
         valid, quarantined = split_valid_keys(rows.where(F.col("extracted_at") == constant(t)), KEY)
-        append_evolving(ws, name + "__quarantine", quarantined.select(*EXTRACT_COLUMNS, "reason"))
+        set_aside(ws, name + "__quarantine", quarantined.select(*EXTRACT_COLUMNS, "reason"), "extracted_at", t)
         batch = valid.select(*EXTRACT_COLUMNS)
         if partition_exprs:
             batch = batch.withColumns(dict(partition_exprs))

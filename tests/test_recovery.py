@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import constant
-from tablekit.operators import incremental, relations
+from tablekit.operators import incremental, relations, snapshot
 from tablekit.operators.relations import Layout, PartitionColumn
 from tablekit.session import scoped_settings
 
@@ -78,3 +78,66 @@ def test_merge_rewrites_partitioned_tables(spark, ws):
     moved = rows.withColumn("day", F.lit(500))
     assert {r["day"] for r in incremental.merge_into(ws, "t", moved, "id", layout=layout).collect()} == {500}
     assert ids(ws.table("t")) == list(range(400))
+
+
+def test_a_rebuild_keeps_the_layout_but_not_the_progress(spark, ws):
+    rows = spark.range(60).select("id", (F.col("id") % 5).alias("account"), (F.col("id") % 3).cast("int").alias("day"))
+    layout = Layout(partitioned_by=(PartitionColumn("day", "int"),), clustered_by=("account",), sorted_by=("account", "id desc"), buckets=4,
+                    properties={"tablekit.last_run": "2026-03-05T02:00:00", "team": "x"})
+    relations.publish_table(ws, "t", rows, layout)
+    relations.publish_table(ws, "t", rows.where("id > 3"))
+    kept = relations.table_layout(ws, "t")
+    assert (kept.partition_names, kept.clustered_by, kept.sorted_by, kept.buckets) == (["day"], ("account",), ("account", "id desc"), 4)
+    assert kept.properties == {"team": "x"}
+    relations.publish_table(ws, "r", rows, Layout(range_clustered_by=("id",), sorted_by=("id",)))
+    relations.publish_table(ws, "r", rows)
+    assert relations.table_layout(ws, "r").range_clustered_by == ("id",)
+    relations.publish_table(ws, "t", rows.select("id"))
+    assert not relations.table_layout(ws, "t").arranged
+
+
+def dump(spark, day):
+    """Made-up accounts: every third one changes each day, one key conflicts and one is missing."""
+    changed = dt.datetime(2026, 3, day)
+    rows = [(i, f"v{day if i % 3 == 0 else 0}", changed if i % 3 == 0 else dt.datetime(2026, 1, 1), i % 4) for i in range(1, 25)]
+    rows += [(99, "a", changed, 1), (99, "b", changed, 1), (None, "c", changed, 1)]
+    return spark.createDataFrame(rows, "id long, name string, at timestamp_ntz, part int")
+
+
+def replay(spark, ws, name, days, **kw):
+    for day in days:
+        snapshot.snapshot_run(ws, name, dump(spark, day), "id", snapshot.timestamp_strategy("at"), dt.datetime(2026, 3, day), **kw)
+
+
+@pytest.mark.parametrize("layout, stop", [(None, "staged"), (None, "backed_up"), (Layout(partitioned_by=(PartitionColumn("part", "int"),)), "partition")])
+def test_history_continues_after_a_stop_as_if_there_was_none(spark, ws, layout, stop):
+    replay(spark, ws, "whole", (1, 2, 3), layout=layout)
+    replay(spark, ws, "stopped", (1,), layout=layout)
+    with pytest.raises(relations.RunInterrupted):
+        replay(spark, ws, "stopped", (2,), layout=layout, stop_after=stop)
+    done = snapshot.last_run(ws, "stopped")
+    assert done == dt.datetime(2026, 3, 2 if stop == "partition" else 1)
+    assert not ws.exists("stopped__rewrite")
+    replay(spark, ws, "stopped", range(done.day + 1, 4), layout=layout)
+    for suffix in ("", "__quarantine"):
+        whole, stopped = (sorted(map(str, ws.table(name + suffix).select(*ws.table("whole" + suffix).columns).collect())) for name in ("whole", "stopped"))
+        assert whole == stopped
+    assert len(stopped) == 9  # three rows a run, not doubled by the second try
+
+
+def test_new_partitions_that_are_incomplete_are_dropped(spark, ws):
+    layout = Layout(partitioned_by=(PartitionColumn("part", "int"),))
+    replay(spark, ws, "h", (1,), layout=layout)
+    before = sorted(map(str, ws.table("h").collect()))
+    relations.stage(ws, "h__rewrite", ws.table("h").limit(3))  # never marked as complete
+    assert snapshot.last_run(ws, "h") == dt.datetime(2026, 3, 1)
+    assert sorted(map(str, ws.table("h").collect())) == before and not ws.exists("h__rewrite")
+
+
+def test_history_rebuilt_empty_takes_its_dumps_in_again(spark, ws):
+    replay(spark, ws, "h", (1, 2))
+    rows = ws.table("h").count()
+    relations.publish_table(ws, "h", ws.table("h").limit(0))
+    assert snapshot.last_run(ws, "h") is None
+    replay(spark, ws, "h", (1, 2))
+    assert ws.table("h").count() == rows

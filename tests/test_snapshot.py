@@ -193,10 +193,11 @@ def test_replaying_a_run_changes_nothing(spark, ws):
 
 def test_widening_rules():
     assert widened_type(T.DecimalType(16, 2), T.DecimalType(18, 2)) == T.DecimalType(18, 2)
-    assert widened_type(T.DecimalType(18, 2), T.DecimalType(16, 2)) is None
     assert widened_type(T.IntegerType(), T.LongType()) == T.LongType()
-    assert widened_type(T.LongType(), T.IntegerType()) is None
-    with pytest.raises(SchemaChangeRefused):
-        widened_type(T.LongType(), T.StringType())
-    with pytest.raises(SchemaChangeRefused):
-        widened_type(T.StringType(), T.DecimalType(10, 2))
+    assert widened_type(T.VarcharType(5), T.VarcharType(9)) == T.VarcharType(9)
+    assert widened_type(T.LongType(), T.LongType()) is None
+    decimal = T.DecimalType
+    for old, new in [(T.LongType(), T.IntegerType()), (decimal(18, 2), decimal(16, 2)), (decimal(18, 2), decimal(20, 4)), (decimal(18, 2), decimal(20, 1)),
+                     (T.DoubleType(), T.FloatType()), (T.StringType(), T.VarcharType(9)), (T.LongType(), T.StringType()), (T.StringType(), decimal(10, 2))]:
+        with pytest.raises(SchemaChangeRefused):
+            widened_type(old, new)
