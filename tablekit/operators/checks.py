@@ -7,6 +7,7 @@ relationship rule is an anti-join on pre-aggregated child keys.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -95,6 +96,15 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
                       F.when(F.col("n_null") == 0, "pass").otherwise("fail").alias("status"))
 
 
+def singular_tests(tests: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per test, passing ones included: ``test_name``, the number of offending rows, and ``pass`` or ``fail``.
+
+    A test is a query for offending rows; all are counted in one job.
+    """
+    counts = [offending.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("test_name"), "failures") for name, offending in tests.items()]
+    return functools.reduce(DataFrame.unionByName, counts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
 def relations_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Multiset difference of two relations with the same columns.
 

@@ -22,6 +22,8 @@ from tablekit.session import scoped_settings, shared_root, unique_suffix
 STAGE_SUFFIX = "__stage"
 BACKUP_SUFFIX = "__backup"
 DEFAULT_BUCKETS = 64
+#: Files that one task writes at a time where rows descend; each belongs to another partition of the table.
+OPEN_FILES = 64
 STAGING_LIFECYCLE_DAYS = 1
 #: Properties under this prefix say what a run has done to a table's rows, so they don't outlive those rows.
 PROGRESS = "tablekit."
@@ -284,9 +286,7 @@ def _layout_rows(df: DataFrame, layout: Layout) -> DataFrame:
         n = layout.buckets or DEFAULT_BUCKETS
         out = df.repartition(n, *layout.clustered_by)
         if layout.sorted_by:
-            # The writer wants rows by partition and bucket first; stating that order keeps it from sorting them anew.
-            bucket = F.pmod(F.hash(*layout.clustered_by), F.lit(n))
-            out = out.sortWithinPartitions(*layout.partition_names, bucket, *layout.sort_order)
+            out = out.sortWithinPartitions(*layout.partition_names, *layout.sort_order)
         return out
     if layout.range_clustered_by:
         if layout.files:
@@ -339,8 +339,11 @@ def insert_into(ws: Workspace, name: str, df: DataFrame, overwrite: bool = False
         rows = rows.observe(observe, *[c.alias(k) for k, c in checks.items()])
     elif observe is not None:
         raise ValueError("an observation needs checks to observe")
-    mode = "dynamic" if dynamic else "static"
-    with scoped_settings(ws.spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic" if dynamic else "static"}
+    if layout is not None and layout.clustered_by and any(descending for _, descending in layout.sort_keys):
+        # A writer with one open file sorts rows by bucket first, which would undo their order.
+        settings["spark.sql.maxConcurrentOutputFileWriters"] = OPEN_FILES
+    with scoped_settings(ws.spark, settings):
         rows.write.insertInto(ws.qualify(name), overwrite=overwrite)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import constant
@@ -55,6 +55,7 @@ HISTORY_COLUMNS = ACCOUNT_COLUMNS + list(SCD_COLUMNS)
 TIMESTAMP = timestamp_strategy("updated_at")
 TIMESTAMP_HARD_DELETES = timestamp_strategy("updated_at", hard_deletes=True)
 CHECK_TIER_EMAIL = check_strategy(["tier", "email"])
+CHECK_TIER_EMAIL_HARD_DELETES = check_strategy(["tier", "email"], hard_deletes=True)
 CHECK_ALL = check_strategy()
 
 
@@ -109,6 +110,59 @@ def account_snapshot_hard_deletes(spark: SparkSession, folder: str) -> DataFrame
     return _history_job(spark, folder, TIMESTAMP_HARD_DELETES, "acct_hd")[3].transform(_out)
 
 
+def snapshot_check_cols_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Check history on ``tier`` and ``email`` that also closes versions of accounts that left the source."""
+    return _history_job(spark, folder, CHECK_TIER_EMAIL_HARD_DELETES, "acct_cc_hd")[3].transform(_out)
+
+
+def attribute_changes(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per attribute in which a version differs from the account's version before it, with both values as text."""
+    w = Window.partitionBy(KEY).orderBy(SCD_VALID_FROM)
+    both = history.select(KEY, SCD_VALID_FROM, *columns, F.row_number().over(w).alias("version"),
+                          F.lag(F.struct(*columns)).over(w).alias("before"))
+    changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.struct(
+        F.lit(c).alias("column_name"), F.col(f"before.{c}").cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value")))
+        for c in columns])
+    return (both.where("version > 1").select(KEY, F.col(SCD_VALID_FROM).alias("changed_at"), F.explode(changes).alias("change"))
+            .where("change is not null").select(KEY, "changed_at", "change.*"))
+
+
+def account_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit log: which attribute of which account changed, when, and from what to what."""
+    return attribute_changes(account_snapshot_check_all(spark, folder), ACCOUNT_COLUMNS[1:])
+
+
+def movements(history: DataFrame, moments: Sequence[dt.datetime], group: Column) -> DataFrame:
+    """How the number of accounts in each group changed from one moment to the next, and why.
+
+    Each account gives one row per moment at which a version of it was valid;
+    its neighbours in time say whether it joined, returned, moved or departed.
+    """
+    times = F.array(*[F.struct(F.lit(i).alias("i"), constant(t).alias("extracted_at")) for i, t in enumerate(moments)])
+    valid = F.filter(times, lambda t: (F.col(SCD_VALID_FROM) <= t.extracted_at)
+                     & (F.col(SCD_VALID_TO).isNull() | (t.extracted_at < F.col(SCD_VALID_TO))))
+    states = history.select(KEY, group.alias("tier"), F.explode(valid).alias("at")).select(KEY, "tier", "at.i")
+    w = Window.partitionBy(KEY).orderBy("i")
+    states = states.select("i", "tier", *[f(F.struct("i", "tier")).over(w).alias(name) for name, f in (("before", F.lag), ("after", F.lead))])
+    seen, stays = F.col("before.i") == F.col("i") - 1, F.col("after.i") == F.col("i") + 1
+    closing = states.select(
+        "i", "tier", F.lit(1).alias("closing"), F.col("before").isNull().alias("joined"), (~seen).alias("returned"),
+        (seen & ~F.col("before.tier").eqNullSafe(F.col("tier"))).alias("moved_in"))
+    opening = states.where(F.col("i") < len(moments) - 1).select(
+        (F.col("i") + 1).alias("i"), "tier", F.lit(1).alias("opening"), (~F.coalesce(stays, F.lit(False))).alias("departed"),
+        (stays & ~F.col("after.tier").eqNullSafe(F.col("tier"))).alias("moved_out"))
+    counts = ("opening", "joined", "returned", "moved_in", "moved_out", "departed", "closing")
+    return (closing.unionByName(opening, allowMissingColumns=True).groupBy("i", "tier")
+            .agg(*[F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).alias(c) for c in counts])
+            .select(times[F.col("i")].extracted_at.alias("extracted_at"), "tier", *counts))
+
+
+def tier_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts per tier at every dump: those before, joined, returned, moved in and out, departed, and those after."""
+    history = snapshot_check_cols_hard_deletes(spark, folder)
+    return movements(history, dump_times(extracts(spark, folder)), F.lower(F.trim("tier")))
+
+
 def by_signup_year() -> dict:
     """Arguments that keep history partitioned by the year in which an account signed up."""
     return {"layout": Layout(partitioned_by=(PartitionColumn("signup_year", "int"),)),
@@ -385,6 +439,14 @@ ACCOUNT_HISTORY_CHECK_ALL_SQL = ACCOUNT_HISTORY_CHECK_COLS_SQL.replace(
     " referral_code)",
 )
 
+ACCOUNT_CHANGE_LOG_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER w AS version, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in ACCOUNT_COLUMNS[1:])}
+           FROM ({ACCOUNT_HISTORY_CHECK_ALL_SQL}) WINDOW w AS (PARTITION BY account_id ORDER BY scd_valid_from)),
+c AS (SELECT account_id, scd_valid_from AS changed_at, unnest([{", ".join(
+    f"{{'n': '{c}', 'o': CAST(old_{c} AS VARCHAR), 'v': CAST({c} AS VARCHAR)}}" for c in ACCOUNT_COLUMNS[1:])}]) AS x FROM v WHERE version > 1)
+SELECT account_id, changed_at, x.n AS column_name, x.o AS old_value, x.v AS new_value FROM c WHERE x.o IS DISTINCT FROM x.v
+"""
+
 ACCOUNT_EXTRACT_VALIDATE_SQL = """
 SELECT * FROM (
   SELECT *, CASE WHEN account_id IS NULL THEN 'null_key'

@@ -339,6 +339,15 @@ def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(ws, "ledger_by_account", current_entries(ledger(spark, folder)), CLUSTERED).select(*LEDGER_COLUMNS)
 
 
+NEWEST_FIRST = Layout(clustered_by=("account_id",), sorted_by=("account_id", "entry_ts desc"), buckets=64)
+
+
+def account_ledger_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows clustered by account, each account's newest entry first within its file."""
+    ws = job_workspace(spark, "ledger_nf")
+    return publish_table(ws, "ledger_newest_first", current_entries(ledger(spark, folder)), NEWEST_FIRST).select(*LEDGER_COLUMNS)
+
+
 def range_clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows range-clustered by entry time, so files cover disjoint time ranges."""
     ws = job_workspace(spark, "ledger_rt")

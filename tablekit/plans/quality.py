@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import constant, version_id
@@ -19,12 +19,15 @@ from tablekit.operators.checks import (
     relations_diff,
     relationships_rule,
     row_rules,
+    singular_tests,
     union_results,
     unique_rule,
     unexpected_values,
 )
 from tablekit.operators.relations import Layout, bulk_overwrite, create_table, insert_into, publish_table, publish_view
+from tablekit.plans.accounts import account_snapshot_hard_deletes
 from tablekit.plans.common import ACCOUNT_COLUMNS, EXTRACT_COLUMNS, extracts, job_workspace, ledger, register_landed
+from tablekit.plans.models import current_ledger_model, sign_contradictions
 from tablekit.sources.schemas import ACCOUNT_EXTRACTS, LEDGER_CURRENCIES, LEDGER_KINDS, LEDGER_STATUSES
 from tablekit.sources.tables import read_landed
 
@@ -104,6 +107,32 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("q")[1].cast("decimal(18,2)").alias("p99")))
 
 
+def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
+    """Versions that begin while another version of the same key, begun earlier, is still valid.
+
+    The latest end of all earlier versions is a running maximum, so no version
+    is compared with every other one.  Versions without a start never overlap.
+    """
+    never = constant(dt.datetime(9999, 12, 31))
+    starts = history.where(F.col("scd_valid_from").isNotNull()).groupBy(key, "scd_valid_from").agg(
+        F.count(F.lit(1)).alias("versions"), F.max(F.coalesce("scd_valid_to", never)).alias("end"))
+    earlier = Window.partitionBy(key).orderBy("scd_valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    late = starts.withColumn("ended", F.max("end").over(earlier)).where("ended > scd_valid_from")
+    return late.select(key, "scd_valid_from", F.explode(F.sequence(F.lit(1), F.col("versions"))).alias("version"))
+
+
+def singular_tests_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the singular tests over landed tables, an unstored model and account history; one row each."""
+    entries = ledger(spark, folder)
+    return singular_tests({
+        "settled_amount_sign": sign_contradictions(current_ledger_model(entries)),
+        "landed_before_event": entries.where("loaded_at < entry_ts"),
+        "updated_before_signup": extracts(spark, folder).where("updated_at < signup_at"),
+        "rate_not_positive": read_landed(spark, folder, "fx_rates").where("usd_per_unit <= 0"),
+        "history_overlap": overlapping_versions(account_snapshot_hard_deletes(spark, folder), "account_id"),
+    })
+
+
 def scd_id_hash(spark: SparkSession, folder: str) -> DataFrame:
     """The version id of every dump row, from its key and update time."""
     ext = extracts(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit.plans.common import job_workspace
 from tablekit.sources.seeds import infer_types, load_seed
@@ -41,6 +42,34 @@ def seed_reload(spark: SparkSession, folder: str) -> DataFrame:
     return load_seed(ws, "promo_codes", lines, PROMO_CODES).table
 
 
+PARTNER_RATES = "partner_rates.csv"
+PARTNER_RATE_COLUMNS = ["partner_code", "region", "rate", "starts_on", "remark"]
+
+
+def seed_lines_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the partners' rates twice, as text; every line stands in the seed table or, with a reason, among the rejected."""
+    ws = job_workspace(spark, "seed_bad")
+    lines = read_landed(spark, folder, "partner_rate_lines")
+    for _ in range(2):
+        load_seed(ws, "partner_rates", lines, PARTNER_RATES, dict.fromkeys(PARTNER_RATE_COLUMNS, "string"), keep=("line_id", "line_no"))
+    good = ws.table("partner_rates").withColumn("reason", F.lit(None).cast("string"))
+    if ws.exists("partner_rates__rejected"):
+        good = good.unionByName(ws.table("partner_rates__rejected").drop("line"), allowMissingColumns=True)
+    return good.select("line_id", "line_no", "reason", *PARTNER_RATE_COLUMNS)
+
+
+# Every data line, read by matching it as a whole: either all its fields are well formed or a quote is broken.
+SEED_LINES_MALFORMED_SQL = """
+WITH l AS (SELECT line_id, line_no, line, regexp_full_match(line, '("([^"]|"")*"|[^",][^,]*|)(,("([^"]|"")*"|[^",][^,]*|))*', 's') AS ok,
+                  regexp_extract_all(line || ',', '("([^"]|"")*"|[^",][^,]*|),') AS raw
+           FROM partner_rate_lines WHERE file_name = 'partner_rates.csv' AND line_no > 1),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_quote' WHEN len(raw) > 5 THEN 'too_many_fields' WHEN len(raw) < 5 THEN 'too_few_fields' END AS reason,
+             list_transform(raw, lambda x: nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-3], '""', '"') ELSE x[1:-2] END, '')) AS p FROM l)
+SELECT line_id, line_no, reason, CASE WHEN reason IS NULL THEN p[1] END AS partner_code, CASE WHEN reason IS NULL THEN p[2] END AS region,
+       CASE WHEN reason IS NULL THEN p[3] END AS rate, CASE WHEN reason IS NULL THEN p[4] END AS starts_on,
+       CASE WHEN reason IS NULL THEN p[5] END AS remark FROM r
+"""
+
 # Same rows in SQL: promo_codes.csv parsed by DuckDB's CSV reader with the types
 # the inference must choose.
 SEED_CSV_LOAD_SQL = """

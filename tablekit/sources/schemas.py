@@ -78,6 +78,7 @@ DECLARED = {
     "ledger_entries": LEDGER_ENTRIES,
     "fx_rates": FX_RATES,
     "seed_lines": SEED_LINES,
+    "partner_rate_lines": SEED_LINES,
 }
 
 # Accepted code sets of the ledger feed, exactly as the feed should write them.

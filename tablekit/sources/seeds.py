@@ -3,7 +3,8 @@
 A seed file arrives as lines (``file_name``, ``line_no``, ``line``); the
 smallest line number of a file is its header.  Fields are comma-separated and
 may be double-quoted, with a doubled quote standing for one quote; an empty
-field is NULL and no field is trimmed.
+field is NULL and no field is trimmed.  A line with a broken quote or another
+number of fields than the header is set aside with a reason.
 
 Types are inferred by one aggregate over every value of every file: for each
 column and candidate type, whether all non-NULL values fit.  The first type
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import csv
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tablekit.operators.relations import Workspace, bulk_overwrite, publish_table
 from tablekit.session import unique_suffix
 
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A field, up to the next comma: quoted with doubled quotes inside, or text that doesn't start with a quote.
+FIELD = r'''"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'''
 
 # Candidate types in the order they are tried, with the pattern a value must match.
 TYPE_PATTERNS = (
@@ -41,6 +43,10 @@ class SeedTargetIsView(ValueError):
     """A seed cannot be loaded into a view."""
 
 
+class SeedColumnsChanged(ValueError):
+    """A seed file has columns that its table lacks; only a full refresh takes them in."""
+
+
 def _fits(value: Column, type_name: str, pattern: str) -> Column:
     ok = value.rlike(pattern)
     if type_name != "boolean":
@@ -82,12 +88,24 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > F.element_at(header_no, F.col("file_name")))
 
 
+def line_fields(line: Column) -> Column:
+    """The fields of a line as exact text, without the quotes around them; empty ones are NULL."""
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"), F.lit(1))
+    return F.transform(raw, lambda x: F.nullif(
+        F.when(x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x), F.lit("")))
+
+
+def line_fault(line: Column, width: int) -> Column:
+    """Why a line can't be loaded: ``bad_quote``, ``too_many_fields`` or ``too_few_fields``; else NULL."""
+    rest = F.regexp_replace(F.concat(line, F.lit(",")), rf"\G(?:{FIELD}),", "")
+    fields = F.size(line_fields(line))
+    return F.when(rest != "", "bad_quote").when(fields > width, "too_many_fields").when(fields < width, "too_few_fields")
+
+
 def parse_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Split each line into ``f0 .. f<width-1>`` string fields with Spark's CSV parser."""
-    schema = ", ".join(f"f{i} string" for i in range(max(width, 1)))
-    parsed = F.from_csv(F.col("line"), schema, CSV_OPTIONS)
-    return lines.select("*", parsed.alias("__row")).select(
-        *[c for c in lines.columns], *[F.col(f"__row.f{i}").alias(f"f{i}") for i in range(width)])
+    """Split each line into ``f0 .. f<width-1>`` string fields; fields that a line lacks are NULL."""
+    return lines.select("*", line_fields(F.col("line")).alias("__row")).select(
+        *lines.columns, *[F.get("__row", F.lit(i)).alias(f"f{i}") for i in range(width)])
 
 
 def infer_types(lines: DataFrame, headers: Mapping[str, list[str]] | None = None) -> DataFrame:
@@ -117,14 +135,14 @@ def infer_types(lines: DataFrame, headers: Mapping[str, list[str]] | None = None
                     F.coalesce("inferred_type", F.lit("string")).alias("inferred_type")))
 
 
-def seed_rows(lines: DataFrame, file_name: str) -> tuple[DataFrame, list[str]]:
-    """Raw string rows of one seed file, named by its header."""
+def seed_rows(lines: DataFrame, file_name: str, keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Raw string rows of one seed file, named by its header; ``keep`` columns of the lines stand first."""
     mine = lines.where(F.col("file_name") == F.lit(file_name))
     header = seed_headers(mine).get(file_name)
     if header is None:
         raise ValueError(f"no seed file named {file_name}")
     fields = parse_fields(data_lines(mine), len(header))
-    return fields.select(*[F.col(f"f{i}").alias(c) for i, c in enumerate(header)]), header
+    return fields.select(*keep, *[F.col(f"f{i}").alias(c) for i, c in enumerate(header)]), header
 
 
 @dataclasses.dataclass
@@ -132,46 +150,65 @@ class SeedResult:
     status: str
     rows: int
     table: DataFrame
+    #: Lines set aside in the table ``<name>__rejected``.
+    rejected: int = 0
 
     @property
     def message(self) -> str:
-        return f"{self.status} {self.rows}"
+        return f"{self.status} {self.rows}" + (f", {self.rejected} rejected" if self.rejected else "")
 
 
-def typed_seed(lines: DataFrame, file_name: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
+def typed_seed(lines: DataFrame, file_name: str, column_types: Mapping[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One seed file as typed rows: overrides first, inferred types for the rest."""
-    raw, header = seed_rows(lines, file_name)
+    raw, header = seed_rows(lines, file_name, keep)
     overrides = dict(column_types or {})
     inferred = {}
     if any(c not in overrides for c in header):
         mine = lines.where(F.col("file_name") == F.lit(file_name))
         inferred = {r["column_name"]: r["inferred_type"]
                     for r in infer_types(mine, {file_name: header}).collect()}
-    return raw.select(*[convert(F.col(c), overrides.get(c) or inferred.get(c, "string")).alias(c) for c in header])
+    return raw.select(*keep, *[convert(F.col(c), overrides.get(c) or inferred.get(c, "string")).alias(c) for c in header])
 
 
 def load_seed(ws: Workspace, name: str, lines: DataFrame, file_name: str,
-              column_types: Mapping[str, str] | None = None, full_refresh: bool = False) -> SeedResult:
+              column_types: Mapping[str, str] | None = None, full_refresh: bool = False, keep: Sequence[str] = ()) -> SeedResult:
     """Load a seed file into table ``name`` and report ``CREATE n`` or ``INSERT n``.
 
     A new table, or a full refresh, infers types again and publishes a new
     table in place of the old one (the old one stays readable if the build
     fails).  Otherwise the rows are replaced and the table keeps its columns
-    and types; values are converted to them by name.  A view is refused.
-    The row count is observed while the rows are written.
+    and types; values are converted to them by name, and a file with other
+    columns is refused.  So is a view.  The row count is observed while the
+    rows are written.
+
+    Lines that can't be read stand in ``<name>__rejected`` with their text and
+    a reason, in place of those of the load before.  ``keep`` names columns of
+    the lines, such as their numbers, to store in both tables.
     """
     kind = ws.kind(name)
     if kind == "VIEW":
         raise SeedTargetIsView(f"{ws.database}.{name} is a view; a seed needs a table")
+    mine = lines.where(F.col("file_name") == F.lit(file_name))
+    header = seed_headers(mine).get(file_name)
+    if header is None:
+        raise ValueError(f"no seed file named {file_name}")
+    if kind and not full_refresh and (new := [c for c in header if c not in ws.table_columns(name)]):
+        raise SeedColumnsChanged(f"{file_name} has columns that {name} lacks: {', '.join(new)}; a full refresh adds them")
+    fault = line_fault(F.col("line"), max(1, len(header)))
+    rejected, faulty = name + "__rejected", data_lines(mine).withColumn("reason", fault).where("reason is not null")
+    n_rejected = faulty.count()
+    if n_rejected or ws.exists(rejected):
+        publish_table(ws, rejected, faulty.select(*dict.fromkeys([*keep, "line_no", "line", "reason"])))
+    lines = mine.where(fault.isNull())
     obs = Observation(f"seed_{unique_suffix()}")
     if kind is None or full_refresh:
-        rows = typed_seed(lines, file_name, column_types).observe(obs, F.count(F.lit(1)).alias("n"))
+        rows = typed_seed(lines, file_name, column_types, keep).observe(obs, F.count(F.lit(1)).alias("n"))
         table = publish_table(ws, name, rows)
-        return SeedResult("CREATE", obs.get["n"], table)
-    raw, header = seed_rows(lines, file_name)
+        return SeedResult("CREATE", obs.get["n"], table, n_rejected)
+    raw, _ = seed_rows(lines, file_name, keep)
     target = {f.name: f.dataType.simpleString() for f in ws.table(name).schema.fields}
     overrides = dict(column_types or {})
-    cols = [convert(F.col(c), overrides.get(c) or target[c]).alias(c) for c in header if c in target]
-    rows = raw.select(*cols).observe(obs, F.count(F.lit(1)).alias("n"))
+    cols = [convert(F.col(c), overrides.get(c) or target[c]).alias(c) for c in header]
+    rows = raw.select(*keep, *cols).observe(obs, F.count(F.lit(1)).alias("n"))
     bulk_overwrite(ws, name, rows)
-    return SeedResult("INSERT", obs.get["n"], ws.table(name))
+    return SeedResult("INSERT", obs.get["n"], ws.table(name), n_rejected)

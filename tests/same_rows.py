@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("account_extracts", "ledger_entries", "fx_rates", "seed_lines", "orders", "customer", "lineitem",
+TABLES = ("account_extracts", "ledger_entries", "fx_rates", "seed_lines", "partner_rate_lines", "orders", "customer", "lineitem",
           "nation", "region", "events")
 
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -63,3 +64,16 @@ def test_salted_join_equals_plain_join(spark):
     plain = left.join(right, "k", "left").select("eid", "k", "val")
     assert sorted(map(tuple, salted.select("eid", "k", "val").collect())) == sorted(map(tuple, plain.collect()))
     assert salted.count() == 3000
+
+
+def test_overlaps_are_found_without_comparing_all_pairs(spark):
+    from tablekit.plans.quality import overlapping_versions
+
+    # made-up versions: start and end day, None while open
+    rng = random.Random(1)
+    versions = [(rng.randrange(6), rng.choice([None, *range(1, 20)]), rng.choice([None, *range(1, 25)])) for _ in range(60)]
+    df = spark.createDataFrame(versions, "k int, f int, t int").select(
+        "k", *[F.timestamp_add("DAY", F.col(c), F.lit("2026-01-01").cast("timestamp_ntz")).alias(n) for c, n in (("f", "scd_valid_from"), ("t", "scd_valid_to"))])
+    want = [v for v in versions if v[1] is not None and any(
+        o[0] == v[0] and o[1] is not None and o[1] < v[1] and (o[2] is None or o[2] > v[1]) for o in versions)]
+    assert overlapping_versions(df, "k").count() == len(want) > 5

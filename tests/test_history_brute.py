@@ -75,3 +75,17 @@ def test_add_columns_equals_four_runs(spark, folder):
     df = accounts.snapshot_add_columns(spark, folder)
     assert df.columns[-1] == "referral_code"
     assert _rows(df) == want
+
+
+def test_tier_movements_add_up(spark, folder):
+    history = accounts.snapshot_check_cols_hard_deletes(spark, folder).collect()
+    dumps = sorted({r[0] for r in spark.read.parquet(os.path.join(folder, "account_extracts.parquet")).select("extracted_at").distinct().collect()})
+    at = [{r.account_id: r.tier.strip(" ").lower() for r in history if r.scd_valid_from <= t and (r.scd_valid_to is None or t < r.scd_valid_to)} for t in dumps]
+    want, seen = set(), set()
+    for t, before, now in zip(dumps, [{}, *at], at):
+        for tier in {*before.values(), *now.values()}:
+            old, new = ({a for a, x in state.items() if x == tier} for state in (before, now))
+            want.add((t, tier, len(old), len(new - seen), len((new & seen) - before.keys()), len((new & before.keys()) - old),
+                      len((old & now.keys()) - new), len(old - now.keys()), len(new)))
+        seen |= now.keys()
+    assert {tuple(r) for r in accounts.tier_movements(spark, folder).collect()} == want

@@ -68,3 +68,13 @@ def test_lifecycle_expiry_drops_whole_partitions(spark, ws):
     expired = expire_partitions(ws, "l", "load_date", dt.date(2026, 3, 30))
     assert sorted(p["load_date"] for p in expired) == ["2026-03-20", "2026-03-21", "2026-03-22", "2026-03-23", "2026-03-24"]
     assert ws.table("l").agg(F.min("load_date")).first()[0] == "2026-03-25"
+
+
+def test_newest_rows_stand_first_in_each_bucket(spark, ws):
+    layout = Layout(clustered_by=("account_id",), sorted_by=("account_id", "entry_ts desc"), buckets=4)
+    table = publish_table(ws, "n", ledgerish(spark), layout)
+    per_file = table.select(F.input_file_name().alias("file"), "account_id").distinct()
+    assert per_file.groupBy("account_id").count().where("count > 1").count() == 0
+    for path in table.inputFiles():
+        rows = [(r.account_id, r.entry_ts) for r in spark.read.parquet(path).collect()]
+        assert rows == sorted(sorted(rows, key=lambda r: r[1], reverse=True), key=lambda r: r[0])

@@ -63,6 +63,10 @@ CASES = [
     (seeds.seed_column_overrides, seeds.SEED_COLUMN_OVERRIDES_SQL),
     (seeds.seed_type_inference, seeds.SEED_TYPE_INFERENCE_SQL),
     (accounts.account_snapshot_partitioned, accounts.ACCOUNT_SNAPSHOT_PARTITIONED_SQL),
+    (accounts.account_history_partitioned_restart, accounts.ACCOUNT_SNAPSHOT_PARTITIONED_SQL),
+    (accounts.account_change_log, accounts.ACCOUNT_CHANGE_LOG_SQL),
+    (ledger.account_ledger_newest_first, ledger.LEDGER_CURRENT_SQL),
+    (seeds.seed_lines_malformed, seeds.SEED_LINES_MALFORMED_SQL),
     (accounts.snapshot_add_columns, accounts.SNAPSHOT_ADD_COLUMNS_SQL),
     (models.ledger_with_account_version, models.LEDGER_WITH_ACCOUNT_VERSION_SQL),
     (models.revenue_by_tier_asof, models.REVENUE_BY_TIER_ASOF_SQL),

@@ -2,7 +2,7 @@ import csv
 
 import pytest
 
-from tablekit.sources.seeds import SeedTargetIsView, infer_types, load_seed
+from tablekit.sources.seeds import SeedColumnsChanged, SeedTargetIsView, infer_types, load_seed
 
 # Made-up seed files for the tests, with awkward values.
 FILES = {
@@ -66,3 +66,26 @@ def test_header_only_and_view_target(spark, ws):
     spark.sql(f"CREATE VIEW {ws.qualify('v')} AS SELECT 1 AS a")
     with pytest.raises(SeedTargetIsView):
         load_seed(ws, "v", lines_df(spark), "awkward.csv")
+
+
+def test_lines_that_cannot_be_read_are_set_aside(spark, ws):
+    # made-up lines, some of them damaged on purpose
+    text = ["a,b", "1,2", "1,2,3", "1", '"x,y","say ""hi"""', '"open,2', '"x"y,2', 'in "quotes",2', ",", "", '"",é', "1,2,"]
+    lines = spark.createDataFrame([(i, "f.csv", i, line) for i, line in enumerate(text)], "line_id long, file_name string, line_no long, line string")
+    for _ in range(2):
+        result = load_seed(ws, "f", lines, "f.csv", {"a": "string", "b": "string"})
+        assert (result.rows, result.rejected) == (5, 6)
+        assert {(r.a, r.b) for r in result.table.collect()} == {("1", "2"), ("x,y", 'say "hi"'), ('in "quotes"', "2"), (None, None), (None, "é")}
+        assert {(r.line, r.reason) for r in ws.table("f__rejected").collect()} == {
+            ("1,2,3", "too_many_fields"), ("1,2,", "too_many_fields"), ("1", "too_few_fields"), ("", "too_few_fields"),
+            ('"open,2', "bad_quote"), ('"x"y,2', "bad_quote")}
+
+
+def test_new_columns_need_a_full_refresh(spark, ws):
+    def lines(*text):
+        return spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(text)], "file_name string, line_no long, line string")
+
+    load_seed(ws, "f", lines("a", "1"), "f.csv")
+    with pytest.raises(SeedColumnsChanged):
+        load_seed(ws, "f", lines("a,b", "1,2"), "f.csv")
+    assert load_seed(ws, "f", lines("a,b", "1,2"), "f.csv", full_refresh=True).table.collect() == [(1, 2)]
