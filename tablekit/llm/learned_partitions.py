@@ -9,6 +9,7 @@ whose rows are then compared in full.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,10 +36,10 @@ def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
     """For each row the places of the ``links`` others with the largest inner product."""
     links = min(links, len(vectors) - 1)
     graph = []
-    for start in range(0, len(vectors), 1024):
-        scores = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        scores = vectors[start : start + 256] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        graph.append(np.argpartition(-scores, links - 1, axis=1)[:, :links])
+        graph.append(np.argpartition(-scores, links - 1, axis=1)[:, :links].copy())  # a view would keep all columns
     return np.concatenate(graph)
 
 
@@ -161,6 +162,18 @@ def train_router(vectors: np.ndarray, rows: int, recall: float) -> Router:
     return Router(router.weights, router.bias, int(turns[math.ceil(recall * len(turns)) - 1]) + 1)
 
 
+def trained_on(sample: DataFrame, rows: int, recall: float) -> Router:
+    """Train a router in one task; only its weights, dimensions times parts, come to the driver."""
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors = pd.concat([pd.Series(dtype=object), *(batch["v"] for batch in batches)])
+        if len(vectors):
+            router = train_router(wide(vectors, int(vectors.str.len().max())), rows, recall)
+            yield pd.DataFrame({"weights": [list(router.weights)], "bias": [router.bias], "visits": [router.visits]})
+
+    found = sample.repartition(1).mapInPandas(fit, "weights array<array<double>>, bias array<double>, visits int").first()
+    return Router(np.array(found["weights"]), np.array(found["bias"]), found["visits"]) if found else Router(np.zeros((1, 1)), np.zeros(1), 1)
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has components that are all finite, and not all 0."""
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -206,8 +219,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -
     rows = stored(whole(rows), "rows")
     queries = stored(whole(queries).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
     total = rows.count()
-    sample = rows.select("v").sample(min(1.0, SAMPLE_ROWS / max(1, total)), seed=0).toPandas()["v"]
-    router = train_router(wide(sample, int(sample.str.len().max()) if len(sample) else 1), total, recall)
+    router = trained_on(rows.select("v").sample(min(1.0, SAMPLE_ROWS / max(1, total)), seed=0), total, recall)
     filed = stored(rows.withColumn("part", router.route(F.col("v"), 1)[0]), "filed")
     routed = stored(queries.withColumn("parts", router.route(F.col("v"), router.visits)), "routed")
     found = compared(filed, routed.select("query", "name", "v", F.explode("parts").alias("part")), router.parts, k)
