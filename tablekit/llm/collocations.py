@@ -63,7 +63,8 @@ def word_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             codes = np.concatenate(texts)
             counts = np.bincount(codes[codes >= 0], minlength=len(numbers) - 1)
             words = [word.decode() for word in numbers if word != BREAK]
-            yield pd.DataFrame({"chunk": chunk, "lang": lang, "codes": None, "code": range(len(words)), "phrase": words, "n": counts})
+            if words:  # texts may hold nothing but separators
+                yield pd.DataFrame({"chunk": chunk, "lang": lang, "codes": None, "code": range(len(words)), "phrase": words, "n": counts})
             yield pd.DataFrame({"chunk": [chunk], "lang": lang, "codes": packed(codes), "code": None, "phrase": None, "n": None})
             chunk += 1
         open_chunks.clear()
