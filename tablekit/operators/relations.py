@@ -180,6 +180,9 @@ class Workspace:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualify(name)}").collect()
         return {r[0]: r[1] for r in rows}
 
+    def set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualify(name)} SET TBLPROPERTIES ({_sql_str(key)} = {_sql_str(value)})")
+
     def table_location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualify(name)}").collect()
         for r in rows:
@@ -409,6 +412,16 @@ def _listed(described: str | None) -> tuple[str, ...]:
     return tuple(c.strip().strip("`") for c in (described or "").strip("[]").split(",") if c.strip())
 
 
+def describe_table(ws: Workspace, name: str, comment: str | None = None, column_comments: Mapping[str, str] | None = None) -> None:
+    """Give an existing table and its columns descriptions; columns that it lacks are passed over, others keep theirs."""
+    if comment is not None and ws.spark.catalog.getTable(f"{ws.database}.{name}").description != comment:
+        ws.spark.sql(f"COMMENT ON TABLE {ws.qualify(name)} IS {_sql_str(comment)}")
+    for column in ws.columns(name):
+        text = (column_comments or {}).get(column.name)
+        if text is not None and text != column.description and not column.isPartition:
+            ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} ALTER COLUMN {_q(column.name)} COMMENT {_sql_str(text)}")
+
+
 def create_table_like(ws: Workspace, name: str, source: str, layout: Layout = NO_LAYOUT) -> None:
     """Create an empty table with the columns, types and comments of a source table.
 

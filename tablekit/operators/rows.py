@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablekit.session import unique_suffix
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: str | Sequence[str]) -> DataFrame:
@@ -57,26 +61,27 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int | None = None, max_keys
 
     The per-key count is map-side combined, so even a key with a third of all
     rows costs one partial row per input partition.  Without ``rows_per_task``
-    a task's share is the total over twice the default parallelism.  At most
-    ``total / rows_per_task`` keys qualify; the result is returned only when it
-    also stays under ``max_keys`` (checked), so it is safe to broadcast.
+    a task's share is the total over twice the default parallelism, which no
+    more keys than that can exceed.  The list is computed once and holds the
+    hottest ``max_keys`` keys at most, so it is safe to broadcast.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    total = Observation(f"keys_{unique_suffix()}")
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+              .observe(total, F.sum("__rows").alias("rows")))
+    top = counts.orderBy(F.desc("__rows")).limit(max_keys).collect()
     if rows_per_task is None:
-        total = counts.agg(F.sum("__rows")).first()[0] or 0
-        rows_per_task = max(min_hot_rows, total // (2 * df.sparkSession.sparkContext.defaultParallelism))
-    hot = counts.where(F.col("__rows") > rows_per_task).select(
-        key, F.ceil(F.col("__rows") / F.lit(rows_per_task)).cast("int").alias("__salts"))
-    n = hot.count()
-    if n == 0 or n > max_keys:
+        rows_per_task = max(min_hot_rows, (total.get["rows"] or 0) // (2 * df.sparkSession.sparkContext.defaultParallelism))
+    hot = [(r[0], math.ceil(r[1] / rows_per_task)) for r in top if r[1] > rows_per_task]
+    if not hot:
         return None
-    return hot
+    schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("__salts", T.IntegerType())])
+    return df.sparkSession.createDataFrame(hot, schema)
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                    condition: Column | None = None, salt_by: Sequence[str] | None = None,
                    rows_per_task: int | None = None, max_hot_keys: int = 10_000) -> DataFrame:
-    """Equi-join on ``key`` (plus an optional residual ``condition``) that splits hot keys.
+    """Equi-join on ``key`` (plus an optional residual ``condition``) that splits hot keys and spreads NULL ones.
 
     Rows of a hot left key are spread over several salts by a deterministic
     hash of ``salt_by`` (so a retried task makes the same split) and the right
@@ -88,9 +93,12 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
     hot = hot_keys(left, key, rows_per_task, max_hot_keys)
     l = left.alias("l")
     r = right.alias("r")
+    salt_cols = list(salt_by) if salt_by else left.columns
+    # A row without a key matches nothing; a hash of the row stands in for the key, so such rows don't meet in one task.
+    spread = F.pmod(F.xxhash64(*[F.col(f"l.{c}") for c in salt_cols]), F.lit(2**31 - 1)).cast(left.schema[key].dataType)
+    same_key = F.col(f"l.{key}").isNotNull() & (F.coalesce(F.col(f"l.{key}"), spread) == F.col(f"r.{key}"))
     if hot is not None:
         hot_b = F.broadcast(hot)
-        salt_cols = list(salt_by) if salt_by else left.columns
         l = (left.join(hot_b, key, "left")
              .withColumn("__salt", F.when(F.col("__salts").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.xxhash64(*salt_cols), F.col("__salts"))))
@@ -98,9 +106,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
         r = (right.join(hot_b, key, "left")
              .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))
              .drop("__salts").alias("r"))
-        cond = (F.col(f"l.{key}") == F.col(f"r.{key}")) & (F.col("l.__salt") == F.col("r.__salt"))
+        cond = same_key & (F.col("l.__salt") == F.col("r.__salt"))
     else:
-        cond = F.col(f"l.{key}") == F.col(f"r.{key}")
+        cond = same_key
     if condition is not None:
         cond = cond & condition
     joined = l.join(r, cond, how)

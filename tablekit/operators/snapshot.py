@@ -309,11 +309,7 @@ def last_run(ws: Workspace, name: str) -> dt.datetime | None:
 
 def record_run(ws: Workspace, name: str, run_ts: dt.datetime) -> None:
     """Note that the run for ``run_ts`` has been applied to history ``name`` (metadata only)."""
-    _set_property(ws, name, LAST_RUN, run_ts.isoformat())
-
-
-def _set_property(ws: Workspace, name: str, key: str, value: str) -> None:
-    ws.spark.sql(f"ALTER TABLE {ws.qualify(name)} SET TBLPROPERTIES ({_sql_str(key)} = {_sql_str(value)})")
+    ws.set_property(name, LAST_RUN, run_ts.isoformat())
 
 
 def settle_stopped_run(ws: Workspace, name: str) -> None:
@@ -435,7 +431,7 @@ def _rewrite_partitions(ws: Workspace, name: str, changes: DataFrame, key: str,
         new_rows = inserts.select(*[F.col(c) if c in inserts.columns else F.lit(None).cast(history.schema[c].dataType).alias(c)
                                     for c in history.columns])
         rewritten = stage(ws, name + REWRITE_SUFFIX, closed.unionByName(new_rows))
-        _set_property(ws, name + REWRITE_SUFFIX, COMPLETE, run_ts.isoformat())
+        ws.set_property(name + REWRITE_SUFFIX, COMPLETE, run_ts.isoformat())
         if stop_after == "partition":
             insert_into(ws, name, rewritten.where(partition_match(specs[:1], parts)), overwrite=True, dynamic=True)
             raise RunInterrupted(f"stopped after replacing one of {len(specs)} partitions of {name}")
