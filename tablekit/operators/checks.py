@@ -165,23 +165,28 @@ def profile(df: DataFrame, table: str, exact: bool = True, rsd: float = 0.01, ex
         rows, "table_name string, column_name string, n_rows bigint, n_null bigint, n_distinct bigint")
 
 
-def catalog_report(ws: Workspace) -> DataFrame:
+def _owner(ws: Workspace, name: str) -> str | None:
+    described = ws.spark.sql(f"DESCRIBE TABLE EXTENDED {ws.qualify(name)}").where("col_name = 'Owner'").first()
+    return described[1] if described else None
+
+
+def catalog_report(ws: Workspace, marks: bool = False) -> DataFrame:
     """One row per column of every table and view in the workspace's database.
 
-    Only catalog metadata is read; the report has as many rows as there are
-    columns, so it is built on the driver.
+    ``marks`` adds whether a column partitions its table and whether the table
+    is bucketed by it, as stored.  Only catalog metadata is read; the report
+    has as many rows as there are columns, so it is built on the driver.
     """
-    spark = ws.spark
-    owner = spark.sparkContext.sparkUser()
     rows = []
-    for t in spark.catalog.listTables(ws.database):
-        if t.isTemporary or t.name.endswith(("__stage", "__backup")):
+    for t in ws.spark.catalog.listTables(ws.database):
+        if t.isTemporary:
             continue
-        kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
-        for i, c in enumerate(spark.catalog.listColumns(f"{ws.database}.{t.name}")):
+        kind, owner = "VIEW" if t.tableType == "VIEW" else "TABLE", _owner(ws, t.name)
+        for i, c in enumerate(ws.columns(t.name)):
             rows.append(("spark_catalog", ws.database, t.name, kind, t.description, owner,
-                         c.name, i, c.dataType, c.description))
+                         c.name, i, c.dataType, c.description, bool(c.isPartition), bool(c.isBucket)))
     schema = ("table_database string, table_schema string, table_name string, table_type string, "
               "table_comment string, table_owner string, column_name string, column_index int, "
-              "column_type string, column_comment string")
-    return spark.createDataFrame(rows, schema)
+              "column_type string, column_comment string, is_partition boolean, is_bucket boolean")
+    report = ws.spark.createDataFrame(rows, schema)
+    return report if marks else report.drop("is_partition", "is_bucket")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import constant
+from tablekit.operators.places import note_places
 from tablekit.operators.relations import (
     NO_LAYOUT,
     Layout,
@@ -141,7 +142,7 @@ def _choose(target: DataFrame, batch: DataFrame, key: str, newer_than: str | Non
 
 
 def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Layout | None = None,
-               newer_than: str | None = None, stop_after: str | None = None) -> DataFrame:
+               newer_than: str | None = None, stop_after: str | None = None, keys_per_block: int | None = None) -> DataFrame:
     """Upsert ``batch`` into ``name`` on ``key``: matched rows are replaced, others inserted.
 
     The batch must hold one row per key (collapse it first); NULL and repeated
@@ -152,6 +153,9 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
     targets rewrite only the affected partitions: the old partitions of
     matched keys plus the batch's partitions.  A partition left with no rows
     is dropped, because a dynamic overwrite leaves it alone.
+
+    With ``keys_per_block``, an index says in which partitions the batch's
+    keys may stand, so only those are searched for old rows (see ``places``).
     """
     layout = layout or NO_LAYOUT
     restore_leftover(ws, name)
@@ -168,7 +172,10 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
         if not parts:
             merged = _choose(target, staged, key, newer_than)
             return publish_table(ws, name, merged, layout, stop_after=stop_after)
-        old = target.select(key, *parts).join(staged.select(key), key, "left_semi")
+        searched = target
+        if keys_per_block:
+            searched = target.where(partition_match(note_places(ws, name, staged, key, parts, keys_per_block), parts))
+        old = searched.select(key, *parts).join(staged.select(key), key, "left_semi")
         affected = _distinct_partitions(old.select(*parts), parts)
         affected += [p for p in batch_parts if p not in affected]
         if not affected:

@@ -42,8 +42,8 @@ from tablekit.operators.relations import (
     RunInterrupted,
     Workspace,
     _q,
-    _sql_str,
     create_table,
+    describe_table,
     drop_partitions,
     insert_into,
     partition_match,
@@ -397,6 +397,7 @@ def snapshot_run(ws: Workspace, name: str, source: DataFrame, key: str, strategy
         try:
             if parts and not widened:
                 rewritten = _rewrite_partitions(ws, name, staged, key, parts, added, valid.schema, latest, stop_after)
+                describe_table(ws, name, layout.comment, layout.column_comments)
                 return RunResult(ws.table(name), False, added, widened, rewritten)
             merged = apply_changes(evolved, staged, key)
             ordered = _history_order([c for c in merged.columns if c not in SCD_COLUMNS], parts)

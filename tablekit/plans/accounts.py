@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import constant
@@ -23,6 +23,7 @@ from tablekit.operators.relations import (
     RunInterrupted,
     Workspace,
     create_table,
+    drop_partitions,
     insert_into,
     publish_table,
     restore_leftover,
@@ -48,6 +49,7 @@ from tablekit.operators.snapshot import (
     timestamp_strategy,
 )
 from tablekit.plans.common import ACCOUNT_COLUMNS, EXTRACT_COLUMNS, extracts, job_workspace
+from tablekit.session import unique_suffix
 from tablekit.sources.tables import account_dump, dump_times
 
 KEY = "account_id"
@@ -308,8 +310,10 @@ def land_dumps(ws: Workspace, rows: DataFrame, name: str = "account_staging") ->
 
     Valid rows (one per key and dump) go to ``name``; quarantined rows go to
     ``<name>__quarantine`` with their reason.  Both writes replace only the
-    dumps present in ``rows`` (dynamic partition overwrite).
+    dumps present in ``rows`` (dynamic partition overwrite); a table that gets
+    none of a dump's rows this time loses the old ones.
     """
+    written = {}
     valid, quarantined = split_valid_keys(rows, KEY, scope=["extracted_at"])
     data_cols = [c for c in EXTRACT_COLUMNS if c != "extracted_at"] + ["extracted_at"]
     for target, part in ((name, valid.select(*data_cols)),
@@ -317,7 +321,12 @@ def land_dumps(ws: Workspace, rows: DataFrame, name: str = "account_staging") ->
         restore_leftover(ws, target)
         if not ws.exists(target):
             create_table(ws, target, part.schema, STAGING_LAYOUT)
-        insert_into(ws, target, part, overwrite=True, dynamic=True, layout=STAGING_LAYOUT)
+        seen = Observation(f"dumps_{unique_suffix()}")
+        insert_into(ws, target, part, overwrite=True, dynamic=True, layout=STAGING_LAYOUT, observe=seen,
+                    checks={"dumps": F.collect_set("extracted_at")})
+        written[target] = set(seen.get["dumps"])
+    for target, dumps in written.items():
+        drop_partitions(ws, target, [{"extracted_at": t} for t in sorted(set().union(*written.values()) - dumps)])
     return ws.table(name)
 
 

@@ -30,7 +30,7 @@ def landed_changes(landed: DataFrame, day: str) -> DataFrame:
     batch = day_batch(landed, day)
     low, high = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
     known = (landed.where((F.col("load_date") <= day) & F.col("entry_id").between(low, high))
-             .join(batch.select("entry_id").distinct(), "entry_id", "left_semi"))
+             .join(batch.select("entry_id"), "entry_id", "left_semi"))
     counts = (F.col("status") == "settled") & F.col("account_id").isNotNull() & F.col("amount").isNotNull() & F.col("currency").isNotNull()
     row = F.struct(counts.alias("counts"), "account_id", norm_currency().alias("currency"), F.to_date("entry_ts").alias("entry_date"), "amount")
     earlier = F.col("load_date") < day
@@ -97,7 +97,7 @@ def land_balances(ws: Workspace, name: str, landed: DataFrame, day: str, stop_af
         days = (stored.unionByName(changes, allowMissingColumns=True).groupBy(*ACCOUNT, "entry_date")
                 .agg(F.sum("day_amount").cast("decimal(28,2)").alias("day_amount"), F.sum("n_entries").alias("n_entries"),
                      F.max("running_amount").alias("running_amount")).where("n_entries > 0"))
-        new_totals = ws.table(totals + "__next").join(changes.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+        new_totals = ws.table(totals + "__next").join(changes.select(*ACCOUNT), ACCOUNT, "left_semi")
         following = Window.partitionBy(*ACCOUNT).orderBy("entry_date").rowsBetween(1, Window.unboundedFollowing)
         later = F.coalesce(F.sum("day_amount").over(following), F.lit(0))
         balance = F.coalesce(F.col("total") - later, F.col("running_amount")).cast("decimal(28,2)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.incremental import append_new, full_refresh, merge_into, replace_partitions
@@ -35,6 +35,7 @@ from tablekit.plans.common import (
     norm_currency,
     norm_kind,
 )
+from tablekit.session import unique_suffix
 from tablekit.sources.tables import landing_days, partition_range
 
 BY_LOAD_DATE = Layout(partitioned_by=(PartitionColumn("load_date"),))
@@ -78,10 +79,12 @@ def ingest_landing(ws: Workspace, rows: DataFrame, name: str = "ledger") -> Data
     Codes are normalised; rows with a NULL amount or currency go to
     ``<name>__quarantine`` with a reason; every other row is kept, repeats
     included.  Both tables take a dynamic partition overwrite, so loading a
-    landing day again replaces that day instead of adding to it.  Landed
-    files never change, so the two writes read them directly.
+    landing day again replaces that day instead of adding to it; a table that
+    gets none of the day's rows this time loses the old ones.  Landed files
+    never change, so the two writes read them directly.
     """
     tagged = normalise_codes(rows).withColumn("reason", quarantine_reason(rows))
+    written = {}
     for target, cond, cols in ((name, F.col("reason").isNull(), LEDGER_PARTITIONED_COLUMNS),
                                (name + "__quarantine", F.col("reason").isNotNull(),
                                 LEDGER_PARTITIONED_COLUMNS[:-1] + ["reason", "load_date"])):
@@ -89,7 +92,12 @@ def ingest_landing(ws: Workspace, rows: DataFrame, name: str = "ledger") -> Data
         restore_leftover(ws, target)
         if not ws.exists(target):
             create_table(ws, target, part.schema, BY_LOAD_DATE)
-        insert_into(ws, target, part, overwrite=True, dynamic=True, layout=BY_LOAD_DATE)
+        seen = Observation(f"days_{unique_suffix()}")
+        insert_into(ws, target, part, overwrite=True, dynamic=True, layout=BY_LOAD_DATE, observe=seen,
+                    checks={"days": F.collect_set("load_date")})
+        written[target] = set(seen.get["days"])
+    for target, days in written.items():
+        drop_partitions(ws, target, [{"load_date": day} for day in sorted(set().union(*written.values()) - days)])
     return ws.table(name)
 
 

@@ -25,10 +25,12 @@ from tablekit.operators.checks import (
     unexpected_values,
 )
 from tablekit.operators.relations import Layout, bulk_overwrite, create_table, insert_into, publish_table, publish_view
-from tablekit.plans.accounts import account_snapshot_hard_deletes
+from tablekit.plans.accounts import TIMESTAMP, account_snapshot_hard_deletes, replay_history
 from tablekit.plans.common import ACCOUNT_COLUMNS, EXTRACT_COLUMNS, extracts, job_workspace, ledger, register_landed
 from tablekit.plans.models import current_ledger_model, sign_contradictions
+from tablekit.plans.seeds import PROMO_CODES, seed_lines
 from tablekit.sources.schemas import ACCOUNT_EXTRACTS, LEDGER_CURRENCIES, LEDGER_KINDS, LEDGER_STATUSES
+from tablekit.sources.seeds import load_seed
 from tablekit.sources.tables import read_landed
 
 LANDED = ("account_extracts", "ledger_entries", "fx_rates", "seed_lines")
@@ -183,6 +185,39 @@ def catalog_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_report(ws)
 
 
+def catalog_report_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns partition or bucket each table of a database with partitioned, clustered and plain tables and a view."""
+    ws = job_workspace(spark, "catalog_marks")
+    entries = read_landed(spark, folder, "ledger_entries")
+    by_day = Layout.partitioned("load_date")
+    publish_table(ws, "ledger_by_day", entries, by_day)
+    publish_table(ws, "ledger_by_day_account", entries, by_day.with_(clustered_by=("account_id",), buckets=16))
+    publish_table(ws, "accounts_by_id", read_landed(spark, folder, "account_extracts"),
+                  Layout(clustered_by=("account_id",), sorted_by=("extracted_at",), buckets=16))
+    publish_table(ws, "fx_rates", read_landed(spark, folder, "fx_rates"))
+    publish_view(ws, "ledger_view", f"SELECT * FROM {ws.qualify('ledger_by_day')}")
+    return catalog_report(ws, marks=True).select(
+        "table_name", "table_type", "column_name", "column_index", "column_type", "is_partition", "is_bucket")
+
+
+HISTORY_DOCS = Layout(comment="Account versions", column_comments={
+    "tier": "Price tier", "referral_code": "Who referred the account", "scd_valid_to": "End of validity, empty while open"})
+
+
+def seed_and_history_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions of a seed that is loaded twice and of account history after all of its runs.
+
+    Each load and run applies the descriptions it is given; a column that the
+    source gains later gets its own with the run that adds it.
+    """
+    ws = job_workspace(spark, "described")
+    for code in ("Code", "Code as printed"):
+        load_seed(ws, "promo_codes", seed_lines(spark, folder), PROMO_CODES, comment="Promotion codes", column_comments={"code": code})
+    replay_history(ws, "account_history", extracts(spark, folder), TIMESTAMP, layout=HISTORY_DOCS)
+    report = catalog_report(ws).where(F.col("table_name").isin("promo_codes", "account_history"))
+    return report.select("table_name", "column_name", "table_comment", "column_comment")
+
+
 FX_DOCS = Layout(comment="Daily reference rates",
                  column_comments={"currency": "ISO code", "usd_per_unit": "US dollars per unit"})
 

@@ -76,6 +76,7 @@ SEED_LINES = StructType(
 DECLARED = {
     "account_extracts": ACCOUNT_EXTRACTS,
     "ledger_entries": LEDGER_ENTRIES,
+    "ledger_corrections": LEDGER_ENTRIES,
     "fx_rates": FX_RATES,
     "seed_lines": SEED_LINES,
     "partner_rate_lines": SEED_LINES,

@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablekit.operators.relations import Workspace, bulk_overwrite, publish_table
+from tablekit.operators.relations import Layout, Workspace, bulk_overwrite, describe_table, publish_table
 from tablekit.session import unique_suffix
 
 # A field, up to the next comma: quoted with doubled quotes inside, or text that doesn't start with a quote.
@@ -171,7 +171,8 @@ def typed_seed(lines: DataFrame, file_name: str, column_types: Mapping[str, str]
 
 
 def load_seed(ws: Workspace, name: str, lines: DataFrame, file_name: str,
-              column_types: Mapping[str, str] | None = None, full_refresh: bool = False, keep: Sequence[str] = ()) -> SeedResult:
+              column_types: Mapping[str, str] | None = None, full_refresh: bool = False, keep: Sequence[str] = (),
+              comment: str | None = None, column_comments: Mapping[str, str] | None = None) -> SeedResult:
     """Load a seed file into table ``name`` and report ``CREATE n`` or ``INSERT n``.
 
     A new table, or a full refresh, infers types again and publishes a new
@@ -183,7 +184,8 @@ def load_seed(ws: Workspace, name: str, lines: DataFrame, file_name: str,
 
     Lines that can't be read stand in ``<name>__rejected`` with their text and
     a reason, in place of those of the load before.  ``keep`` names columns of
-    the lines, such as their numbers, to store in both tables.
+    the lines, such as their numbers, to store in both tables.  ``comment`` and
+    ``column_comments`` describe the table from this load on.
     """
     kind = ws.kind(name)
     if kind == "VIEW":
@@ -203,7 +205,7 @@ def load_seed(ws: Workspace, name: str, lines: DataFrame, file_name: str,
     obs = Observation(f"seed_{unique_suffix()}")
     if kind is None or full_refresh:
         rows = typed_seed(lines, file_name, column_types, keep).observe(obs, F.count(F.lit(1)).alias("n"))
-        table = publish_table(ws, name, rows)
+        table = publish_table(ws, name, rows, Layout(comment=comment, column_comments=column_comments or {}))
         return SeedResult("CREATE", obs.get["n"], table, n_rejected)
     raw, _ = seed_rows(lines, file_name, keep)
     target = {f.name: f.dataType.simpleString() for f in ws.table(name).schema.fields}
@@ -211,4 +213,5 @@ def load_seed(ws: Workspace, name: str, lines: DataFrame, file_name: str,
     cols = [convert(F.col(c), overrides.get(c) or target[c]).alias(c) for c in header]
     rows = raw.select(*keep, *cols).observe(obs, F.count(F.lit(1)).alias("n"))
     bulk_overwrite(ws, name, rows)
+    describe_table(ws, name, comment, column_comments)
     return SeedResult("INSERT", obs.get["n"], ws.table(name), n_rejected)

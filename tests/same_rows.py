@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("account_extracts", "ledger_entries", "fx_rates", "seed_lines", "partner_rate_lines", "orders", "customer", "lineitem",
-          "nation", "region", "events")
+          "nation", "region", "events", "ledger_corrections", "part", "supplier")
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

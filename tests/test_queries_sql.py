@@ -3,7 +3,7 @@
 import pytest
 
 from same_rows import assert_same
-from tablekit.plans import accounts, ledger, models, orders, quality, seeds
+from tablekit.plans import accounts, corrections, ledger, models, orders, quality, sales, seeds, warehouse
 
 CASES = [
     (orders.customer_order_history_snapshot, orders.CUSTOMER_ORDER_HISTORY_SQL),
@@ -71,6 +71,11 @@ CASES = [
     (models.ledger_with_account_version, models.LEDGER_WITH_ACCOUNT_VERSION_SQL),
     (models.revenue_by_tier_asof, models.REVENUE_BY_TIER_ASOF_SQL),
     (quality.table_profile, quality.TABLE_PROFILE_SQL),
+    (sales.sales_wide_table, sales.SALES_WIDE_TABLE_SQL),
+    (sales.sales_cube, sales.SALES_CUBE_SQL),
+    (corrections.revenue_restatements, corrections.REVENUE_RESTATEMENTS_SQL),
+    (corrections.ledger_merge_partition_moves, corrections.LEDGER_PARTITION_MOVES_SQL),
+    (warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
     (quality.persist_docs_comments, quality.PERSIST_DOCS_COMMENTS_SQL),
 ]
 
