@@ -8,7 +8,7 @@ again: a restart resumes after the last committed micro-batch.
   partitioned by ``load_date``; a second query writes quarantined rows with a
   reason.  File sinks commit each micro-batch exactly once.
 * ``dedup``: drop exact re-deliveries, keeping state bounded by a watermark on
-  ``loaded_at``.
+  ``loaded_at``; rows behind the watermark go to a folder of their own.
 * ``merge``: upsert each micro-batch into a table keyed by ``entry_id``; a
   replayed micro-batch changes nothing because only newer rows replace.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.scalar import constant
 from tablekit.operators.incremental import merge_into
 from tablekit.operators.relations import Layout, Workspace
 from tablekit.plans.common import LEDGER_COLUMNS, LEDGER_PARTITIONED_COLUMNS, current_entries
@@ -54,12 +55,14 @@ def ingest(spark: SparkSession, landing: str, target: str, quarantine: str, chec
         _run(q)
 
 
-def dedup(spark: SparkSession, landing: str, target: str, checkpoints: str, delay: str = "1 day",
+def dedup(spark: SparkSession, landing: str, target: str, late: str, checkpoints: str, delay: str = "1 day",
           files_per_batch: int = 1) -> None:
     """Emit each (entry_id, loaded_at) the first time it is seen; later copies are dropped.
 
     ``loaded_at`` is part of the key and carries the watermark, so state for
-    keys older than the watermark is evicted.
+    keys older than the watermark is evicted.  The state can't tell whether an
+    older row is new, so it drops them all; those that ``target`` lacks are
+    written to ``late``.  Together both folders hold every key once.
     """
     rows = read_landing(spark, landing, files_per_batch)
     # Watermarks need a zoned timestamp; the derived column is a function of
@@ -70,6 +73,34 @@ def dedup(spark: SparkSession, landing: str, target: str, checkpoints: str, dela
     q = (firsts.writeStream.format("parquet").option("checkpointLocation", f"{checkpoints}/dedup")
          .trigger(availableNow=True).start(target))
     _run(q)
+    _keep_late_rows(spark, landing, target, late, checkpoints, delay)
+
+
+def _keep_late_rows(spark: SparkSession, landing: str, target: str, late: str, checkpoints: str, delay: str) -> None:
+    """Write landed rows that ``target`` lacks to ``late``.
+
+    Only rows older than the newest one by more than ``delay`` can be missing,
+    and they are looked up among stored rows of their own time range.  A
+    replayed batch finds its rows in ``late`` and adds nothing.
+    """
+    key = ["entry_id", "loaded_at"]
+    spark.createDataFrame([], LEDGER_ENTRIES).write.mode("ignore").parquet(late)
+
+    def add_missing(batch: DataFrame, batch_id: int) -> None:
+        kept = read_sink(spark, target).select(*key)
+        newest = kept.agg(F.max("loaded_at")).first()[0]
+        if newest is None:
+            return
+        old = batch.where(F.col("loaded_at") <= constant(newest) - F.expr(f"INTERVAL {delay}"))
+        low, high = old.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        if low is None:
+            return
+        known = kept.unionByName(read_sink(spark, late).select(*key)).where(F.col("loaded_at").between(constant(low), constant(high)))
+        old.dropDuplicates(key).join(known, key, "left_anti").select(*LEDGER_COLUMNS).write.mode("append").parquet(late)
+
+    q = (spark.readStream.schema(LEDGER_ENTRIES).option("recursiveFileLookup", "true").parquet(landing)
+         .writeStream.foreachBatch(add_missing).option("checkpointLocation", f"{checkpoints}/late").trigger(availableNow=True).start())
+    _run(q)
 
 
 def merge_stream(spark: SparkSession, landing: str, ws: Workspace, name: str, checkpoints: str,

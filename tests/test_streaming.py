@@ -41,13 +41,27 @@ def test_ingest_survives_restart_without_loss_or_doubles(spark, ws):
 
 
 def test_dedup_keeps_first_copy_only(spark, ws):
-    landing, target, cps = ws.path("landing"), ws.path("out"), ws.path("cp")
+    landing, target, late, cps = (ws.path(p) for p in ("landing", "out", "late", "cp"))
     for i, day in enumerate(["2026-03-01", "2026-03-02"]):
         landed(spark, day, 30, i * 1000).coalesce(1).write.parquet(f"{landing}/day-{day}")
-        stream.dedup(spark, landing, target, cps)
+        stream.dedup(spark, landing, target, late, cps)
     out = stream.read_sink(spark, target)
     assert out.count() == 60
     assert out.groupBy("entry_id", "loaded_at").count().where("count > 1").count() == 0
+    assert stream.read_sink(spark, late).isEmpty()
+
+
+def test_dedup_keeps_rows_behind_the_watermark(spark, ws):
+    landing, target, late, cps = (ws.path(p) for p in ("landing", "out", "late", "cp"))
+    # the second file of the first day comes ten days late, twice, and repeats rows of the first one
+    first = landed(spark, "2026-03-01", 30, 0)
+    waves = [first, landed(spark, "2026-03-11", 30, 1000), landed(spark, "2026-03-12", 5, 2000), landed(spark, "2026-03-01", 40, 0), first]
+    for i, rows in enumerate(waves):
+        rows.coalesce(1).write.parquet(f"{landing}/file-{i}")
+        stream.dedup(spark, landing, target, late, cps)
+    both = stream.read_sink(spark, target).unionByName(stream.read_sink(spark, late))
+    assert stream.read_sink(spark, late).count() == 10
+    assert both.count() == both.select("entry_id", "loaded_at").distinct().count() == 75
 
 
 def test_snapshot_stream_waits_for_all_files_of_a_dump(spark, ws, small):
