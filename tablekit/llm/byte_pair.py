@@ -20,6 +20,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 REMEMBERED = 300_000
 #: Texts encoded together.
 GROUP = 512
+#: Words that are merged one by one once no more of a group are left.
+FEW = 12
 
 
 def byte_characters() -> list[str]:
@@ -51,6 +53,7 @@ class BytePairCoder:
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.rank_of, self.merged_id = {pair: rank for rank, pair in enumerate(pairs.tolist())}, self.merged.tolist()
         self.known = self.fixed()
 
     def fixed(self) -> dict[str, bytes]:
@@ -85,7 +88,7 @@ class BytePairCoder:
         for node in range(width - 1, 0, -1):
             np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
         rows = np.flatnonzero(tree[:, 1] < none)
-        while len(rows):
+        while len(rows) > FEW:
             rank, at = np.divmod(tree[rows, 1], width)
             gone = after[rows, at]
             right, left = after[rows, gone], before[rows, at]
@@ -101,10 +104,36 @@ class BytePairCoder:
                     tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
                     node >>= 1
             rows = rows[tree[rows, 1] < none]
+        for row in rows:
+            ids[row] = self._merge_rest(ids[row].tolist(), after[row].tolist(), before[row].tolist(), tree[row].tolist(), int(none))
         kept = ids[:, :width] >= 0
         packed, ends = ids[:, :width][kept].astype("<i4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _merge_rest(self, ids: list[int], after: list[int], before: list[int], tree: list[int], none: int) -> list[int]:
+        """The remaining merges of one word, as ``merge`` does them; plain numbers cost less than arrays of a few."""
+        width = len(ids) - 1
+        while tree[1] < none:
+            rank, at = divmod(tree[1], width)
+            gone, left = after[at], before[at]
+            right = after[gone]
+            ids[at], ids[gone] = self.merged_id[rank], -1
+            after[at], before[right] = right, at
+            tree[width + gone] = none
+            for a, b in ((at, right), (left, at)):
+                if a < width:
+                    merge = self.rank_of.get(ids[a] * self.size + ids[b]) if b < width else None
+                    tree[width + a] = none if merge is None else merge * width + a
+            for leaf in (gone, at, left if left < width else at):
+                node = (width + leaf) >> 1
+                while node:
+                    lowest = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == lowest:
+                        break
+                    tree[node] = lowest
+                    node >>= 1
+        return ids
+
     def learn(self, words: set[str]) -> None:
         """Encode words not met before."""
         if len(self.known) + len(words) > REMEMBERED:

@@ -9,6 +9,7 @@ reliable each labeler is, and its soft labels train a span classifier.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,10 +37,37 @@ CONTEXT = {
     "phone": r"(?i)phone|tel\b|call|mobile|fax", "secret": r"(?i)token|secret|passw|key|auth|credential", "number": r"(?i)ssn|social|passport|\bid\b|tax",
 }
 CONTEXT_CHARACTERS = 24
+BLOCK_CHARACTERS = 2048
 SPANS = "array<struct<start:int,end:int,kind:string,form:int,listed:int,told:int,size:int,digits:int,spaced:int>>"
 FEATURES = ["kind", "size", "digits", "spaced", "context"]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, by doubling: arrays are copied once per power of two, not per value."""
+    def double(reached: Column, back: Column) -> Column:
+        return F.transform(reached, lambda x, i: F.when(i >= back, combine(x, F.get(reached, i - back))).otherwise(x))
+
+    powers = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int")), lambda p: F.pow(F.lit(2), p).cast("int"))
+    return F.aggregate(powers, values, double)
+
+
+def blocks(text: Column) -> Column:
+    """The text in blocks of equal size, so that a place far behind is reached without counting from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), F.lit(0))
+
+
+def between(text_blocks: Column, start: Column, end: Column) -> Column:
+    """What stands from ``start`` to before ``end``."""
+    first = F.floor(start / BLOCK_CHARACTERS).cast("int")
+    near = F.slice(text_blocks, first + 1, F.floor(end / BLOCK_CHARACTERS).cast("int") - first + 1)
+    return F.substring(F.array_join(near, ""), start - first * BLOCK_CHARACTERS + 1, end - start)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches from left to right as (start, end, value); places count code points.
 
@@ -48,13 +76,12 @@ def matches(text: Column, pattern: str) -> Column:
     zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("value"))).alias("found"))
+    def place(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda x: F.length(x["gap"]) + F.length(x["hit"])), lambda a, b: a + b)
+        return F.transform(F.arrays_zip(parts["hit"].alias("hit"), ends.alias("end")), lambda x: F.struct(
+            (x["end"] - F.length(x["hit"])).alias("start"), x["end"].alias("end"), x["hit"].alias("value")))
 
-    found = F.aggregate(F.filter(zipped, lambda x: x["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), let(F.filter(zipped, lambda x: x["hit"].isNotNull()), place)).otherwise(none)
 
 
 def luhn(digits: Column) -> Column:
@@ -80,10 +107,10 @@ def valid(kind: str, value: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Candidate spans of all kinds with their votes (1 for, -1 against, 0 none) and features."""
-    def described(kind: str) -> Column:
+    def described(kind: str, text_blocks: Column) -> Column:
         def describe(x: Column) -> Column:
             value, size = x["value"], x["end"] - x["start"]
-            ahead = F.substring(text, F.greatest(F.lit(1), x["start"] + 1 - CONTEXT_CHARACTERS), F.least(x["start"], F.lit(CONTEXT_CHARACTERS)))
+            ahead = between(text_blocks, F.greatest(F.lit(0), x["start"] - CONTEXT_CHARACTERS), x["start"])
             told = ahead.rlike(CONTEXT[kind])
             share = F.length(F.regexp_replace(value, "[^0-9]", "")) / size
             form = {"secret": value.rlike("^(?:[0-9a-f]{16,}|(?=.*[a-z])(?=.*[A-Z]).*)$"), "number": value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$")}
@@ -97,7 +124,7 @@ def candidates(text: Column) -> Column:
 
         return F.transform(F.filter(matches(text, PATTERNS[kind]), lambda x: valid(kind, x["value"])), describe)
 
-    found = F.concat(*[described(kind) for kind in PATTERNS])
+    found = let(blocks(text), lambda text_blocks: F.concat(*[described(kind, text_blocks) for kind in PATTERNS]))
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast(SPANS))
 
 
@@ -197,14 +224,18 @@ def personal_spans(text: Column, model: SpanClassifier) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans share one mark."""
-    def cut(state: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["out"], piece)).otherwise(state["out"]).alias("out"))
-
-    whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def mark(s: Column, done: Column, text_blocks: Column) -> Column:
+        kept = between(text_blocks, done, s["start"])
+        return F.when(s["start"] >= done, F.concat(kept, F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
+
+    def join(text_blocks: Column, ends: Column) -> Column:
+        marked = F.transform(spans, lambda s, i: mark(s, F.coalesce(F.get(ends, i - 1), F.lit(0)), text_blocks))
+        return F.concat(F.array_join(marked, ""), between(text_blocks, F.element_at(ends, -1), F.length(text)))
+
+    def cut(text_blocks: Column) -> Column:
+        return let(running(spans["end"], F.greatest), lambda ends: join(text_blocks, ends))
+
+    return F.when(F.size(spans) > 0, let(blocks(text), cut)).otherwise(text)
 
 
 def listing(spans: Column) -> Column:

@@ -170,6 +170,17 @@ def test_personal_data_equals_plain_scan(spark):
         assert (r["clean"] == r["text"]) == (not r["spans"])
 
 
+def test_texts_with_very_many_addresses(spark):
+    # made-up address, repeated; the first character takes two units in Java strings
+    part, n = "\U0001f600 mail ann.b@example.org or ", 50_000
+    model = personal_data.SpanClassifier(0.0, {})
+    found = frame(spark, [part * n]).select("text", personal_data.personal_spans(F.col("text"), model).alias("spans"))
+    row = found.select("spans.start", "spans.end", personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).first()
+    assert row["start"] == [len(part) * i + 7 for i in range(n)]
+    assert row["end"] == [len(part) * i + 24 for i in range(n)]
+    assert row["clean"] == "\U0001f600 mail <EMAIL> or " * n
+
+
 def test_unlabelled_votes_teach_secrets(spark):
     # made-up tokens; the context alone tells them from long plain words
     texts = [f"send to u{i}@example.com" for i in range(40)] + [f'token = "{xxhash.xxh128_hexdigest(str(i))}" end' for i in range(40)]
@@ -190,6 +201,16 @@ def test_byte_pairs_equal_the_public_tokenizer(spark):
         assert r["back"] == (r["text"] or "")
 
 
+def test_very_long_words_are_encoded_as_short_ones(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    letters = random.Random(5)
+    words = ["".join(letters.choices("abcdefghinorstu", k=n)) for n in (3, 70, 5_000, 200_000)] + ["a" * 100_000]
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    ids = next(byte_pair.coder(path).encode(words))
+    assert [x.tolist() for x in ids] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(7)
     texts = [sentence(rng, "abcdefgh", 200) for _ in range(60)]
