@@ -81,7 +81,8 @@ def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layou
     """Replace the partitions present in the batch and keep the rest.
 
     An unpartitioned table is replaced whole.  Uses dynamic partition
-    overwrite, so untouched partitions keep their files.  The batch is staged
+    overwrite, so untouched partitions keep their files; new ones are laid out
+    as the table is, not one file per task.  The batch is staged
     first unless the caller says it is already ``frozen`` (built from staged
     rows and the target itself).
     """
@@ -92,11 +93,11 @@ def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layou
     if not ws.partition_columns(name):
         return publish_table(ws, name, batch, layout)
     if frozen:
-        insert_into(ws, name, _cast_partitions(batch, layout), overwrite=True, dynamic=True)
+        insert_into(ws, name, _cast_partitions(batch, layout), overwrite=True, dynamic=True, layout=table_layout(ws, name))
         return ws.table(name)
     staged = stage(ws, name + "__batch", _cast_partitions(batch, layout))
     try:
-        insert_into(ws, name, staged, overwrite=True, dynamic=True)
+        insert_into(ws, name, staged, overwrite=True, dynamic=True, layout=table_layout(ws, name))
     finally:
         ws.drop(name + "__batch")
     return ws.table(name)

@@ -63,3 +63,10 @@ def test_replace_partitions_keeps_untouched(spark, ws):
     replace_partitions(ws, "t", df(spark, [(3, "c", "y", T0)]), BY_P)
     assert set(ws.table("t").where("p = 'x'").inputFiles()) == files_x
     assert sorted(r.k for r in ws.table("t").collect()) == [1, 3]
+
+
+def test_replaced_partitions_are_not_split_into_a_file_per_task(spark, ws):
+    rows = [(i, "a", "xy"[i % 2], T0) for i in range(64)]
+    for frozen in (False, False, True):
+        replace_partitions(ws, "t", df(spark, rows).repartition(8), BY_P, frozen=frozen)
+        assert len(ws.table("t").inputFiles()) == 2
