@@ -98,7 +98,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str, vector: str)
     def dealt(df: DataFrame, rows: int) -> tuple[DataFrame, int]:
         df = df.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(F.col(key).alias("name"), F.col(vector).alias("v"))
         parts = max(1, -(-df.count() // rows))
-        return df.withColumn("part", F.pmod(F.xxhash64("name"), F.lit(parts))), parts
+        return df.withColumn("part", F.pmod(F.xxhash64("name"), F.lit(parts)).cast("int")), parts
 
     rows, indexes = dealt(vectors, INDEX_ROWS)
     asked, blocks = dealt(queries, QUERY_ROWS)

@@ -3,8 +3,13 @@
 import numpy as np
 import pytest
 
+from tablekit.llm import bit_slices as B
 from tablekit.llm import hard_negatives as H
 from tablekit.llm import learned_partitions as L
+from tablekit.session import scoped_settings
+
+#: Keeps every shuffle partition a task of its own, as large tables do.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 @pytest.mark.parametrize("block", [8192, 40])
@@ -31,6 +36,20 @@ def test_hard_negatives_equal_sorting_all_products(spark, monkeypatch, block):
     assert H.hard_negatives(df.limit(0), df).count() == H.hard_negatives(df, df.limit(0)).count() == 0
 
 
+def test_blocks_meet_in_every_task_of_a_search(spark, monkeypatch):
+    monkeypatch.setattr(B, "INDEX_ROWS", 60)
+    monkeypatch.setattr(B, "QUERY_ROWS", 8)
+    vectors = np.random.default_rng(8).integers(-9, 10, (200, 5))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "name long, v array<long>")
+    want = set()
+    for a in range(0, 200, 10):
+        scores = vectors @ vectors[a]
+        order = [i for i in np.lexsort((np.arange(200), -scores)) if i != a]
+        want |= {(a, rank, i, scores[i]) for rank, i in enumerate(order[:5], 1)}
+    with scoped_settings(spark, UNMERGED):
+        assert {tuple(r) for r in B.top_k(df, df.where("name % 10 = 0"), 5, "name", "v").collect()} == want
+
+
 def clustered(rng, rows, groups=12):
     centres = rng.normal(size=(groups, 16))
     return centres[rng.integers(0, groups, rows)] + rng.normal(scale=0.4, size=(rows, 16))
