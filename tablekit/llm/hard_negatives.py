@@ -90,7 +90,7 @@ def best_rows(rows: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
     """
     def dealt(df: DataFrame, key: str, size: int) -> tuple[DataFrame, int]:
         parts = max(1, -(-df.count() // size))
-        return df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts))), parts
+        return df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")), parts
 
     def against(df: DataFrame, own: str, other: str, parts: int) -> DataFrame:
         return df.withColumnRenamed("part", own).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))

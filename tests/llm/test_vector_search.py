@@ -50,6 +50,18 @@ def test_blocks_meet_in_every_task_of_a_search(spark, monkeypatch):
         assert {tuple(r) for r in B.top_k(df, df.where("name % 10 = 0"), 5, "name", "v").collect()} == want
 
 
+def test_blocks_meet_in_every_task_of_hard_negatives(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = [(i, int(i % 3), v.tolist()) for i, v in enumerate(rng.integers(-4, 5, (200, 7)))]
+    df = spark.createDataFrame(rows, "name long, label int, v array<long>")
+    anchors = df.where("name % 10 = 0")
+    want = {tuple(r) for r in H.hard_negatives(df, anchors).collect()}
+    monkeypatch.setattr(H, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(H, "BLOCK_ANCHORS", 8)
+    with scoped_settings(spark, UNMERGED):
+        assert {tuple(r) for r in H.hard_negatives(df, anchors).collect()} == want and len(want) > 50
+
+
 def clustered(rng, rows, groups=12):
     centres = rng.normal(size=(groups, 16))
     return centres[rng.integers(0, groups, rows)] + rng.normal(scale=0.4, size=(rows, 16))
