@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.tables import stored
+from tablekit.llm.tables import shuffled, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = (both.join(low, "a").where("b > a")
+        large = (both.join(shuffled(low), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select(
+        small = large.join(shuffled(low), "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = stored(small.select("e.a", "e.b").where("a <> b").distinct(), "links")
         before, state = state, _state(edges)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.components import connected_components
-from tablekit.llm.tables import read_table, stored
+from tablekit.llm.tables import read_table, shuffled, stored
 
 BITS = 64
 #: Members of a shared signature that are compared in one step; larger groups are cut into blocks of this size.
@@ -84,7 +84,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
                 .select("fp", "bit", F.col("fp").bitwiseAND(F.col("mask")).alias("rest")))
     shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK)
-    cells = (variants.join(shared, ["bit", "rest"])
+    cells = (variants.join(shuffled(shared), ["bit", "rest"])
              .withColumn("own", F.pmod(F.xxhash64("fp"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .groupBy("bit", "rest", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
@@ -110,11 +110,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 3, ke
     prints = stored(docs.select(F.col(key), simhash(F.col(text), words).alias("fp")), "fingerprints")
     values = stored(prints.groupBy("fp").agg(F.min(key).alias("first")), "values")
     groups = connected_components(fingerprint_links(values.select("fp"), distance))
-    members = values.join(groups.withColumnRenamed("node", "fp"), "fp")
+    members = values.join(shuffled(groups.withColumnRenamed("node", "fp")), "fp")
     firsts = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = members.join(firsts, "root").select("fp", "component_id")
-    names = values.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(names, "fp").select(key, "fp", "component_id")
+    named = members.join(shuffled(firsts), "root").select("fp", "component_id")
+    names = values.join(shuffled(named), "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
+    return prints.join(shuffled(names), "fp").select(key, "fp", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that a join with it never gathers it on the driver to broadcast it."""
+    return df.hint("merge")
+
+
 def unused(df: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``df`` doesn't have."""
     taken = {c.lower() for c in df.columns}

@@ -356,3 +356,10 @@ def test_calls_and_results_without_or_with_used_ids_stay(spark):
     assert sorted((r["kind"], r["call_id"] or "", r["status"]) for r in out) == [
         ("call", "", "orphan"), ("call", "", "orphan"), ("call", "a", "ok"), ("call", "a", "repeated"),
         ("result", "", "orphan"), ("result", "", "orphan"), ("result", "a", "ok"), ("result", "a", "repeated"), ("result", "a", "repeated")]
+
+
+def test_tables_as_long_as_the_corpus_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a b c {i // 2}") for i in range(20)], "doc_id long, text string")
+    links = simhash.fingerprint_links(docs.select(F.xxhash64("text").alias("fp")), 3)
+    for df in (simhash.near_duplicate_groups(docs), links):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
