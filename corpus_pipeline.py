@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import language_id, packing, personal_data, quality, simhash
-from tablekit.llm.tables import read_table, stored, unused
+from tablekit.llm.tables import read_table, shuffled, stored, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("rank"), "text")
     first = simhash.near_duplicate_groups(ranked, key="rank").where("rank <=> component_id").select(F.col("rank.row").alias(row))
-    return rows.join(first, row, "left_semi").select(docs.columns)
+    return rows.join(shuffled(first), row, "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
