@@ -32,7 +32,7 @@ def sales_lines(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
                         F.date_format("l_shipdate", "yyyy-MM").alias("ship_month"))
     for lookup, key in ((placed, "l_orderkey"), (parts, "l_partkey"), (suppliers, "l_suppkey")):
-        sold = skew_safe_join(sold, lookup, key)
+        sold = skew_safe_join(sold, lookup, key, counted=lines)
     return sold.select("l_orderkey", "l_linenumber", "o_orderdate", "o_orderstatus", "o_custkey", "c_mktsegment", "customer_nation", "customer_region",
                        "l_partkey", "p_brand", "p_type", "l_suppkey", "s_name", "supplier_nation", "l_quantity", "revenue", "ship_month")
 
