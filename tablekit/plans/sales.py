@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators.relations import Layout, publish_table
+from tablekit.operators.relations import Layout, publish_table, stage
 from tablekit.operators.rows import skew_safe_join
 from tablekit.plans.common import job_workspace
 from tablekit.sources.tables import read_landed
@@ -42,17 +44,35 @@ def sales_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(job_workspace(spark, "sales"), "sales", sales_lines(spark, folder), Layout.partitioned("ship_month"))
 
 
+def distinct_per_level(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Count the distinct values of ``key`` in every group of every level.
+
+    All groups of a value are brought to one task before they are repeated for
+    each level, so the repeated rows are reduced where they arise and never move.
+    """
+    chosen = [c for n in range(len(LEVELS) + 1) for c in itertools.combinations(LEVELS, n)]
+    groups = F.array(*[F.struct(F.lit(",".join(kept)).alias("level"), *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in LEVELS])
+                       for kept in chosen])
+    placed = rows.where(F.col(key).isNotNull()).select(key, *LEVELS).distinct().repartition(key)
+    return (placed.select(key, F.explode(groups).alias("group")).select(key, "group.*").distinct()
+            .groupBy("level", *LEVELS).agg(F.count(F.lit(1)).alias(name)))
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders, customers and revenue by ship month, customer region and market segment, with every subtotal.
 
-    Lines are summed per order first, so each level counts orders, not lines.
+    Lines are summed per order first and stored, so the joins run once.
     """
-    orders = (sales_lines(spark, folder).groupBy("l_orderkey", "o_custkey", *LEVELS)
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
+    ws = job_workspace(spark, "sales_cube")
+    orders = stage(ws, "orders", sales_lines(spark, folder).groupBy("l_orderkey", "o_custkey", *LEVELS)
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
     level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in LEVELS])
-    totals = orders.cube(*LEVELS).agg(level.alias("level"), F.sum("lines").alias("n_lines"), F.count_distinct("l_orderkey").alias("n_orders"),
-                                      F.count_distinct("o_custkey").alias("n_customers"), F.sum("revenue").alias("revenue"))
-    return totals.select("level", *LEVELS, "n_lines", "n_orders", "n_customers", "revenue")
+    lines = (orders.groupBy(*LEVELS).agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+             .cube(*LEVELS).agg(level.alias("level"), F.sum("lines").alias("n_lines"), F.sum("revenue").alias("revenue")))
+    parts = [lines, distinct_per_level(orders, "l_orderkey", "n_orders"), distinct_per_level(orders, "o_custkey", "n_customers")]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_lines", "n_orders", "n_customers")]
+    return both.groupBy("level", *LEVELS).agg(*counts, F.sum("revenue").alias("revenue"))
 
 
 SALES_WIDE_TABLE_SQL = """
