@@ -104,8 +104,8 @@ def replace_partitions(ws: Workspace, name: str, batch: DataFrame, layout: Layou
 
 
 def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str,
-                 parts: Sequence[str] = ()) -> tuple[DataFrame, list[dict]]:
-    """Stage a merge batch; refuse NULL keys.
+                 parts: Sequence[str] = (), buckets: int | None = None) -> tuple[DataFrame, list[dict]]:
+    """Stage a merge batch, in as many buckets of the key as the target has; refuse NULL keys.
 
     The NULL-key count and the batch's partition values are observed while
     the batch is written, so neither costs another pass.
@@ -113,11 +113,12 @@ def _stage_batch(ws: Workspace, name: str, batch: DataFrame, key: str,
     obs = Observation(f"batch_{unique_suffix()}")
     tmp = name + "__batch"
     ws.drop(tmp)
-    create_table(ws, tmp, batch.schema)
+    arranged = Layout(clustered_by=(key,), buckets=buckets) if buckets else NO_LAYOUT
+    create_table(ws, tmp, batch.schema, arranged)
     checks = {"null_keys": F.count_if(F.col(key).isNull())}
     if parts:
         checks["parts"] = F.collect_set(F.struct(*parts))
-    insert_into(ws, tmp, batch, observe=obs, checks=checks)
+    insert_into(ws, tmp, batch, layout=arranged, observe=obs, checks=checks)
     got = obs.get
     if got["null_keys"]:
         ws.drop(tmp)
@@ -155,6 +156,9 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
     matched keys plus the batch's partitions.  A partition left with no rows
     is dropped, because a dynamic overwrite leaves it alone.
 
+    Where the target is clustered by ``key``, old and new rows of a key meet in
+    their bucket: only the batch is shuffled, never the target.
+
     With ``keys_per_block``, an index says in which partitions the batch's
     keys may stand, so only those are searched for old rows (see ``places``).
     """
@@ -167,16 +171,20 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
         return publish_table(ws, name, batch, layout, stop_after=stop_after)
     target = ws.table(name)
     parts = ws.partition_columns(name)
-    staged, batch_parts = _stage_batch(ws, name, _cast_partitions(batch, layout) if parts else batch, key, parts)
+    stored = table_layout(ws, name)
+    buckets = stored.buckets if stored.clustered_by == (key,) and not stored.sorted_by else None
+    staged, batch_parts = _stage_batch(ws, name, _cast_partitions(batch, layout) if parts else batch, key, parts, buckets)
     try:
         _refuse_repeats(name, staged, key)
         if not parts:
             merged = _choose(target, staged, key, newer_than)
-            return publish_table(ws, name, merged, layout, stop_after=stop_after)
+            kept = not layout.arranged or (layout.clustered_by, layout.buckets, layout.partitioned_by) == ((key,), buckets, ())
+            return publish_table(ws, name, merged, layout, stop_after=stop_after, in_place=buckets is not None and kept)
         searched = target
         if keys_per_block:
             searched = target.where(partition_match(note_places(ws, name, staged, key, parts, keys_per_block), parts))
-        old = searched.select(key, *parts).join(staged.select(key), key, "left_semi")
+        # A hash table of the batch's keys spares sorting those of the target.
+        old = searched.select(key, *parts).join(staged.select(key).hint("shuffle_hash"), key, "left_semi")
         affected = _distinct_partitions(old.select(*parts), parts)
         affected += [p for p in batch_parts if p not in affected]
         if not affected:
@@ -185,7 +193,7 @@ def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, layout: Lay
         # A dynamic overwrite may read the partitions it replaces: tasks read
         # the old files before the job commits and swaps partition folders.
         obs = Observation(f"kept_{unique_suffix()}")
-        insert_into(ws, name, merged, overwrite=True, dynamic=True, observe=obs, layout=table_layout(ws, name),
+        insert_into(ws, name, merged, overwrite=True, dynamic=True, observe=obs, layout=None if buckets else stored,
                     checks={"parts": F.collect_set(F.struct(*parts))})
         kept = [r.asDict() for r in obs.get["parts"]]
         drop_partitions(ws, name, [p for p in affected if p not in kept])

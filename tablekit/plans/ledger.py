@@ -41,6 +41,11 @@ from tablekit.sources.tables import landing_days, partition_range
 BY_LOAD_DATE = Layout(partitioned_by=(PartitionColumn("load_date"),))
 BY_ENTRY_DATE = Layout(partitioned_by=(PartitionColumn("entry_date", "date"),))
 
+#: Buckets of entries in ledger tables that are merged or rebuilt by entry, so that stored rows stay where they are.
+ENTRY_BUCKETS = 16
+ENTRIES = Layout(clustered_by=("entry_id",), buckets=ENTRY_BUCKETS)
+ENTRIES_BY_LOAD_DATE = ENTRIES.with_(partitioned_by=BY_LOAD_DATE.partitioned_by)
+ENTRIES_BY_ENTRY_DATE = ENTRIES.with_(partitioned_by=BY_ENTRY_DATE.partitioned_by)
 
 def day_batch(rows: DataFrame, day: str) -> DataFrame:
     """The rows of one landing day (a partition filter on ``load_date``)."""
@@ -48,6 +53,11 @@ def day_batch(rows: DataFrame, day: str) -> DataFrame:
 
 
 def landing_table(ws: Workspace, rows: DataFrame, name: str = "ledger_landing") -> DataFrame:
+def by_entry(rows: DataFrame) -> DataFrame:
+    """Rows dealt by entry as the buckets of the ledger tables are, so that a merge moves them only once."""
+    return rows.repartition(ENTRY_BUCKETS, "entry_id")
+
+
     """The landed rows as a table partitioned by ``load_date``, exactly as received.
 
     Incremental runs read one landing day each; with this layout that read
@@ -167,7 +177,7 @@ def ledger_insert_overwrite_by_day(spark: SparkSession, folder: str) -> DataFram
 def merge_day(ws: Workspace, name: str, rows: DataFrame, day: str, layout: Layout | None = None,
               stop_after: str | None = None) -> DataFrame:
     """One merge run: collapse the day's batch to its latest row per entry and upsert it."""
-    batch = current_entries(day_batch(rows, day))
+    batch = current_entries(by_entry(day_batch(rows, day)))
     return merge_into(ws, name, batch, "entry_id", layout=layout, newer_than="loaded_at", stop_after=stop_after)
 
 

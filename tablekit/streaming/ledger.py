@@ -22,7 +22,7 @@ from tablekit.functions.scalar import constant
 from tablekit.operators.incremental import merge_into
 from tablekit.operators.relations import Layout, Workspace
 from tablekit.plans.common import LEDGER_COLUMNS, LEDGER_PARTITIONED_COLUMNS, current_entries
-from tablekit.plans.ledger import BY_LOAD_DATE, normalise_codes, quarantine_reason
+from tablekit.plans.ledger import ENTRIES_BY_LOAD_DATE, by_entry, normalise_codes, quarantine_reason
 from tablekit.sources.schemas import LEDGER_ENTRIES
 
 
@@ -104,15 +104,16 @@ def _keep_late_rows(spark: SparkSession, landing: str, target: str, late: str, c
 
 
 def merge_stream(spark: SparkSession, landing: str, ws: Workspace, name: str, checkpoints: str,
-                 files_per_batch: int = 1, layout: Layout | None = BY_LOAD_DATE) -> None:
+                 files_per_batch: int = 1, layout: Layout | None = ENTRIES_BY_LOAD_DATE) -> None:
     """Upsert each micro-batch into ``name``: the latest row per entry, replacing only older rows.
 
     With the default layout the target is partitioned by landing day, so a
-    micro-batch rewrites only the days it touches.
+    micro-batch rewrites only the days it touches, and clustered by entry, so it
+    shuffles only its own rows.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = current_entries(batch.select(*LEDGER_COLUMNS))
+        latest = current_entries(by_entry(batch.select(*LEDGER_COLUMNS)))
         merge_into(ws, name, latest, "entry_id", layout=layout, newer_than="loaded_at")
 
     q = (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(upsert)
