@@ -9,12 +9,9 @@ from tablekit.operators.incremental import merge_into
 from tablekit.operators.relations import Workspace
 from tablekit.operators.rows import latest_per_key
 from tablekit.plans.common import LEDGER_COLUMNS, job_workspace, ledger, norm_currency
-from tablekit.plans.ledger import BY_ENTRY_DATE, day_batch, landing_table
+from tablekit.plans.ledger import ENTRIES_BY_ENTRY_DATE, by_entry, day_batch, landing_table
 from tablekit.sources.tables import landing_days, read_landed
 
-#: Neighbouring entry ids that share a partition of the index of event days.
-ENTRIES_PER_BLOCK = 10_000_000
-
 
 def entries_and_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of both feeds; ``corrects`` is 1 for a correction, which wins over a ledger row landed at the same time."""
@@ -22,11 +19,11 @@ def entries_and_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return ledger(spark, folder).withColumn("corrects", F.lit(0)).unionByName(corrections.withColumn("corrects", F.lit(1)))
 
 
-def merge_event_days(ws: Workspace, name: str, landed: DataFrame, day: str, keys_per_block: int = ENTRIES_PER_BLOCK) -> DataFrame:
+def merge_event_days(ws: Workspace, name: str, landed: DataFrame, day: str) -> DataFrame:
     """Merge one landing day into a table partitioned by event day; an entry whose time changed leaves its old day."""
-    latest = latest_per_key(day_batch(landed, day), "entry_id", ["loaded_at", "corrects"])
+    latest = latest_per_key(by_entry(day_batch(landed, day)), "entry_id", ["loaded_at", "corrects"])
     batch = latest.drop("corrects").withColumn("entry_date", F.to_date("entry_ts"))
-    return merge_into(ws, name, batch, "entry_id", BY_ENTRY_DATE, newer_than="loaded_at", keys_per_block=keys_per_block)
+    return merge_into(ws, name, batch, "entry_id", ENTRIES_BY_ENTRY_DATE, newer_than="loaded_at")
 
 
 def ledger_merge_partition_moves(spark: SparkSession, folder: str) -> DataFrame:
