@@ -264,14 +264,14 @@ def incremental_restart_after_failure(spark: SparkSession, folder: str) -> DataF
     days = landing_days(rows)
     stop = len(days) // 2
     for day in days[:stop]:
-        merge_day(ws, "ledger_latest", rows, day)
+        merge_day(ws, "ledger_latest", rows, day, ENTRIES)
     try:
-        merge_day(ws, "ledger_latest", rows, days[stop], stop_after="backed_up")
+        merge_day(ws, "ledger_latest", rows, days[stop], ENTRIES, stop_after="backed_up")
     except RunInterrupted:
         pass
     restore_leftover(ws, "ledger_latest")
     for day in days[stop - 1:]:
-        merge_day(ws, "ledger_latest", rows, day)
+        merge_day(ws, "ledger_latest", rows, day, ENTRIES)
     return ws.table("ledger_latest").select(*LEDGER_COLUMNS)
 
 
