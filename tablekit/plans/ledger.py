@@ -251,9 +251,9 @@ def incremental_catchup_batches(spark: SparkSession, folder: str, built_until: s
     """A target built up to one landing day catches up one merge per missing day."""
     ws = job_workspace(spark, "ledger_cu")
     rows = landing_table(ws, ledger(spark, folder))
-    publish_table(ws, "ledger_latest", current_entries(rows.where(F.col("load_date") <= F.lit(built_until))))
+    publish_table(ws, "ledger_latest", current_entries(rows.where(F.col("load_date") <= F.lit(built_until))), ENTRIES_BY_LOAD_DATE)
     record_loaded_day(ws, "ledger_latest", built_until)
-    catch_up(ws, "ledger_latest", rows)
+    catch_up(ws, "ledger_latest", rows, ENTRIES_BY_LOAD_DATE)
     return ws.table("ledger_latest").select(*LEDGER_COLUMNS)
 
 
