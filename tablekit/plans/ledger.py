@@ -23,6 +23,7 @@ from tablekit.operators.relations import (
     drop_partitions,
     insert_into,
     list_partitions,
+    partition_match,
     publish_table,
     restore_leftover,
 )
@@ -153,16 +154,17 @@ def overwrite_event_days(ws: Workspace, name: str, batch: DataFrame) -> DataFram
     A touched day's new contents are the latest row per ``entry_id`` among
     the day's stored rows and the batch; days the batch does not touch keep
     their files (dynamic partition overwrite).  The batch is one partition of
-    the landing table, which never changes, so it is read directly.
+    the landing table, which never changes, so it is read directly.  Stored
+    rows lie in buckets of their entry already, so only the batch is shuffled.
     """
-    rows = batch.withColumn("entry_date", F.to_date("entry_ts"))
+    rows = by_entry(batch).withColumn("entry_date", F.to_date("entry_ts"))
     restore_leftover(ws, name)
     if not ws.exists(name):
-        return publish_table(ws, name, current_entries(rows), BY_ENTRY_DATE)
-    days = rows.select("entry_date").distinct()
-    stored = ws.table(name).join(days, "entry_date", "left_semi")
+        return publish_table(ws, name, current_entries(rows), ENTRIES_BY_ENTRY_DATE)
+    days = [r.asDict() for r in batch.select(F.to_date("entry_ts").alias("entry_date")).distinct().collect()]
+    stored = ws.table(name).where(partition_match(days, ["entry_date"]))
     rebuilt = current_entries(stored.unionByName(rows.select(*stored.columns)))
-    return replace_partitions(ws, name, rebuilt, BY_ENTRY_DATE, frozen=True)
+    return replace_partitions(ws, name, rebuilt, ENTRIES_BY_ENTRY_DATE, frozen=True)
 
 
 def ledger_insert_overwrite_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from tablekit.operators import incremental, relations
 from tablekit.operators.incremental import NullKeyRejected, append_new, merge_into, replace_partitions
 from tablekit.operators.relations import Layout, PartitionColumn, list_partitions
+from tablekit.plans import ledger
 
 BY_P = Layout(partitioned_by=(PartitionColumn("p"),))
 SCHEMA = "k bigint, v string, p string, ts timestamp_ntz"
@@ -71,3 +72,44 @@ def test_replaced_partitions_are_not_split_into_a_file_per_task(spark, ws):
     for frozen in (False, False, True):
         replace_partitions(ws, "t", df(spark, rows).repartition(8), BY_P, frozen=frozen)
         assert len(ws.table("t").inputFiles()) == 2
+
+
+def test_merge_into_a_table_clustered_by_key_shuffles_only_the_batch(spark, ws, monkeypatch):
+    layout = BY_P.with_(clustered_by=("k",), buckets=4)
+    merge_into(ws, "t", df(spark, [(i, "old", "xyz"[i % 3], T0) for i in range(60)]), "k", layout=layout, newer_than="ts")
+    plans = []
+    write = incremental.insert_into
+
+    def noted(ws, name, rows, **kw):
+        if name == "t":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            assert kw["layout"] is None
+        write(ws, name, rows, **kw)
+
+    monkeypatch.setattr(incremental, "insert_into", noted)
+    merge_into(ws, "t", df(spark, [(0, "new", "y", T0 + dt.timedelta(hours=1)), (3, "older", "x", T0 - dt.timedelta(hours=1)), (99, "new", "w", T0)]),
+               "k", layout=layout, newer_than="ts")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    changed = {(0, "new", "y"), (99, "new", "w")}
+    assert {(r.k, r.v, r.p) for r in ws.table("t").collect()} == {(i, "old", "xyz"[i % 3]) for i in range(1, 60)} | changed
+    assert ws.table("t").count() == 61
+
+
+def test_rebuilt_event_days_leave_stored_rows_in_their_buckets(spark, ws, monkeypatch):
+    def landed(ids, day, hour):
+        return spark.createDataFrame([(i, dt.datetime(2026, 1, day), dt.datetime(2026, 1, 9, hour)) for i in ids],
+                                     "entry_id bigint, entry_ts timestamp_ntz, loaded_at timestamp_ntz")
+
+    for day in (1, 2):
+        ledger.overwrite_event_days(ws, "t", landed(range(day * 10, day * 10 + 5), day, 1))
+    plans, write = [], incremental.insert_into
+
+    def noted(ws, name, rows, **kw):
+        plans.append(relations._layout_rows(rows, kw["layout"])._jdf.queryExecution().executedPlan().toString())
+        write(ws, name, rows, **kw)
+
+    monkeypatch.setattr(incremental, "insert_into", noted)
+    ledger.overwrite_event_days(ws, "t", landed([14, 15], 1, 2))
+    assert plans[0].count("Exchange") == 1
+    assert sorted((r.entry_id, r.loaded_at.hour) for r in ws.table("t").collect()) == [
+        (10, 1), (11, 1), (12, 1), (13, 1), (14, 2), (15, 2), *[(i, 1) for i in range(20, 25)]]
