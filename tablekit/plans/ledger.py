@@ -192,7 +192,7 @@ def ledger_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     ws = job_workspace(spark, "ledger_mrg")
     rows = landing_table(ws, ledger(spark, folder))
     for day in landing_days(rows):
-        merge_day(ws, "ledger_latest", rows, day, BY_LOAD_DATE)
+        merge_day(ws, "ledger_latest", rows, day, ENTRIES_BY_LOAD_DATE)
     return ws.table("ledger_latest").select(*LEDGER_COLUMNS)
 
 
