@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablekit.operators.relations import Workspace
 
@@ -130,10 +131,32 @@ def _cells(df: DataFrame) -> DataFrame:
                                          for c in df.columns])).alias("p")).select("p.*")
 
 
+def _exact_text(df: DataFrame, column: str) -> Column:
+    """A value as text that is equal for equal values only."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).cast("string")
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return (F.col(column) + F.lit(0.0).cast(kind)).cast("string")
+    if isinstance(kind, (T.ArrayType, T.StructType)):
+        return F.when(F.col(column).isNotNull(), F.to_json(F.struct(column)))
+    return F.col(column).cast("string")
+
+
+def _exact_profile(df: DataFrame, table: str) -> DataFrame:
+    """Count each column's values one by one: a task holds single values, not a row of all columns for each of them."""
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), _exact_text(df, c).alias("v")) for i, c in enumerate(df.columns)])))
+    found = (cells.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).groupBy("i")
+             .agg(F.sum("n").alias("n_rows"), F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("n_null"), F.count("v").alias("n_distinct")))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
+    return names.join(found, "i", "left").select(F.lit(table).alias("table_name"), "column_name",
+                                                 *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_distinct")])
+
+
 def profile(df: DataFrame, table: str, exact: bool = True, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Row count, NULL count and distinct count of every column.
 
-    ``exact`` counts distinct values exactly in one aggregate over the table.
+    ``exact`` counts distinct values exactly in one pass over the table.
     Otherwise the cells are stacked into (column, value) pairs and one
     HyperLogLog++ estimator per column runs in a single grouped aggregate
     (relative error ``rsd``); columns estimated below ``exact_below`` values
@@ -142,13 +165,7 @@ def profile(df: DataFrame, table: str, exact: bool = True, rsd: float = 0.01, ex
     cols = df.columns
     counts = [F.count(F.lit(1)).alias("__rows")] + [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
     if exact:
-        counts += [F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)]
-        agg = df.agg(*counts)
-        pairs = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
-        out = agg.selectExpr("__rows", f"stack({len(cols)}, {pairs}) AS (column_name, n_null, n_distinct)")
-        return out.select(F.lit(table).alias("table_name"), "column_name", F.col("__rows").cast("bigint").alias("n_rows"),
-                          F.col("n_null").cast("bigint").alias("n_null"),
-                          F.col("n_distinct").cast("bigint").alias("n_distinct"))
+        return _exact_profile(df, table)
     row = df.agg(*counts).first()
     cells = _cells(df)
     estimates = {r["column_name"]: r["d"] for r in

@@ -55,6 +55,15 @@ def test_profile_exact_and_estimated(spark):
     assert abs(approx["big"] - 5000) <= 250
 
 
+def test_exact_profile_holds_single_values(spark):
+    rows = [(0.0, [1, None], None), (-0.0, [1], "a"), (None, None, "A"), (1.5, [], "a")]
+    df = spark.createDataFrame(rows, "x double, l array<int>, s string")
+    found = profile(df, "t")
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.column_name: (r.n_rows, r.n_null, r.n_distinct) for r in found.collect()} == {"x": (4, 1, 2), "l": (4, 1, 3), "s": (4, 1, 2)}
+    assert [(r.n_rows, r.n_null, r.n_distinct) for r in profile(df.where("false"), "t").collect()] == [(0, 0, 0)] * 3
+
+
 def test_salted_join_equals_plain_join(spark):
     # one made-up hot key holding most rows
     left = spark.range(3000).select(F.col("id").alias("eid"),
