@@ -1,19 +1,20 @@
 """Collocations: phrases whose parts stand together more often than their own counts explain.
 
-Words that are frequent enough get ids by descending frequency.  Neighbouring
-ids form pairs, which every task counts in tiles of frequent against frequent
-ids; frequent pairs are ranked anew, and two of them that overlap in all but
-one word form the next longer phrase.  So one step counts phrases of any length.
+Words that are frequent enough get ids by descending frequency.  At every word
+stands one phrase of the greatest length, cut off where a piece or the frequent
+words end.  In sorted order all phrases with the same beginning are neighbours,
+so a single sort by ranges counts phrases of every length, and what it moves
+grows with the number of words, however many phrases are frequent.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ SEPARATORS = re.compile(rb"[.,;:!?\n-\r]")
 BREAK = b"\xff"
 #: Words that one task counts at a time.
 CHUNK_WORDS = 1 << 21
+#: One word in so many is drawn to find the borders between ranges, and about how many drawn words make a range.
+DRAWN, RANGE = 1 << 15, 1 << 6
 #: Ids on one side of a tile, and how many pairs a tile needs to be counted by direct addresses.
 TILE, DENSE = 512, 512 * 512 // 4
 
@@ -40,12 +43,15 @@ class Numbering(dict):
         return number
 
 
-def packed(codes: np.ndarray) -> bytes:
-    return zlib.compress(codes.astype(np.int32).tobytes(), 1)
+def packed(numbers: np.ndarray) -> bytes:
+    """Compress numbers, all their first bytes before all second ones, since most numbers are small."""
+    planes = np.ascontiguousarray(numbers.astype(np.int32).reshape(-1, 1).view(np.uint8).T).tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpacked(codes: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(codes), np.int32)
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
 
 
 def word_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,26 +115,92 @@ def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([*pairs, sparse]), np.concatenate([*counts, n]), place
 
 
-def paired_chunk(chunk: pd.DataFrame, ranks: pd.DataFrame) -> pd.DataFrame:
-    """Pair the neighbouring frequent phrases of a chunk; ``ranks`` gives the id of each of its frequent numbers."""
-    ranks = ranks.sort_values("id")
-    ids = ranks["id"].to_numpy()
+def numbered_text(chunk: pd.DataFrame, ranks: pd.DataFrame, longest: int, drawn: int) -> pd.DataFrame:
+    """A chunk's texts as ids of frequent words, 0 for all else, and the phrases at some of its words (``sample``)."""
     codes = unpacked(chunk["codes"][0])
-    rank = np.full(codes.max(initial=-1) + 2, -1, np.int64)  # the last cell answers for -1
-    rank[ranks["code"].to_numpy()] = np.arange(len(ids))
-    codes = rank[codes]
-    near = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-    pairs, counts, place = counted_pairs(codes[near], codes[near + 1])
-    apart = np.flatnonzero(np.diff(near) > 1) + 1  # pairs that don't overlap are set apart by one -1
-    name = chunk["chunk"][0]
-    return pd.concat([
-        pd.DataFrame({"chunk": name, "codes": None, "code": range(len(pairs)), "first": ids[pairs >> 32], "second": ids[pairs & 0xFFFFFFFF], "n": counts}),
-        pd.DataFrame({"chunk": [name], "codes": packed(np.insert(place, apart, -1))})])
+    ids = np.zeros(codes.max(initial=-1) + 2, np.int32)  # the last cell answers for -1
+    ids[ranks["code"].to_numpy()] = ranks["id"].to_numpy()
+    texts = np.concatenate([ids[codes], np.zeros(longest, np.int32)])
+    at = np.arange(drawn // 2, len(codes), drawn)
+    return pd.DataFrame({"codes": [packed(texts)], "sample": [sort_keys(phrases_at(texts, at[texts[at] > 0], longest)).tolist()]})
+
+
+def phrases_at(texts: np.ndarray, at: np.ndarray, longest: int) -> np.ndarray:
+    """The phrases that begin at the given places, a row for each of their words; 0 follows their end."""
+    words = np.stack([texts[at + i] for i in range(longest)])
+    for i in range(1, longest):
+        words[i][words[i - 1] == 0] = 0
+    return words
+
+
+def sort_keys(words: np.ndarray) -> np.ndarray:
+    """Phrases as bytes that sort as their ids do."""
+    return np.ascontiguousarray(words.T, ">i4").view(f"S{4 * len(words)}").ravel()
+
+
+def counted_phrases(texts: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different phrases of two or more words that stand in a chunk, sorted, and how often each does."""
+    ids, ranks = np.unique(texts, return_inverse=True)
+    pairs, _, place = counted_pairs(ranks[:-1], ranks[1:])
+    number = np.empty(len(pairs), np.int64)
+    number[np.argsort(pairs)] = np.arange(1, len(pairs) + 1)
+    number = number[place]
+    at = np.flatnonzero((texts[:-1] > 0) & (texts[1:] > 0))
+    keys, inside = [], np.ones(len(at), bool)
+    for i in range(0, longest, 2):
+        keys.append(np.where(inside, ranks[at + i] if i + 1 == longest else number[at + i], 0))
+        if i + 2 < longest:
+            inside &= (texts[at + i] > 0) & (texts[at + i + 1] > 0)
+    order = np.lexsort(keys[::-1])
+    new = np.flatnonzero(np.any([np.diff(key[order], prepend=-1) != 0 for key in keys], axis=0))
+    return phrases_at(texts, at[order[new]], longest), np.diff(new, append=len(order))
+
+
+def phrase_ranges(batches: Iterator[pd.DataFrame], longest: int, borders: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Count the phrases of each chunk and deal them out by range."""
+    for batch in batches:
+        for codes in batch["codes"]:
+            words, n = counted_phrases(unpacked(codes), longest)
+            ends = [0, *np.searchsorted(sort_keys(words), borders), len(n)]
+            table = np.vstack([words, n])
+            parts = [(i, packed(table[:, a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            yield pd.DataFrame(parts, columns=["range", "phrases"])
+
 
+def counted_range(parts: pd.DataFrame, longest: int, least: int) -> pd.DataFrame:
+    """Count the phrases of a range and all their beginnings.
 
-def ranked(phrases: DataFrame, name: str) -> DataFrame:
-    """Store phrases with ids that grow as their counts fall."""
-    return stored(phrases.orderBy(F.desc("n")).withColumn("id", F.monotonically_increasing_id()), name)
+    Those that stand first or last may go on in the next range, so they are
+    returned however rare they are here.
+    """
+    table = np.hstack([unpacked(data).reshape(longest + 1, -1) for data in parts["phrases"]])
+    keys = [table[i].astype(np.int64) << 32 | (table[i + 1] if i + 1 < longest else 0) for i in range(0, longest, 2)]
+    table = table[:, np.lexsort(keys[::-1])]
+    del keys
+    new, found = np.zeros(table.shape[1], bool), []
+    new[0] = True
+    for i in range(longest):
+        new[1:] |= table[i, 1:] != table[i, :-1]
+        if i:
+            at = np.flatnonzero(new)
+            n = np.add.reduceat(table[longest].astype(np.int64), at)
+            kept = n >= least
+            kept[[0, -1]] = True
+            kept &= table[i, at] > 0
+            found.append(pd.DataFrame({"id": list(table[: i + 1, at[kept]].T), "n": n[kept]}))
+    return pd.concat(found)
+
+
+def numbered(words: DataFrame) -> DataFrame:
+    """Give words ids from 1 without gaps, the most frequent first."""
+    rows = stored(words.orderBy(F.desc("n")).withColumn("place", F.monotonically_increasing_id()), "words-by-count")
+    part = F.shiftright("place", 33)
+    before, first = [], 1
+    for number, size in sorted(rows.groupBy(part).count().collect()):
+        before += [F.lit(number), F.lit(first - (number << 33))]
+        first += size
+    shift = F.create_map(*before)[part] if before else F.lit(1)
+    return rows.withColumn("word", (F.col("place") + shift).cast("int")).drop("place")
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[list[DataFrame], DataFrame]:
@@ -136,30 +208,35 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[list[Da
 
     ``docs`` has ``lang`` and ``text``.  A phrase carries its count ``n``, the
     counts ``heads`` of its first 1, 2, ... words and the counts ``tails`` of
-    what follows them.  From two words on, ``first`` and ``second`` are the ids
-    of the phrases without its last and without its first word.  Also returns
-    the number of words of every language.
+    what follows them.  Its ``id`` lists its words' ids; from two words on,
+    ``first`` and ``second`` are the ids of the phrases without its last and
+    without its first word.  Also returns the number of words of every language.
     """
     chunks = stored(docs.mapInPandas(word_chunks, "chunk long, lang string, codes binary, code int, phrase string, n long"), "words")
     words = chunks.where("code is not null")
     none = F.array().cast("array<long>")
-    counts = words.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    phrases = [ranked(counts.withColumns({"heads": none, "tails": none}), "phrases-1")]
+    places = F.collect_list(F.struct(F.col("chunk").alias("of"), "code")).alias("places")
+    vocabulary = numbered(words.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), places).where(F.col("n") >= least))
+    phrases = [vocabulary.select("lang", "phrase", "n", none.alias("heads"), none.alias("tails"), F.array("word").alias("id"))]
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    known = words.drop("n").join(phrases[0], ["lang", "phrase"])
+
+    known = vocabulary.select(F.col("word").alias("id"), F.inline("places"))
+    drawn = DRAWN
+    texts = stored(chunks.where("code is null").select("chunk", "codes").groupBy("chunk").cogroup(known.groupBy("of"))
+                   .applyInPandas(lambda chunk, ranks: numbered_text(chunk, ranks, longest, drawn), "codes binary, sample array<binary>"), "texts")
+    sample = sorted(bytes(row[0]) for row in texts.select(F.explode("sample")).collect())
+    borders = np.array(sorted(set(sample[RANGE::RANGE])), f"S{4 * longest}")
+    counts = stored(texts.select("codes").mapInPandas(lambda batches: phrase_ranges(batches, longest, borders), "range int, phrases binary")
+                    .groupBy("range").applyInPandas(lambda parts: counted_range(parts, longest, least), "id array<int>, n long")
+                    .groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
     for length in range(2, longest + 1):
-        texts = chunks.where("code is null").select("chunk", "codes")
-        pairs = (texts.groupBy("chunk").cogroup(known.select(F.col("chunk").alias("of"), "code", "id").groupBy("of"))
-                 .applyInPandas(paired_chunk, "chunk long, codes binary, code int, first long, second long, n long"))
-        chunks = stored(pairs, f"pairs-{length}")
-        entries = chunks.where("code is not null")
-        counts = entries.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         shorter = phrases[-1]
         first = shorter.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"), F.concat("heads", F.array("n")).alias("heads"))
         second = shorter.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("end"), F.concat(F.array("n"), "tails").alias("tails"))
-        longer = counts.join(first, "first").join(second, "second").withColumn("phrase", F.concat_ws(" ", "begin", "end")).drop("begin", "end")
-        phrases.append(ranked(longer, f"phrases-{length}"))
-        known = entries.select("chunk", "code", "first", "second").join(phrases[-1].select("first", "second", "id"), ["first", "second"])
+        longer = (counts.where(F.size("id") == length)
+                  .withColumns({"first": F.slice("id", 1, length - 1), "second": F.slice("id", 2, length - 1)})
+                  .join(first, "first").join(second, "second").withColumn("phrase", F.concat_ws(" ", "begin", "end")).drop("begin", "end"))
+        phrases.append(stored(longer, f"phrases-{length}"))
     return phrases, totals
 
 

@@ -42,6 +42,22 @@ def test_phrases_equal_counting_all_of_them(spark, monkeypatch, share, top):
     assert set(got) == counted(rows, 8, 5, share, top) and len(got) == len(set(got)) > 20
 
 
+def test_phrases_cut_apart_by_ranges_are_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(C, "DRAWN", 3)
+    monkeypatch.setattr(C, "RANGE", 2)
+    rng = random.Random(5)
+    rows = [(lang, " ".join(rng.choices("abc.", weights=(9, 3, 2, 1), k=40))) for lang in ("en", "de") for _ in range(40)]
+    got = C.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(3), least=5, share=90).collect()
+    assert {tuple(r) for r in got} == counted(rows, 5, 5, 90, 2000) and len(got) > 50
+
+
+def test_a_chunk_moves_one_phrase_for_each_word_at_most():
+    texts = np.array([1, 2, 1, 2, 1, 2, 0, 3, 0, 2, 1, 0, 0, 0, 0, 0], np.int32)
+    words, n = C.counted_phrases(texts, 5)
+    assert dict(zip(map(tuple, words.T.tolist()), n.tolist())) == {
+        (1, 2, 1, 2, 1): 1, (1, 2, 1, 2, 0): 1, (1, 2, 0, 0, 0): 1, (2, 1, 2, 1, 2): 1, (2, 1, 2, 0, 0): 1, (2, 1, 0, 0, 0): 1}
+
+
 def test_tables_without_frequent_phrases_give_nothing(spark):
     df = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert C.collocations(df).count() == C.collocations(df.limit(0), least=1).count() == 0
